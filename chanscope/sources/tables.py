@@ -27,16 +27,32 @@ TABLES = {
     "documents": "texts labelled with their language",
 }
 
-REGISTRY_DDL = (
-    "id BIGINT, access_hash BIGINT, username STRING, data_owner STRING, "
-    "search_date TIMESTAMP, created_at TIMESTAMP, channel_last_queried_at TIMESTAMP, "
-    "messages_last_queried_at TIMESTAMP, last_queried_message_id INT, query_id STRING, "
-    "search_keyword STRING, search_topic STRING, language_code STRING, nr_participants INT, "
-    "nr_messages INT, nr_forwarding_channels INT, nr_recommending_channels INT, "
-    "nr_linking_channels INT, distance_from_core INT, collection_priority DECIMAL(10,9)"
-)
-
-REGISTRY_COLUMNS = [part.strip().split(" ")[0] for part in REGISTRY_DDL.split(",")]
+# Registry columns and their types, in table order.
+REGISTRY_FIELDS = [
+    ("id", "bigint"),
+    ("access_hash", "bigint"),
+    ("username", "string"),
+    ("data_owner", "string"),
+    ("search_date", "timestamp"),
+    ("created_at", "timestamp"),
+    ("channel_last_queried_at", "timestamp"),
+    ("messages_last_queried_at", "timestamp"),
+    ("last_queried_message_id", "int"),
+    ("query_id", "string"),
+    ("search_keyword", "string"),
+    ("search_topic", "string"),
+    ("language_code", "string"),
+    ("nr_participants", "int"),
+    ("nr_messages", "int"),
+    ("nr_forwarding_channels", "int"),
+    ("nr_recommending_channels", "int"),
+    ("nr_linking_channels", "int"),
+    ("distance_from_core", "int"),
+    ("collection_priority", "decimal(10,9)"),
+]
+
+REGISTRY_COLUMNS = [name for name, _ in REGISTRY_FIELDS]
+REGISTRY_DDL = ", ".join(f"{name} {typ}" for name, typ in REGISTRY_FIELDS)
 
 # Registry columns that the table declares with a default of 0.
 REGISTRY_ZERO_DEFAULTS = [
