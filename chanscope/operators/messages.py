@@ -31,7 +31,7 @@ def latest_versions(messages: DataFrame, columns: Sequence[str] | None = None, w
     Only ``columns`` (all by default) are carried through the shuffle.  With
     ``with_copies`` a ``copies`` column counts the captured rows of the message.
     """
-    wanted = [c for c in (columns or messages.columns) if c not in MESSAGE_KEY]
+    wanted = list(dict.fromkeys(c for c in (columns or messages.columns) if c not in MESSAGE_KEY))
     order = ["captured_at", "views"]
     payload = order + [c for c in wanted if c not in order]
     # views sorts with nulls first inside the struct, so null counts as the fewest views.
