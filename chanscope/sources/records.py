@@ -24,7 +24,7 @@ def parse(value: Column) -> Column:
 
 def field_schema(doc: Column, name: str) -> Column:
     """Variant type name of top-level field ``name`` (``VOID`` for JSON null, null when absent)."""
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{_quote(name)}"))
+    return F.schema_of_variant(F.try_variant_get(doc, f"$.{_quote(name)}", "variant"))
 
 
 def _quote(name: str) -> str:
@@ -60,7 +60,7 @@ def is_object(doc: Column) -> Column:
 def typed_field(doc: Column, name: str, spark_type: str) -> Column:
     """Field ``name`` as ``spark_type`` when its JSON kind fits, else null."""
     path = f"$.{_quote(name)}"
-    kind = F.schema_of_variant(F.try_variant_get(doc, path))
+    kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
     if spark_type in ("bigint", "int"):
         ok = kind.isin(*_INTEGER_TYPES)
     elif spark_type == "string":
@@ -109,14 +109,14 @@ def decode_discovery_events(records: DataFrame, keep: list[str] | None = None) -
     doc = parse(F.col("value"))
     parsed = records.withColumn("_doc", doc)
     valid = is_object(F.col("_doc")) & F.coalesce(
-        F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.id")).isin(*_INTEGER_TYPES), F.lit(False)
+        F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.id", "variant")).isin(*_INTEGER_TYPES), F.lit(False)
     )
     good = parsed.where(valid)
     rejects = parsed.where(~valid).select(*keep, "value")
     cols = []
     for name, typ in DISCOVERY_EVENT_FIELDS:
         path = f"$.{name}"
-        present = F.try_variant_get(F.col("_doc"), path)
+        present = F.try_variant_get(F.col("_doc"), path, "variant")
         if typ == "timestamp":
             col = typed_field(F.col("_doc"), name, "string").try_cast("timestamp")
         else:
