@@ -317,14 +317,17 @@ def collection_candidates(registry: DataFrame, queue: DataFrame) -> DataFrame:
     )
 
 
-COLLECTION_ORDER = [F.col("tier").asc(), F.col("collection_priority").asc_nulls_last(), F.col("id").asc()]
+def collection_order() -> list[Column]:
+    """Queued before never collected, then ascending priority (unknown last), then id."""
+    return [F.col("tier").asc(), F.col("collection_priority").asc_nulls_last(), F.col("id").asc()]
 
 
 def next_channels(registry: DataFrame, queue: DataFrame, k: int = 1) -> DataFrame:
     """The first ``k`` channels in collection order, ranked 1..k."""
-    top = collection_candidates(registry, queue).orderBy(*COLLECTION_ORDER).limit(k)
+    order = collection_order()
+    top = collection_candidates(registry, queue).orderBy(*order).limit(k)
     return top.select(
-        F.row_number().over(Window.orderBy(*COLLECTION_ORDER)).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "id", "access_hash", "username", "tier", "collection_priority",
     )
 

@@ -200,7 +200,7 @@ def collection_queue_ranking(spark: SparkSession, root: str) -> DataFrame:
     candidates = registry.collection_candidates(t.registry(), requery_queue(t)).select(
         "id", "tier", "collection_priority"
     )
-    ranked = global_rank(candidates, registry.COLLECTION_ORDER, new_output_dir(spark, "collection_queue_ranking"))
+    ranked = global_rank(candidates, registry.collection_order(), new_output_dir(spark, "collection_queue_ranking"))
     return ranked.select("rank", "id", "tier", "collection_priority")
 
 
