@@ -32,9 +32,11 @@ def _grams(text: Column) -> Column:
     """Every substring of one to three characters of ``text``, distinct."""
     n = F.length(text)
     starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    per_len = [
-        F.transform(starts, lambda i, k=k: F.substring(text, i, k)) for k in range(1, _GRAM + 1)
-    ]
+
+    def of_length(k: int):
+        return lambda i: F.substring(text, i, F.lit(k))
+
+    per_len = [F.transform(starts, of_length(k)) for k in range(1, _GRAM + 1)]
     return F.array_distinct(F.filter(F.flatten(F.array(*per_len)), lambda g: F.length(g) > 0))
 
 

@@ -2,18 +2,17 @@
 
 Captured messages repeat: exact copies, and re-collections of the same
 ``(channel_id, id)`` with a later ``captured_at``.  Every job first reduces them to
-one current version per message with :func:`latest_versions`.  The reduction is a
-``groupBy`` on the message key with a ``max`` over a struct whose leading fields
-are the ordering keys, so duplicates are combined map-side before the shuffle and
-the shuffle is spread over message keys, not channels (one channel may hold a
-large share of all messages).
+one current version per message with :func:`latest_versions`, which ranks the
+captures of each message key.  The shuffle is spread over message keys, not
+channels, so one channel holding a large share of all messages does not make a
+hot partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanscope.functions import months
@@ -30,19 +29,19 @@ def latest_versions(messages: DataFrame, columns: Sequence[str] | None = None, w
 
     Only ``columns`` (all by default) are carried through the shuffle.  With
     ``with_copies`` a ``copies`` column counts the captured rows of the message.
+    The rows are hash-partitioned on the message key and ranked inside each key;
+    Spark applies the ``rank = 1`` limit before the shuffle as well, so exact
+    copies and superseded captures are mostly dropped map-side.
     """
     wanted = list(dict.fromkeys(c for c in (columns or messages.columns) if c not in MESSAGE_KEY))
-    order = ["captured_at", "views"]
-    payload = order + [c for c in wanted if c not in order]
-    # views sorts with nulls first inside the struct, so null counts as the fewest views.
-    aggs = [F.max(F.struct(*[F.col(c) for c in payload])).alias("_v")]
+    needed = list(dict.fromkeys([*MESSAGE_KEY, "captured_at", "views", *wanted]))
+    key = Window.partitionBy(*MESSAGE_KEY)
+    newest = key.orderBy(F.col("captured_at").desc(), F.col("views").desc_nulls_last())
+    ranked = messages.select(*needed).withColumn("_rank", F.row_number().over(newest))
     if with_copies:
-        aggs.append(F.count(F.lit(1)).cast("int").alias("copies"))
-    reduced = messages.groupBy(*MESSAGE_KEY).agg(*aggs)
-    out = [F.col(k) for k in MESSAGE_KEY] + [F.col(f"_v.{c}").alias(c) for c in wanted]
-    if with_copies:
-        out.append(F.col("copies"))
-    return reduced.select(*out)
+        ranked = ranked.withColumn("copies", F.count(F.lit(1)).over(key).cast("int"))
+    out = [*MESSAGE_KEY, *wanted] + (["copies"] if with_copies else [])
+    return ranked.where(F.col("_rank") == 1).select(*out)
 
 
 def ordinary(messages: DataFrame) -> DataFrame:
