@@ -2,8 +2,10 @@
 
 The CSV options make the round trip lossless: every text field is quoted with
 doubled quotes inside, so commas, quotes, newlines and tabs survive; white space
-is kept; an empty string is written as ``""`` and null as nothing, so the two stay
-apart; timestamps carry microseconds and an explicit UTC offset.
+is kept; an empty string is written as ``""`` and null as the marker
+``NULL_MARKER`` (a text exactly equal to the marker is the one value that does not
+survive), so the two stay apart; timestamps carry microseconds and an explicit
+UTC offset.
 """
 
 from __future__ import annotations
@@ -11,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Written for null fields so that empty strings and nulls read back differently.
+NULL_MARKER = "\u2400NULL\u2400"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
-    "nullValue": None,
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

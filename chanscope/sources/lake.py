@@ -328,4 +328,4 @@ def read_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
     schema = latest_schema(spark, root, name)
     if schema is None:
         raise ValueError(f"no lake table {name} under {root}")
-    return spark.read.schema(schema).parquet(f"{root}/tables/{name}")
+    return spark.read.schema(schema).parquet(f"{root}/tables/{name}").select(*schema.fieldNames())
