@@ -16,6 +16,7 @@ def _rows(df):
 def test_edge_stream_equals_batch_edges(spark, sf0001, tmp_path):
     out = str(tmp_path / "edges")
     streamed = edge_stream.run_edge_stream(spark, sf0001, out)
+    before_replay = _rows(streamed)
     fwd = graph_jobs.forward_edges(spark, sf0001)
     links = graph_jobs.link_edges(spark, sf0001)
     assert _rows(streamed.where("edge_kind = 'forward'").select(*fwd.columns)) == _rows(fwd)
@@ -24,7 +25,7 @@ def test_edge_stream_equals_batch_edges(spark, sf0001, tmp_path):
     # A replayed batch overwrites its own output: results do not change.
     batch = spark.read.parquet(f"{sf0001}/channel_messages.parquet")
     edge_stream.edge_batch(batch, 0, out)
-    assert _rows(edge_stream.edge_result(spark, out)) == _rows(streamed)
+    assert _rows(edge_stream.edge_result(spark, out)) == before_replay
 
 
 def test_edge_stream_counts_late_recaptures_once(spark, tmp_path):
