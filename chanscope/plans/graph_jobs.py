@@ -71,6 +71,80 @@ FROM ids LEFT JOIN lists ON lists.channel_id = ids.id LEFT JOIN counts ON counts
 """
 
 
+# Linked names per ordinary message (RE2 has no look-behind, so the character before
+# the link is matched instead; a name ends on a character that cannot start a link).
+CHANNEL_LINKS_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL},
+names AS (
+  SELECT channel_id, id, date,
+         list_distinct(list_transform(
+           regexp_extract_all(text, '(?:^|[^\\pL\\pN_.\\-])[tT]\\.[mM][eE]/([A-Za-z0-9_]+)', 1), lambda x: lower(x))) AS ns
+  FROM current_messages WHERE NOT is_service AND text IS NOT NULL
+)
+SELECT channel_id, id, date, unnest(ns) AS linked_channel_username FROM names
+"""
+
+EXTRACT_CHANNEL_LINKS_SQL = f"""
+WITH links AS ({CHANNEL_LINKS_SQL})
+SELECT channel_id, id, linked_channel_username FROM links
+"""
+
+RESOLVE_LINK_TARGETS_SQL = f"""
+WITH links AS ({CHANNEL_LINKS_SQL}),
+names AS (SELECT DISTINCT linked_channel_username AS n FROM links),
+reg AS (SELECT lower(username) AS n, min(id) AS rid FROM channels_to_query WHERE username IS NOT NULL GROUP BY 1),
+dir AS (SELECT lower(username) AS n, min(id) AS did FROM channel_directory
+        WHERE NOT is_private AND username IS NOT NULL GROUP BY 1),
+valid AS (SELECT n, regexp_full_match(n, '[a-z][a-z0-9_]{{4,31}}') AS ok FROM names)
+SELECT v.n AS linked_channel_username,
+       CASE WHEN v.ok THEN coalesce(reg.rid, dir.did) END AS linked_channel_id,
+       CASE WHEN NOT v.ok THEN NULL
+            WHEN reg.rid IS NOT NULL THEN 'registry'
+            WHEN dir.did IS NOT NULL AND dir.did IN (SELECT id FROM channels_to_query) THEN 'renamed'
+            WHEN dir.did IS NOT NULL THEN 'directory' END AS resolved_by
+FROM valid v LEFT JOIN reg ON reg.n = v.n LEFT JOIN dir ON dir.n = v.n
+"""
+
+LINK_EDGES_SQL = f"""
+WITH links AS ({CHANNEL_LINKS_SQL}),
+resolved AS ({RESOLVE_LINK_TARGETS_SQL})
+SELECT l.channel_id AS linking_channel_id, l.linked_channel_username, r.linked_channel_id,
+       CAST(count(*) AS INTEGER) AS nr_messages, min(l.date) AS first_message_date, max(l.date) AS last_message_date
+FROM links l JOIN resolved r USING (linked_channel_username)
+GROUP BY 1, 2, 3
+"""
+
+LINKING_IN_DEGREE_SQL = f"""
+WITH e AS ({LINK_EDGES_SQL})
+SELECT linked_channel_id AS channel_id, CAST(count(DISTINCT linking_channel_id) AS INTEGER) AS nr_linking_channels
+FROM e WHERE linked_channel_id IS NOT NULL GROUP BY 1
+"""
+
+GRAPH_EDGES_SQL = f"""
+SELECT DISTINCT parent_id, child_id FROM (
+  SELECT linking_channel_id AS parent_id, linked_channel_id AS child_id FROM ({FORWARD_EDGES_SQL})
+  UNION ALL
+  SELECT linking_channel_id, linked_channel_id FROM ({LINK_EDGES_SQL}) WHERE linked_channel_id IS NOT NULL
+  UNION ALL
+  SELECT channel_id, recommended_id FROM channel_recommendations
+)
+"""
+
+RELAX_DISTANCE_SQL = f"""
+WITH pairs AS ({GRAPH_EDGES_SQL}),
+offered AS (
+  SELECT p.child_id AS id, min(r.distance_from_core) + 1 AS offered
+  FROM pairs p JOIN channels_to_query r ON r.id = p.parent_id AND r.distance_from_core IS NOT NULL
+  WHERE p.child_id IN (SELECT id FROM channels_to_query)
+  GROUP BY 1
+)
+SELECT r.id, CAST(CASE WHEN r.distance_from_core IS NULL THEN o.offered
+                       WHEN o.offered IS NULL THEN r.distance_from_core
+                       ELSE least(r.distance_from_core, o.offered) END AS INTEGER) AS distance_from_core
+FROM channels_to_query r LEFT JOIN offered o ON o.id = r.id
+"""
+
+
 def _current(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
     ensure_utc(spark)
     t = Tables(spark, root)

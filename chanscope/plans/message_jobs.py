@@ -104,6 +104,47 @@ FROM k
 """
 
 
+# Windows are placed here with a range join, independently of the arithmetic the job uses.
+WINDOW_OFFSETS_SQL = f"""
+WITH w AS ({MONTH_WINDOWS_SQL}),
+n AS ({NEW_MESSAGES_SQL}),
+s AS (SELECT id AS channel_id, coalesce(last_queried_message_id, 0) AS cursor FROM channels_to_query),
+p AS (SELECT n.channel_id, n.id, w.window_index FROM n JOIN w
+        ON w.channel_id = n.channel_id AND n.date >= w.window_start AND n.date < w.window_end),
+last AS (SELECT channel_id, window_index, max(id) AS last_id FROM p GROUP BY 1, 2)
+SELECT w.channel_id, w.window_index,
+       CAST(greatest(s.cursor, coalesce(max(l.last_id) OVER (PARTITION BY w.channel_id ORDER BY w.window_index
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS INTEGER) AS message_offset_id
+FROM w LEFT JOIN last l ON l.channel_id = w.channel_id AND l.window_index = w.window_index
+JOIN s ON s.channel_id = w.channel_id
+"""
+
+ADVANCE_CURSORS_SQL = f"""
+WITH n AS ({NEW_MESSAGES_SQL}),
+m AS (SELECT channel_id, max(id) AS mx FROM n GROUP BY 1)
+SELECT r.id,
+       CAST(CASE WHEN m.mx IS NULL THEN r.last_queried_message_id
+                 ELSE greatest(coalesce(r.last_queried_message_id, 0), m.mx) END AS INTEGER) AS last_queried_message_id,
+       CASE WHEN coalesce(r.messages_last_queried_at, r.created_at) IS NOT NULL
+            THEN TIMESTAMPTZ '2024-07-01 00:00:00+00' ELSE r.messages_last_queried_at END AS messages_last_queried_at
+FROM channels_to_query r LEFT JOIN m ON m.channel_id = r.id
+"""
+
+RUNNING_EDGE_STATS_SQL = f"""
+WITH a AS ({ASSIGN_MONTH_WINDOWS_SQL}), {CURRENT_MESSAGES_SQL},
+f AS (SELECT c.channel_id AS linking_channel_id, c.fwd_from_channel_id AS linked_channel_id, a.window_index, c.date
+      FROM a JOIN current_messages c ON c.channel_id = a.channel_id AND c.id = a.id
+      WHERE NOT c.is_service AND c.fwd_from_channel_id IS NOT NULL),
+pw AS (SELECT linking_channel_id, linked_channel_id, window_index, count(*) AS n, min(date) AS f, max(date) AS l
+       FROM f GROUP BY 1, 2, 3)
+SELECT linking_channel_id, linked_channel_id, window_index,
+       CAST(sum(n) OVER w AS INTEGER) AS nr_messages, min(f) OVER w AS first_message_date, max(l) OVER w AS last_message_date
+FROM pw
+WINDOW w AS (PARTITION BY linking_channel_id, linked_channel_id ORDER BY window_index
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     ensure_utc(spark)
     return Tables(spark, root)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chanscope.operators import edges, graph, registry
 from chanscope.operators.ranking import global_rank
 from chanscope.plans import graph_jobs
+from chanscope.plans.graph_jobs import CHANNEL_LINKS_SQL, CURRENT_MESSAGES_SQL, RESOLVE_LINK_TARGETS_SQL
 from chanscope.plans.common import DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, current_messages, now_col
 from chanscope.session import ensure_utc, new_output_dir
 from chanscope.sources import records
@@ -78,6 +79,59 @@ FROM v
 """
 
 
+SEARCH_CHANNELS_SQL = """
+WITH kw AS (SELECT DISTINCT keyword_id, keyword, lower(trim(keyword)) AS term
+            FROM search_keywords WHERE length(trim(keyword)) > 0)
+SELECT DISTINCT kw.keyword_id, kw.keyword, d.id, d.access_hash
+FROM kw JOIN channel_directory d
+  ON NOT d.is_private AND (contains(lower(d.title), kw.term) OR contains(coalesce(lower(d.username), ''), kw.term))
+"""
+
+DROP_KNOWN_CHANNELS_SQL = f"""
+SELECT s.* FROM ({SEARCH_CHANNELS_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM channels_to_query r WHERE r.id = s.id AND r.access_hash = s.access_hash)
+"""
+
+DISCOVER_FROM_FORWARDS_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL},
+fwd AS (SELECT DISTINCT channel_id AS parent_id, fwd_from_channel_id AS id FROM current_messages
+        WHERE NOT is_service AND fwd_from_channel_id IS NOT NULL
+          AND channel_id IN (SELECT id FROM channels_to_query)),
+found AS (SELECT f.id, count(DISTINCT f.parent_id) AS n, min(r.distance_from_core) + 1 AS d
+          FROM fwd f JOIN channels_to_query r ON r.id = f.parent_id
+          WHERE f.id NOT IN (SELECT id FROM channels_to_query) GROUP BY 1)
+SELECT f.id, d.access_hash, CAST(NULL AS VARCHAR) AS username, CAST(f.n AS INTEGER) AS nr_forwarding_channels,
+       0 AS nr_recommending_channels, 0 AS nr_linking_channels, CAST(f.d AS INTEGER) AS distance_from_core
+FROM found f JOIN channel_directory d ON d.id = f.id AND NOT d.is_private
+"""
+
+DISCOVER_FROM_LINKS_SQL = f"""
+WITH links AS ({CHANNEL_LINKS_SQL}),
+resolved AS ({RESOLVE_LINK_TARGETS_SQL}),
+ch AS (SELECT DISTINCT l.channel_id AS parent_id, r.linked_channel_id AS id
+       FROM links l JOIN resolved r USING (linked_channel_username)
+       WHERE r.resolved_by = 'directory' AND l.channel_id IN (SELECT id FROM channels_to_query)),
+found AS (SELECT c.id, count(DISTINCT c.parent_id) AS n, min(r.distance_from_core) + 1 AS d
+          FROM ch c JOIN channels_to_query r ON r.id = c.parent_id GROUP BY 1)
+SELECT f.id, d.access_hash, lower(d.username) AS username, 0 AS nr_forwarding_channels, 0 AS nr_recommending_channels,
+       CAST(f.n AS INTEGER) AS nr_linking_channels, CAST(f.d AS INTEGER) AS distance_from_core
+FROM found f JOIN channel_directory d ON d.id = f.id
+"""
+
+DISCOVER_FROM_RECOMMENDATIONS_SQL = """
+WITH s AS (SELECT * FROM channel_recommendations
+           WHERE channel_id IN (SELECT id FROM channels_to_query)
+             AND recommended_id NOT IN (SELECT id FROM channels_to_query)),
+found AS (SELECT s.recommended_id AS id, count(DISTINCT s.channel_id) AS n,
+                 (array_agg(s.recommended_access_hash ORDER BY s.seen_at DESC, s.recommended_access_hash DESC))[1] AS h,
+                 min(r.distance_from_core) + 1 AS d
+          FROM s JOIN channels_to_query r ON r.id = s.channel_id GROUP BY 1)
+SELECT id, h AS access_hash, CAST(NULL AS VARCHAR) AS username, 0 AS nr_forwarding_channels,
+       CAST(n AS INTEGER) AS nr_recommending_channels, 0 AS nr_linking_channels, CAST(d AS INTEGER) AS distance_from_core
+FROM found
+"""
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     ensure_utc(spark)
     return Tables(spark, root)

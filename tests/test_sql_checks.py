@@ -30,6 +30,20 @@ CASES = [
     (comment_jobs, "route_comments"),
     (lake_jobs, "route_records_to_tables"),
     (lake_jobs, "reshape_records"),
+    (graph_jobs, "extract_channel_links"),
+    (graph_jobs, "resolve_link_targets"),
+    (graph_jobs, "link_edges"),
+    (graph_jobs, "linking_in_degree"),
+    (graph_jobs, "relax_distance"),
+    (registry_jobs, "search_channels"),
+    (registry_jobs, "drop_known_channels"),
+    (registry_jobs, "discover_from_forwards"),
+    (registry_jobs, "discover_from_links"),
+    (registry_jobs, "discover_from_recommendations"),
+    (message_jobs, "window_offsets"),
+    (message_jobs, "advance_cursors"),
+    (message_jobs, "running_edge_stats"),
+    (channel_jobs, "refresh_channel_metadata"),
 ]
 
 
