@@ -202,3 +202,45 @@ def test_global_rank_matches_row_number(spark, tmp_path):
     got = [(r.rank, r.v) for r in ranked.orderBy("rank").collect()]
     expected = [(i + 1, v) for i, v in enumerate(sorted(r.v for r in df.collect()))]
     assert got == expected
+
+
+def test_approximate_forwarders_within_bounds(spark, sf001):
+    from chanscope.plans import graph_jobs
+
+    approx = graph_jobs.approx_forwarder_counts(spark, sf001)
+    exact = graph_jobs.forwarding_in_degree(spark, sf001)
+    joined = exact.join(approx, "channel_id", "full_outer").collect()
+    assert all(r.estimate is not None and r.nr_forwarding_channels is not None for r in joined)
+    close = [abs(r.estimate - r.nr_forwarding_channels) <= max(1, 0.05 * r.nr_forwarding_channels) for r in joined]
+    assert sum(close) >= 0.95 * len(close)
+    assert all(abs(r.estimate - r.nr_forwarding_channels) <= 0.15 * r.nr_forwarding_channels + 1 for r in joined)
+
+
+def test_lake_records_parse_back(spark, sf001):
+    import json
+
+    from chanscope.plans import lake_jobs
+
+    rows = lake_jobs.encode_lake_records(spark, sf001).collect()
+    reg = {r.id: r for r in spark.read.parquet(f"{sf001}/channels_to_query.parquet").collect()}
+    for r in rows:
+        doc = json.loads(r.value)
+        assert len(doc) == 20 and doc["id"] == r.id == reg[r.id].id
+        assert doc["access_hash"] == reg[r.id].access_hash
+        if reg[r.id].collection_priority is not None:
+            assert Decimal(str(doc["collection_priority"])) == reg[r.id].collection_priority
+        if reg[r.id].created_at is not None:
+            assert doc["created_at"] == reg[r.id].created_at.strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def test_pseudonymised_export_hides_senders(spark, sf001):
+    import json
+
+    from chanscope.plans import message_jobs
+
+    rows = message_jobs.pseudonymised_message_export(spark, sf001).collect()
+    senders = {str(r.from_user_id) for r in spark.read.parquet(f"{sf001}/channel_messages.parquet").where("from_user_id is not null").select("from_user_id").collect()}
+    for r in rows[:500]:
+        doc = json.loads(r.value)
+        assert doc["from_user_id"] is None or (len(doc["from_user_id"]) == 64 and doc["from_user_id"] not in senders)
+        assert doc["date"].endswith("Z") and len(doc["date"]) == 20
