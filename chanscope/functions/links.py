@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expression; group 1 is the linked name.
-LINK_PATTERN = r"(?<![\p{L}\p{N}_.\-])[tT]\.[mM][eE]/([A-Za-z0-9_]+)"
+# Java regular expression; group 1 is the linked name.  The check on the character
+# before the link runs only after a "t" matched, which keeps the scan fast.
+LINK_PATTERN = r"[tT](?<![\p{L}\p{N}_.\-][tT])\.[mM][eE]/([A-Za-z0-9_]+)"
 
 # Public usernames: a letter, then 4 to 31 letters, digits or underscores.
 VALID_USERNAME = r"^[a-z][a-z0-9_]{4,31}$"

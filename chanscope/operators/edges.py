@@ -102,6 +102,67 @@ def link_edges(links: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+EDGE_STATS_COLUMNS = [
+    "edge_kind", "linking_channel_id", "linked_channel_id", "linked_channel_username",
+    "nr_messages", "first_message_date", "last_message_date",
+]
+
+
+def edge_stats(current: DataFrame) -> DataFrame:
+    """Forward and link edge statistics of ordinary messages in one pass over the messages.
+
+    Each message yields its forward edge (when forwarded) and one link edge per
+    distinct linked name; a single aggregation then computes both edge tables, so
+    the message table is read and shuffled once.  ``edge_kind`` is ``forward`` or
+    ``link``; forward rows carry ``linked_channel_id``, link rows
+    ``linked_channel_username``.
+    """
+    forward = F.when(
+        F.col("fwd_from_channel_id").isNotNull(),
+        F.array(F.struct(F.lit("forward").alias("kind"), F.col("fwd_from_channel_id").alias("id"),
+                         F.lit(None).cast("string").alias("name"))),
+    ).otherwise(F.array())
+    links = F.transform(
+        linked_names(F.col("text")),
+        lambda n: F.struct(F.lit("link").alias("kind"), F.lit(None).cast("bigint").alias("id"), n.alias("name")),
+    )
+    exploded = ordinary(current).select(
+        F.col("channel_id").alias("linking_channel_id"), "date", F.explode(F.concat(forward, links)).alias("e")
+    )
+    return exploded.groupBy(
+        F.col("e.kind").alias("edge_kind"), "linking_channel_id",
+        F.col("e.id").alias("linked_channel_id"), F.col("e.name").alias("linked_channel_username"),
+    ).agg(
+        F.count(F.lit(1)).cast("int").alias("nr_messages"),
+        F.min("date").alias("first_message_date"),
+        F.max("date").alias("last_message_date"),
+    )
+
+
+def forward_part(stats: DataFrame) -> DataFrame:
+    """The forward edges of :func:`edge_stats`."""
+    return stats.where(F.col("edge_kind") == "forward").select(
+        *FORWARD_KEY, "nr_messages", "first_message_date", "last_message_date"
+    )
+
+
+def link_part(stats: DataFrame) -> DataFrame:
+    """The link edges of :func:`edge_stats`, keyed by linking channel and name."""
+    return stats.where(F.col("edge_kind") == "link").select(
+        *LINK_KEY, "nr_messages", "first_message_date", "last_message_date"
+    )
+
+
+def resolved_link_edges(link_stats: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Link edge statistics with the resolved id of each name (null when unresolved)."""
+    return link_stats.join(
+        resolved.select("linked_channel_username", "linked_channel_id"), "linked_channel_username", "left"
+    ).select(
+        "linking_channel_id", "linked_channel_username", "linked_channel_id",
+        "nr_messages", "first_message_date", "last_message_date",
+    )
+
+
 def merge_edge_stats(stored: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Fold new partial statistics into stored ones: counts add, dates widen."""
     both = stored.unionByName(delta, allowMissingColumns=True)

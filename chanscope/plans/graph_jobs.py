@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chanscope.operators import edges, graph
 from chanscope.plans.common import current_messages
 from chanscope.session import ensure_utc, new_output_dir
+from chanscope.sources.state import write_snapshot
 from chanscope.sources.tables import Tables
 
 EDGE_MESSAGE_COLUMNS = ["date", "is_service", "fwd_from_channel_id", "text"]
@@ -151,6 +152,20 @@ def _current(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
     return t, current_messages(t, EDGE_MESSAGE_COLUMNS)
 
 
+def edge_tables(spark: SparkSession, root: str, name: str) -> tuple[Tables, DataFrame, DataFrame, DataFrame]:
+    """Forward edges, link edges (resolved) and name resolution from one pass over the messages.
+
+    The combined edge statistics are written once below the shared folder and read
+    back, so the messages are scanned and shuffled once however many jobs use the
+    edges.  ``name`` names the job writing them.
+    """
+    t, cur = _current(spark, root)
+    stats = write_snapshot(edges.edge_stats(cur), f"{new_output_dir(spark, name)}/edge_stats")
+    links = edges.link_part(stats)
+    resolved = edges.resolve_link_targets(links, t.registry(), t.directory())
+    return t, edges.forward_part(stats), edges.resolved_link_edges(links, resolved), resolved
+
+
 def forward_edges(spark: SparkSession, root: str) -> DataFrame:
     """Message count and first and last date per forwarding edge over all messages."""
     _, cur = _current(spark, root)
@@ -179,6 +194,18 @@ def extract_channel_links(spark: SparkSession, root: str) -> DataFrame:
     return edges.channel_links(cur).select("channel_id", "id", "linked_channel_username")
 
 
+def _link_stats(spark: SparkSession, root: str, name: str) -> tuple[Tables, DataFrame]:
+    """Link edge statistics, written once so that resolving their names does not rescan messages."""
+    t, cur = _current(spark, root)
+    links = edges.channel_links(cur).select(F.col("channel_id").alias("linking_channel_id"), "linked_channel_username", "date")
+    stats = links.groupBy(*edges.LINK_KEY).agg(
+        F.count(F.lit(1)).cast("int").alias("nr_messages"),
+        F.min("date").alias("first_message_date"),
+        F.max("date").alias("last_message_date"),
+    )
+    return t, write_snapshot(stats, f"{new_output_dir(spark, name)}/link_stats")
+
+
 def resolve_link_targets(spark: SparkSession, root: str) -> DataFrame:
     """Resolution of every linked name by registry, directory and rename check."""
     t, cur = _current(spark, root)
@@ -187,9 +214,8 @@ def resolve_link_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def link_edges(spark: SparkSession, root: str) -> DataFrame:
     """Statistics per channel and linked name, with the resolved id."""
-    t, cur = _current(spark, root)
-    links = edges.channel_links(cur)
-    return edges.link_edges(links, edges.resolve_link_targets(links, t.registry(), t.directory()))
+    t, stats = _link_stats(spark, root, "link_edges")
+    return edges.resolved_link_edges(stats, edges.resolve_link_targets(stats, t.registry(), t.directory()))
 
 
 def linking_in_degree(spark: SparkSession, root: str) -> DataFrame:
@@ -203,25 +229,20 @@ def recommendation_stats(spark: SparkSession, root: str) -> DataFrame:
     return edges.recommendation_stats(Tables(spark, root).recommendations())
 
 
-def graph_edges(spark: SparkSession, root: str) -> DataFrame:
+def graph_edges(spark: SparkSession, root: str, name: str = "graph_edges") -> tuple[Tables, DataFrame]:
     """All parent-to-child edges of the three kinds, distinct."""
-    t, cur = _current(spark, root)
-    links = edges.channel_links(cur)
-    resolved = edges.resolve_link_targets(links, t.registry(), t.directory())
-    return graph.parent_child_edges(
-        edges.forward_edges(cur), edges.link_edges(links, resolved), t.recommendations()
-    )
+    t, fwd, lnk, _ = edge_tables(spark, root, name)
+    return t, graph.parent_child_edges(fwd, lnk, t.recommendations())
 
 
 def relax_distance(spark: SparkSession, root: str) -> DataFrame:
     """One hop of distance update over registered parents and children."""
-    t = Tables(spark, root)
-    return graph.relax_distance(t.registry(), graph_edges(spark, root))
+    t, pairs = graph_edges(spark, root, "relax_distance")
+    return graph.relax_distance(t.registry(), pairs)
 
 
 def snowball_distances(spark: SparkSession, root: str) -> DataFrame:
     """Shortest hop count from the keyword seeds to every reachable channel."""
-    t = Tables(spark, root)
+    t, pairs = graph_edges(spark, root, "snowball_distances")
     seeds = t.registry().where(F.col("search_keyword").isNotNull()).select("id")
-    work = new_output_dir(spark, "snowball")
-    return graph.snowball(seeds, graph_edges(spark, root), work)
+    return graph.snowball(seeds, pairs, new_output_dir(spark, "snowball"))

@@ -9,7 +9,7 @@ from chanscope.operators import edges, graph, registry
 from chanscope.operators.ranking import global_rank
 from chanscope.plans import graph_jobs
 from chanscope.plans.graph_jobs import CHANNEL_LINKS_SQL, CURRENT_MESSAGES_SQL, RESOLVE_LINK_TARGETS_SQL
-from chanscope.plans.common import DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, current_messages, now_col
+from chanscope.plans.common import DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, now_col
 from chanscope.session import ensure_utc, new_output_dir
 from chanscope.sources import records
 from chanscope.sources.state import write_json_records, write_snapshot
@@ -178,28 +178,20 @@ def keyword_seed_discovery(spark: SparkSession, root: str) -> DataFrame:
     return new
 
 
-def _edge_inputs(spark: SparkSession, root: str):
-    t = _t(spark, root)
-    cur = current_messages(t, graph_jobs.EDGE_MESSAGE_COLUMNS)
-    links = edges.channel_links(cur)
-    resolved = edges.resolve_link_targets(links, t.registry(), t.directory())
-    return t, cur, links, resolved
-
-
-def _registered_forwards(cur: DataFrame, reg: DataFrame) -> DataFrame:
-    return edges.forwards(cur).join(reg.select(F.col("id").alias("linking_channel_id")), "linking_channel_id", "left_semi")
+def _registered_links(link_edges: DataFrame) -> DataFrame:
+    return link_edges.select(F.col("linking_channel_id").alias("channel_id"), "linked_channel_username")
 
 
 def discover_from_forwards(spark: SparkSession, root: str) -> DataFrame:
     """New public channels forwarded by registered channels."""
-    t, cur, _, _ = _edge_inputs(spark, root)
-    return registry.discover_from_forwards(_registered_forwards(cur, t.registry()), t.registry(), t.directory())
+    t, fwd, _, _ = graph_jobs.edge_tables(spark, root, "discover_from_forwards")
+    return registry.discover_from_forwards(fwd, t.registry(), t.directory())
 
 
 def discover_from_links(spark: SparkSession, root: str) -> DataFrame:
     """New channels linked by registered channels, resolved through the directory."""
-    t, _, links, resolved = _edge_inputs(spark, root)
-    return registry.discover_from_links(links, resolved, t.registry(), t.directory())
+    t, _, lnk, resolved = graph_jobs.edge_tables(spark, root, "discover_from_links")
+    return registry.discover_from_links(_registered_links(lnk), resolved, t.registry(), t.directory())
 
 
 def discover_from_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +202,7 @@ def discover_from_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_discoveries(spark: SparkSession, root: str) -> DataFrame:
     """The four discovery feeds as one new registry row per channel id."""
-    t, cur, links, resolved = _edge_inputs(spark, root)
+    t, fwd, lnk, resolved = graph_jobs.edge_tables(spark, root, "merge_discoveries")
     reg = t.registry()
     seeds = registry.first_seed_per_channel(
         registry.drop_known_channels(
@@ -220,8 +212,8 @@ def merge_discoveries(spark: SparkSession, root: str) -> DataFrame:
     )
     return registry.merge_discoveries(
         seeds,
-        registry.discover_from_links(links, resolved, reg, t.directory()),
-        registry.discover_from_forwards(_registered_forwards(cur, reg), reg, t.directory()),
+        registry.discover_from_links(_registered_links(lnk), resolved, reg, t.directory()),
+        registry.discover_from_forwards(fwd, reg, t.directory()),
         registry.discover_from_recommendations(t.recommendations(), reg),
     )
 
@@ -264,10 +256,8 @@ def score_channels(spark: SparkSession, root: str) -> DataFrame:
     return reg.select("id", registry.score_channels(reg, now_col(DEFAULT_NOW)).alias("collection_priority"))
 
 
-def _in_degrees(spark: SparkSession, root: str):
-    t, cur, links, resolved = _edge_inputs(spark, root)
-    fwd = edges.forward_edges(cur)
-    lnk = edges.link_edges(links, resolved)
+def _in_degrees(spark: SparkSession, root: str, name: str):
+    t, fwd, lnk, _ = graph_jobs.edge_tables(spark, root, name)
     rec = edges.recommendation_stats(t.recommendations())
     pairs = graph.parent_child_edges(fwd, lnk, t.recommendations())
     return t, edges.forwarding_in_degree(fwd), edges.linking_in_degree(lnk), rec, pairs
@@ -275,7 +265,7 @@ def _in_degrees(spark: SparkSession, root: str):
 
 def rescore_channels(spark: SparkSession, root: str) -> DataFrame:
     """New in-degrees and one-hop distance; priority recomputed only where they changed."""
-    t, fwd, lnk, rec, pairs = _in_degrees(spark, root)
+    t, fwd, lnk, rec, pairs = _in_degrees(spark, root, "rescore_channels")
     reg = t.registry()
     distances = graph.relax_distance(reg, pairs)
     return registry.rescore_channels(reg, fwd, lnk, rec, distances, now_col(DEFAULT_NOW))
@@ -286,7 +276,7 @@ def rebuild_registry_metrics(spark: SparkSession, root: str) -> DataFrame:
 
     Writes the rebuilt registry as a new snapshot and returns the derived metrics.
     """
-    t, fwd, lnk, rec, pairs = _in_degrees(spark, root)
+    t, fwd, lnk, rec, pairs = _in_degrees(spark, root, "rebuild_registry_metrics")
     reg = t.registry()
     out = new_output_dir(spark, "rebuild_registry_metrics")
     seeds = reg.where(F.col("search_keyword").isNotNull()).select("id")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.operators import channels, collection, comments, edges, graph, language, messages, moderation, privacy, registry
+from chanscope.plans import graph_jobs
 from chanscope.plans.common import DEFAULT_KEY, DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, now_col
 from chanscope.session import ensure_utc, new_output_dir
 from chanscope.sources import records
@@ -27,24 +28,6 @@ from chanscope.sources.archive import archive_csv, store_files
 from chanscope.sources.state import write_json_records, write_snapshot
 from chanscope.sources.tables import Tables
 
-EDGE_COLUMNS = ["date", "is_service", "fwd_from_channel_id", "text", "captured_at", "views"]
-
-
-def _discoveries(cur: DataFrame, reg: DataFrame, directory: DataFrame, recs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    links = edges.channel_links(cur)
-    resolved = edges.resolve_link_targets(links, reg, directory)
-    registered_forwards = edges.forwards(cur).join(
-        reg.select(F.col("id").alias("linking_channel_id")), "linking_channel_id", "left_semi"
-    )
-    found = registry.merge_discoveries(
-        reg.limit(0).select("id", "access_hash", *registry.SEARCH_COLUMNS, "distance_from_core"),
-        registry.discover_from_links(links, resolved, reg, directory),
-        registry.discover_from_forwards(registered_forwards, reg, directory),
-        registry.discover_from_recommendations(recs, reg),
-    )
-    return links, resolved, found
-
-
 def graph_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild edges, register discovered channels, recompute in-degrees, distances, priorities.
 
@@ -54,11 +37,18 @@ def graph_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = new_output_dir(spark, "graph_refresh")
     now = now_col(DEFAULT_NOW)
-    cur = write_snapshot(messages.latest_versions(t.messages(), EDGE_COLUMNS), f"{out}/current_messages")
+    _, fwd, lnk, resolved = graph_jobs.edge_tables(spark, root, "graph_refresh")
+    fwd = write_snapshot(fwd, f"{out}/message_forward_links")
+    lnk = write_snapshot(lnk, f"{out}/message_url_links")
     reg = t.registry()
-    links, resolved, found = _discoveries(cur, reg, t.directory(), t.recommendations())
-    fwd = write_snapshot(edges.forward_edges(cur), f"{out}/message_forward_links")
-    lnk = write_snapshot(edges.link_edges(links, resolved), f"{out}/message_url_links")
+    found = registry.merge_discoveries(
+        reg.limit(0).select("id", "access_hash", *registry.SEARCH_COLUMNS, "distance_from_core"),
+        registry.discover_from_links(
+            lnk.select(F.col("linking_channel_id").alias("channel_id"), "linked_channel_username"), resolved, reg, t.directory()
+        ),
+        registry.discover_from_forwards(fwd, reg, t.directory()),
+        registry.discover_from_recommendations(t.recommendations(), reg),
+    )
     extended = write_snapshot(registry.append_new(reg, found.drop("source", *registry.SEARCH_COLUMNS)), f"{out}/registry_with_discoveries")
     write_json_records(records.encode_records(found.drop("source")), f"{out}/events/telegram.chans_to_query")
 

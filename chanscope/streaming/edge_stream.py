@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.functions.links import linked_names
 from chanscope.operators import edges
 from chanscope.operators.messages import latest_versions
 from chanscope.streaming.batches import read_batches, write_batch
@@ -24,17 +23,8 @@ VERSION_COLUMNS = ["captured_at", "views", "date", "is_service", "fwd_from_chann
 
 
 def _edges_of(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    fwd = edges.forward_edges(current)
-    links = (
-        current.where(~F.col("is_service") & F.col("text").isNotNull())
-        .select("channel_id", "id", "date", F.explode(linked_names(F.col("text"))).alias("linked_channel_username"))
-    )
-    lnk = links.groupBy(F.col("channel_id").alias("linking_channel_id"), "linked_channel_username").agg(
-        F.count(F.lit(1)).cast("int").alias("nr_messages"),
-        F.min("date").alias("first_message_date"),
-        F.max("date").alias("last_message_date"),
-    )
-    return fwd, lnk
+    stats = edges.edge_stats(current)
+    return edges.forward_part(stats), edges.link_part(stats)
 
 
 def edge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
