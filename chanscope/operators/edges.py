@@ -233,7 +233,7 @@ def most_forwarded(edges: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_forwarder_counts(messages: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_forwarder_counts(messages: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Approximate distinct forwarding channels per source, without the message-key shuffle.
 
     HyperLogLog++ sketches are built map-side per source and merged after one small

@@ -182,22 +182,37 @@ def _registered_links(link_edges: DataFrame) -> DataFrame:
     return link_edges.select(F.col("linking_channel_id").alias("channel_id"), "linked_channel_username")
 
 
+def register_and_announce(spark: SparkSession, t: Tables, found: DataFrame, name: str) -> DataFrame:
+    """Write the registry with ``found`` appended and one discovery event per new channel.
+
+    Returns the new channels as written.
+    """
+    out = new_output_dir(spark, name)
+    stored = write_snapshot(found, f"{out}/discovered")
+    write_snapshot(registry.append_new(t.registry(), stored), f"{out}/channels_to_query")
+    write_json_records(records.encode_records(stored), f"{out}/events/telegram.chans_to_query")
+    return stored
+
+
 def discover_from_forwards(spark: SparkSession, root: str) -> DataFrame:
-    """New public channels forwarded by registered channels."""
+    """New public channels forwarded by registered channels; registers and announces them."""
     t, fwd, _, _ = graph_jobs.edge_tables(spark, root, "discover_from_forwards")
-    return registry.discover_from_forwards(fwd, t.registry(), t.directory())
+    found = registry.discover_from_forwards(fwd, t.registry(), t.directory())
+    return register_and_announce(spark, t, found, "discover_from_forwards")
 
 
 def discover_from_links(spark: SparkSession, root: str) -> DataFrame:
-    """New channels linked by registered channels, resolved through the directory."""
+    """New channels linked by registered channels, resolved through the directory; registers them."""
     t, _, lnk, resolved = graph_jobs.edge_tables(spark, root, "discover_from_links")
-    return registry.discover_from_links(_registered_links(lnk), resolved, t.registry(), t.directory())
+    found = registry.discover_from_links(_registered_links(lnk), resolved, t.registry(), t.directory())
+    return register_and_announce(spark, t, found, "discover_from_links")
 
 
 def discover_from_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """New channels recommended by registered channels."""
+    """New channels recommended by registered channels; registers and announces them."""
     t = _t(spark, root)
-    return registry.discover_from_recommendations(t.recommendations(), t.registry())
+    found = registry.discover_from_recommendations(t.recommendations(), t.registry())
+    return register_and_announce(spark, t, found, "discover_from_recommendations")
 
 
 def merge_discoveries(spark: SparkSession, root: str) -> DataFrame:
