@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chanscope.operators.registry import as_registry_rows
 from chanscope.sources import records
-from chanscope.streaming.batches import read_batches, write_batch
+from chanscope.streaming.batches import committed_batches, write_batch
 from chanscope.streaming.lake_stream import records_stream
 
 DISCOVERY_TOPIC = "telegram.chans_to_query"
@@ -37,29 +37,42 @@ def fold_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _state_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """The folded summaries as committed by the latest batch before ``batch_id``."""
+    earlier = [b for b in committed_batches(spark, out, "state") if b < batch_id]
+    if not earlier:
+        return None
+    return spark.read.parquet(f"{out}/state/batch={earlier[-1]}")
+
+
 def discovery_batch(batch: DataFrame, batch_id: int, registry: DataFrame, out: str) -> None:
-    """Process one micro-batch of bus records into the discovery outputs under ``out``."""
+    """Process one micro-batch of bus records into the discovery outputs under ``out``.
+
+    The per-channel state of batch ``n`` folds batch ``n``'s events into the state
+    of the batch before it, so each batch reads one state snapshot, not the whole
+    history, and a replayed batch recomputes exactly the same state.
+    """
     spark = batch.sparkSession
     events = batch.where(F.col("topic") == DISCOVERY_TOPIC)
     good, rejects = records.decode_discovery_events(events, keep=["topic", "partition", "offset", "ts"])
     write_batch(rejects, out, "rejects", batch_id)
-    write_batch(summarise_events(good), out, "summaries", batch_id)
+    summary = summarise_events(good)
+    previous = _state_before(spark, out, batch_id)
+    state = fold_summaries(summary if previous is None else previous.unionByName(summary))
+    write_batch(state, out, "state", batch_id)
+    state = spark.read.parquet(f"{out}/state/batch={batch_id}")
 
-    summaries = read_batches(spark, out, "summaries", before=batch_id + 1)
-    folded = fold_summaries(summaries.drop("batch"))
     known = registry.select("id", F.col("distance_from_core").alias("registry_distance"))
-    announced_before = read_batches(spark, out, "announced", before=batch_id)
-    fresh = folded.where(F.col("first_hash").isNotNull()).join(known, "id", "left_anti")
-    if announced_before is not None:
-        fresh = fresh.join(announced_before.select("id"), "id", "left_anti")
+    fresh = state.where(F.col("first_hash").isNotNull()).join(known, "id", "left_anti")
+    if previous is not None:
+        fresh = fresh.join(previous.where(F.col("first_hash").isNotNull()).select("id"), "id", "left_anti")
     new_rows = fresh.select(
         "id", F.col("first_hash.access_hash").alias("access_hash"),
         F.col("event_distance").alias("distance_from_core"),
     )
     write_batch(new_rows, out, "announced", batch_id)
     write_batch(as_registry_rows(new_rows), out, "registry_inserts", batch_id)
-    announcements = new_rows.select(records.lake_value(new_rows).alias("value"))
-    write_batch(announcements, out, "events", batch_id)
+    write_batch(new_rows.select(records.lake_value(new_rows).alias("value")), out, "events", batch_id)
     updates = good.select("id", "distance_from_core").join(known, "id").groupBy("id").agg(
         F.least(F.min("registry_distance"), F.min("distance_from_core")).alias("distance_from_core")
     )
@@ -77,8 +90,8 @@ def start_discovery_stream(spark: SparkSession, source: DataFrame, registry: Dat
 
 def discovery_result(spark: SparkSession, registry: DataFrame, out: str) -> DataFrame:
     """Every valid channel id seen so far: new or known, access hash and distance."""
-    summaries = read_batches(spark, out, "summaries")
-    folded = fold_summaries(summaries.drop("batch"))
+    latest = committed_batches(spark, out, "state")[-1]
+    folded = spark.read.parquet(f"{out}/state/batch={latest}")
     known = registry.select("id", F.col("access_hash").alias("registry_hash"), F.col("distance_from_core").alias("registry_distance"))
     joined = folded.join(known, "id", "left")
     is_new = F.col("registry_hash").isNull()

@@ -88,3 +88,17 @@ def test_hate_model_holdout_quality(spark, sf001):
     quality = comment_jobs.hate_model_holdout(spark, sf001)
     assert quality["agreement"] >= 0.85
     assert quality["recall"] >= 0.5
+
+
+def test_discovery_batches_and_replays_equal_one_batch(spark, sf001, tmp_path):
+    reg = spark.read.parquet(f"{sf001}/channels_to_query.parquet")
+    recs = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    single = _rows(discovery_stream.run_discovery_stream(spark, sf001, str(tmp_path / "one")))
+    out = str(tmp_path / "many")
+    parts = recs.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for i, part in enumerate(parts):
+        discovery_stream.discovery_batch(part, i, reg, out)
+    discovery_stream.discovery_batch(parts[1], 1, reg, out)
+    assert _rows(discovery_stream.discovery_result(spark, reg, out)) == single
+    announced = spark.read.parquet(f"{out}/announced")
+    assert announced.count() == announced.select("id").distinct().count()
