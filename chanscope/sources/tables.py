@@ -112,3 +112,28 @@ class Tables:
 
     def documents(self) -> DataFrame:
         return self.read("documents")
+
+
+def read_state_table(
+    spark: SparkSession,
+    source: str,
+    columns: list[str] | None = None,
+    where: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Scan a state table with a projection and a predicate.
+
+    ``source`` is a path for file formats, or a table name for ``fmt="jdbc"``
+    (with the connection in ``options``; give ``partitionColumn``, ``lowerBound``,
+    ``upperBound`` and ``numPartitions`` there to split the scan on ``id``).  The
+    projection and predicate are applied as DataFrame operations, so Spark pushes
+    them into the Parquet reader or into the database query.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    df = reader.option("dbtable", source).load() if fmt == "jdbc" else reader.load(source)
+    if where:
+        df = df.where(where)
+    if columns:
+        df = df.select(*columns)
+    return df
