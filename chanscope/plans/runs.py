@@ -81,6 +81,7 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
     chosen = write_snapshot(registry.next_channels(reg, t.queue(), k), f"{out}/chosen")
     chosen_reg = reg.join(chosen.select("id"), "id", "left_semi")
     cur = messages.latest_versions(t.messages())
+    cur = write_snapshot(cur, f"{out}/current_messages")
     fresh = messages.new_messages(cur.join(chosen.select(F.col("id").alias("channel_id")), "channel_id", "left_semi"), chosen_reg, now)
     placed = write_snapshot(messages.assign_month_windows(fresh, chosen_reg, now), f"{out}/placed")
     windows = messages.month_windows(chosen_reg, now)
@@ -101,8 +102,17 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
 
     links = edges.channel_links(placed)
     resolved = edges.resolve_link_targets(links, reg, t.directory())
-    write_snapshot(edges.forward_edges(placed), f"{out}/message_forward_links_delta")
-    write_snapshot(edges.link_edges(links, resolved), f"{out}/message_url_links_delta")
+    # Fold this run's edges into the edge tables built from the messages collected before.
+    earlier = cur.join(fresh.select("channel_id", "id"), ["channel_id", "id"], "left_anti")
+    stored = write_snapshot(edges.edge_stats(earlier), f"{out}/stored_edge_stats")
+    delta = write_snapshot(edges.edge_stats(placed), f"{out}/run_edge_stats")
+    write_snapshot(
+        edges.merge_edge_stats(edges.forward_part(stored), edges.forward_part(delta), edges.FORWARD_KEY),
+        f"{out}/message_forward_links",
+    )
+    merged_links = edges.merge_edge_stats(edges.link_part(stored), edges.link_part(delta), edges.LINK_KEY)
+    all_resolved = edges.resolve_link_targets(merged_links, reg, t.directory())
+    write_snapshot(edges.resolved_link_edges(merged_links, all_resolved), f"{out}/message_url_links")
     registered_forwards = edges.forwards(placed)
     found = registry.merge_discoveries(
         reg.limit(0).select("id", "access_hash", *registry.SEARCH_COLUMNS, "distance_from_core"),

@@ -244,3 +244,18 @@ def test_pseudonymised_export_hides_senders(spark, sf001):
         doc = json.loads(r.value)
         assert doc["from_user_id"] is None or (len(doc["from_user_id"]) == 64 and doc["from_user_id"] not in senders)
         assert doc["date"].endswith("Z") and len(doc["date"]) == 20
+
+
+def test_state_table_reader_pushes_the_predicate(spark, sf001):
+    import contextlib
+    import io
+
+    from chanscope.sources.tables import read_state_table
+
+    df = read_state_table(spark, f"{sf001}/channels_to_query.parquet", ["id", "messages_last_queried_at"],
+                          "messages_last_queried_at < timestamp'2024-06-30 00:00:00'")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    assert "LessThan(messages_last_queried_at" in buf.getvalue()
+    assert df.columns == ["id", "messages_last_queried_at"]
