@@ -22,13 +22,25 @@ def records_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of folder ``root`` as a file stream: new files are picked up as they land."""
+    """Table ``name`` of folder ``root`` as a file stream: new files are picked up as they land.
+
+    The table may be a single Parquet file or a folder of Parquet files.
+    """
     base = root.rstrip("/")
-    schema = spark.read.parquet(f"{base}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{base}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, judged from a listing of what lies below it."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    return listing.where(~F.col("path").endswith(path.rstrip("/").rsplit("/", 1)[-1])).limit(1).count() > 0
 
 
 def start_lake_ingestion(

@@ -102,3 +102,34 @@ def test_discovery_batches_and_replays_equal_one_batch(spark, sf001, tmp_path):
     assert _rows(discovery_stream.discovery_result(spark, reg, out)) == single
     announced = spark.read.parquet(f"{out}/announced")
     assert announced.count() == announced.select("id").distinct().count()
+
+
+def test_message_stream_over_several_batches(spark, sf0001, tmp_path):
+    # The same messages arrive in two files, the second holding later captures of some
+    # of them (made-up view counts), so the stream runs two micro-batches.
+    root = tmp_path / "tables"
+    msgs = spark.read.parquet(f"{sf0001}/channel_messages.parquet")
+    spark.read.parquet(f"{sf0001}/channels_to_query.parquet").write.parquet(str(root / "channels_to_query.parquet"))
+    first = msgs.where(F.col("id") % 2 == 0)
+    later = msgs.where(F.col("id") % 2 == 1).unionByName(
+        first.where(F.col("id") % 4 == 0).withColumn("captured_at", F.col("captured_at") + F.expr("INTERVAL 1 DAY"))
+        .withColumn("views", F.coalesce("views", F.lit(0)) + 1)
+    )
+    first.coalesce(1).write.parquet(str(root / "channel_messages.parquet"))
+    later.coalesce(1).write.mode("append").parquet(str(root / "channel_messages.parquet"))
+    out = str(tmp_path / "out")
+    registry = spark.read.parquet(str(root / "channels_to_query.parquet"))
+    source = message_stream.table_stream(spark, str(root), "channel_messages", max_files_per_trigger=1)
+    query = message_stream.start_message_stream(source, registry, out, "test-key", "run-1")
+    query.awaitTermination()
+    result = message_stream.message_result(spark, out)
+    all_rows = first.unionByName(later)
+    cursors = registry.select(F.col("id").alias("channel_id"), F.coalesce("last_queried_message_id", F.lit(0)).alias("c"))
+    expected = (
+        latest_versions(all_rows, ["date", "is_service", "captured_at", "views"])
+        .join(cursors, "channel_id").where(F.col("id") > F.col("c"))
+        .select("channel_id", "id", "date", "is_service")
+    )
+    assert _rows(result.drop("query_id")) == _rows(expected)
+    assert result.select("query_id").distinct().count() == 2
+    assert spark.read.parquet(f"{out}/updates").count() > 0
