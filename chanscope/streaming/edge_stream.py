@@ -27,14 +27,28 @@ def _edges_of(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges.forward_part(stats), edges.link_part(stats)
 
 
+# Newest versions are stored in this many channel buckets, so that a batch reads
+# back only the buckets of the channels it touched.
+VERSION_BUCKETS = 64
+
+
+def _bucket(channel_id) -> "F.Column":
+    return F.pmod(F.xxhash64(channel_id), F.lit(VERSION_BUCKETS)).cast("int")
+
+
 def edge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
-    newest = latest_versions(batch, VERSION_COLUMNS)
-    write_batch(newest, out, "versions", batch_id)
-    touched = newest.select("channel_id").distinct()
+    newest = latest_versions(batch, VERSION_COLUMNS).withColumn("bucket", _bucket(F.col("channel_id")))
+    newest.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/versions/batch={batch_id}")
+    touched = spark.read.parquet(f"{out}/versions/batch={batch_id}").select("channel_id", "bucket").distinct()
     write_batch(touched, out, "touched", batch_id)
-    versions = read_batches(spark, out, "versions", before=batch_id + 1).drop("batch")
-    current = latest_versions(versions.join(touched, "channel_id", "left_semi"), VERSION_COLUMNS)
+    touched = spark.read.parquet(f"{out}/touched/batch={batch_id}")
+    # The touched buckets are few compared with the channels; they prune the history read.
+    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    versions = read_batches(spark, out, "versions", before=batch_id + 1).where(F.col("bucket").isin(buckets))
+    current = latest_versions(
+        versions.drop("batch", "bucket").join(touched.select("channel_id"), "channel_id", "left_semi"), VERSION_COLUMNS
+    )
     fwd, lnk = _edges_of(current)
     write_batch(fwd, out, "message_forward_links", batch_id)
     write_batch(lnk, out, "message_url_links", batch_id)
