@@ -132,6 +132,63 @@ FROM found
 """
 
 
+# Mapped keyword rows matching public directory channels (the seed hits).
+_SEED_HITS_SQL = """
+SELECT kw.keyword_id, kw.keyword, kw.topic,
+       CASE lower(kw.lang) WHEN 'english' THEN 'EN' WHEN 'french' THEN 'FR' WHEN 'spanish' THEN 'ES'
+                           WHEN 'german' THEN 'DE' WHEN 'greek' THEN 'EL' WHEN 'italian' THEN 'IT'
+                           WHEN 'polish' THEN 'PL' WHEN 'romanian' THEN 'RO' END AS language_code,
+       d.id, d.access_hash
+FROM (SELECT DISTINCT * FROM search_keywords) kw JOIN channel_directory d
+  ON NOT d.is_private AND length(trim(kw.keyword)) > 0
+ AND (contains(lower(d.title), lower(trim(kw.keyword))) OR contains(coalesce(lower(d.username), ''), lower(trim(kw.keyword))))
+WHERE lower(kw.lang) IN ('english', 'french', 'spanish', 'german', 'greek', 'italian', 'polish', 'romanian')
+"""
+
+# Seed rows without the run-specific query id and producer.
+SEED_ROWS_WITHOUT_IDS_SQL = f"""
+SELECT keyword_id, id, access_hash, TIMESTAMPTZ '2024-07-01 00:00:00+00' AS search_date, 'owner_a' AS data_owner,
+       keyword AS search_keyword, topic AS search_topic, language_code, 0 AS distance_from_core
+FROM ({_SEED_HITS_SQL})
+"""
+
+# New seeds per channel id (lowest keyword_id, then keyword), without the query id.
+KEYWORD_SEED_DISCOVERY_WITHOUT_IDS_SQL = f"""
+WITH hits AS ({_SEED_HITS_SQL}),
+fresh AS (SELECT * FROM hits WHERE id NOT IN (SELECT id FROM channels_to_query)
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY keyword_id NULLS LAST, keyword NULLS LAST) = 1)
+SELECT id, access_hash, CAST(NULL AS VARCHAR) AS username, 'owner_a' AS data_owner,
+       TIMESTAMPTZ '2024-07-01 00:00:00+00' AS search_date, keyword AS search_keyword, topic AS search_topic,
+       language_code, 0 AS distance_from_core, 0 AS nr_forwarding_channels, 0 AS nr_recommending_channels,
+       0 AS nr_linking_channels, 0 AS last_queried_message_id
+FROM fresh
+"""
+
+
+MERGE_DISCOVERIES_SQL = f"""
+WITH seeds AS ({KEYWORD_SEED_DISCOVERY_WITHOUT_IDS_SQL}),
+l AS ({DISCOVER_FROM_LINKS_SQL}),
+f AS ({DISCOVER_FROM_FORWARDS_SQL}),
+r AS ({DISCOVER_FROM_RECOMMENDATIONS_SQL}),
+u AS (
+  SELECT id, access_hash, username, search_keyword, search_topic, language_code, distance_from_core,
+         0 AS nf, 0 AS nr, 0 AS nl, 0 AS rk, 'keyword' AS source FROM seeds
+  UNION ALL SELECT id, access_hash, username, NULL, NULL, NULL, distance_from_core,
+         nr_forwarding_channels, nr_recommending_channels, nr_linking_channels, 1, 'link' FROM l
+  UNION ALL SELECT id, access_hash, username, NULL, NULL, NULL, distance_from_core,
+         nr_forwarding_channels, nr_recommending_channels, nr_linking_channels, 2, 'forward' FROM f
+  UNION ALL SELECT id, access_hash, username, NULL, NULL, NULL, distance_from_core,
+         nr_forwarding_channels, nr_recommending_channels, nr_linking_channels, 3, 'recommendation' FROM r
+)
+SELECT id, first(access_hash ORDER BY rk) AS access_hash, first(username ORDER BY rk) AS username,
+       first(search_keyword ORDER BY rk) AS search_keyword, first(search_topic ORDER BY rk) AS search_topic,
+       first(language_code ORDER BY rk) AS language_code, CAST(min(distance_from_core) AS INTEGER) AS distance_from_core,
+       CAST(max(nf) AS INTEGER) AS nr_forwarding_channels, CAST(max(nr) AS INTEGER) AS nr_recommending_channels,
+       CAST(max(nl) AS INTEGER) AS nr_linking_channels, first(source ORDER BY rk) AS source
+FROM u GROUP BY id
+"""
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     ensure_utc(spark)
     return Tables(spark, root)

@@ -60,3 +60,16 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
     root = f"{data_root}/odd"
     module = graph_jobs if hasattr(graph_jobs, name) else message_jobs
     assert_same(getattr(module, name)(spark, root), root, getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize(
+    "name,sql,dropped",
+    [
+        ("seed_rows", "SEED_ROWS_WITHOUT_IDS_SQL", ["query_id", "producer"]),
+        ("keyword_seed_discovery", "KEYWORD_SEED_DISCOVERY_WITHOUT_IDS_SQL", ["query_id"]),
+        ("merge_discoveries", "MERGE_DISCOVERIES_SQL", []),
+    ],
+)
+def test_registry_jobs_match_sql_apart_from_run_ids(spark, sf001, name, sql, dropped):
+    df = getattr(registry_jobs, name)(spark, sf001).drop(*dropped)
+    assert_same(df, sf001, getattr(registry_jobs, sql))
