@@ -50,6 +50,25 @@ UNION ALL SELECT comment_id, 'thumbnail' FROM formatted
 
 
 
+FORMAT_COMMENTS_WITHOUT_IDS_SQL = """
+SELECT comment_id, text, author_channel_id AS user_id, like_count AS likes, published_at AS date,
+       reply_count AS replies, video_id
+FROM video_comments
+QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY updated_at DESC, fetched_at DESC, like_count DESC) = 1
+"""
+
+ATTACH_THUMBNAILS_WITHOUT_IDS_SQL = f"""
+WITH best AS (
+  SELECT video_id, url, octet_length(content) AS n, sha256(content) AS digest FROM video_thumbnails
+  WHERE http_status = 200 AND content IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, url) = 1
+)
+SELECT c.comment_id, c.video_id, b.url AS thumbnail_url, CAST(b.n AS BIGINT) AS thumbnail_bytes,
+       b.digest AS thumbnail_sha256
+FROM ({FORMAT_COMMENTS_WITHOUT_IDS_SQL}) c LEFT JOIN best b ON b.video_id = c.video_id
+"""
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     ensure_utc(spark)
     return Tables(spark, root)

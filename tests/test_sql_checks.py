@@ -73,3 +73,41 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
 def test_registry_jobs_match_sql_apart_from_run_ids(spark, sf001, name, sql, dropped):
     df = getattr(registry_jobs, name)(spark, sf001).drop(*dropped)
     assert_same(df, sf001, getattr(registry_jobs, sql))
+
+
+@pytest.mark.parametrize(
+    "module,name,sql,dropped",
+    [
+        (channel_jobs, "flatten_channels", "FLATTEN_CHANNELS_WITHOUT_IDS_SQL", ["query_id"]),
+        (channel_jobs, "private_channel_rows", "PRIVATE_CHANNEL_ROWS_WITHOUT_IDS_SQL", ["query_id"]),
+        (channel_jobs, "expand_linked_chats", "EXPAND_LINKED_CHATS_WITHOUT_IDS_SQL", ["query_id"]),
+        (comment_jobs, "format_comments", "FORMAT_COMMENTS_WITHOUT_IDS_SQL", ["uuid"]),
+        (comment_jobs, "attach_thumbnails", "ATTACH_THUMBNAILS_WITHOUT_IDS_SQL", ["uuid"]),
+    ],
+)
+def test_jobs_match_sql_apart_from_generated_ids(spark, sf001, module, name, sql, dropped):
+    df = getattr(module, name)(spark, sf001).drop(*dropped)
+    assert_same(df, sf001, getattr(module, sql))
+
+
+def test_snowball_matches_breadth_first_search(spark, sf001):
+    from collections import deque
+
+    from oracle import duck
+
+    con = duck(sf001)
+    pairs = con.sql(graph_jobs.GRAPH_EDGES_SQL).fetchall()
+    seeds = [r[0] for r in con.sql("SELECT id FROM channels_to_query WHERE search_keyword IS NOT NULL").fetchall()]
+    children = {}
+    for parent, child in pairs:
+        children.setdefault(parent, []).append(child)
+    distance = {s: 0 for s in seeds}
+    todo = deque(seeds)
+    while todo:
+        node = todo.popleft()
+        for child in children.get(node, []):
+            if child not in distance:
+                distance[child] = distance[node] + 1
+                todo.append(child)
+    got = {r.id: r.distance for r in graph_jobs.snowball_distances(spark, sf001).collect()}
+    assert got == distance
