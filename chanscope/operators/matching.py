@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Term lists up to this many rows are broadcast to every task.
-MAX_BROADCAST_TERMS = 50_000
+# Term lists up to this many rows are broadcast to every task; every text is then
+# tested against every term, so longer lists use the gram join instead.
+MAX_BROADCAST_TERMS = 1_000
 _GRAM = 3
 
 
