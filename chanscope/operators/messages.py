@@ -29,19 +29,24 @@ def latest_versions(messages: DataFrame, columns: Sequence[str] | None = None, w
 
     Only ``columns`` (all by default) are carried through the shuffle.  With
     ``with_copies`` a ``copies`` column counts the captured rows of the message.
-    The rows are hash-partitioned on the message key and ranked inside each key;
-    Spark applies the ``rank = 1`` limit before the shuffle as well, so exact
-    copies and superseded captures are mostly dropped map-side.
+    The rows are hash-partitioned and sorted on the message key once; a window
+    finds each key's newest (capture time, views) pair, and the rows holding it
+    are reduced to one per key on the same sorted partitions, with no further
+    shuffle or sort.  (A ranking window would add a sort of every row on the map
+    side, which removes only the few duplicates that meet in one map task.)
     """
     wanted = list(dict.fromkeys(c for c in (columns or messages.columns) if c not in MESSAGE_KEY))
     needed = list(dict.fromkeys([*MESSAGE_KEY, "captured_at", "views", *wanted]))
     key = Window.partitionBy(*MESSAGE_KEY)
-    newest = key.orderBy(F.col("captured_at").desc(), F.col("views").desc_nulls_last())
-    ranked = messages.select(*needed).withColumn("_rank", F.row_number().over(newest))
+    # Struct order puts null views first, so null counts as the fewest views.
+    newest = F.struct("captured_at", "views")
+    marked = messages.select(*needed).withColumn("_best", F.max(newest).over(key))
     if with_copies:
-        ranked = ranked.withColumn("copies", F.count(F.lit(1)).over(key).cast("int"))
-    out = [*MESSAGE_KEY, *wanted] + (["copies"] if with_copies else [])
-    return ranked.where(F.col("_rank") == 1).select(*out)
+        marked = marked.withColumn("copies", F.count(F.lit(1)).over(key).cast("int"))
+    kept = marked.where(newest.eqNullSafe(F.col("_best")))
+    out = [*wanted] + (["copies"] if with_copies else [])
+    # Rows that tie on both are exact copies or interchangeable captures: keep any one.
+    return kept.groupBy(*MESSAGE_KEY).agg(*[F.first(c).alias(c) for c in out]).select(*MESSAGE_KEY, *out)
 
 
 def ordinary(messages: DataFrame) -> DataFrame:
