@@ -15,6 +15,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chanscope.operators.matching import strip_text
+
 NUM_FEATURES = 1 << 18
 
 
@@ -48,7 +50,7 @@ def predict_language(model: PipelineModel, df: DataFrame, text: Column) -> DataF
     scored = model.transform(prepared)
     to_label = IndexToString(inputCol="prediction", outputCol="_pred", labels=labels)
     out = to_label.transform(scored)
-    blank = F.length(F.trim(F.coalesce(text, F.lit("")))) == 0
+    blank = F.length(strip_text(F.coalesce(text, F.lit("")))) == 0
     keep = [c for c in df.columns]
     return out.select(*keep, F.when(blank, F.lit(None)).otherwise(F.col("_pred")).alias("predicted_lang"))
 
