@@ -150,3 +150,35 @@ def test_routing_counts_like_python(spark, data_root, root_name):
         expected[dest] = expected.get(dest, 0) + 1
     got = {r.destination: r.records for r in lake_jobs.route_records_to_tables(spark, root).collect()}
     assert got == expected
+
+
+def test_discovery_stream_like_python(spark, sf001, tmp_path):
+    from chanscope.streaming import discovery_stream
+
+    registry = {r.id: r for r in spark.read.parquet(f"{sf001}/channels_to_query.parquet").collect()}
+    seen = {}
+    for r in _records(spark, sf001, ["telegram.chans_to_query"]):
+        doc = _parse(r.value)
+        if not isinstance(doc, dict) or not _is_int(doc.get("id")) or not -(2**63) <= doc["id"] < 2**63:
+            continue
+        d = doc.get("distance_from_core")
+        d = 0 if d is None else (d if _is_int(d) and -(2**31) <= d < 2**31 else None)
+        h = doc.get("access_hash")
+        h = h if _is_int(h) and -(2**63) <= h < 2**63 else None
+        dist, first_hash = seen.get(doc["id"], (None, None))
+        if d is not None:
+            dist = d if dist is None else min(dist, d)
+        if first_hash is None and h is not None:
+            first_hash = h
+        seen[doc["id"]] = (dist, first_hash)
+    expected = {}
+    for i, (dist, first_hash) in seen.items():
+        if i in registry:
+            stored = registry[i].distance_from_core
+            best = min(x for x in (stored, dist) if x is not None) if (stored, dist) != (None, None) else None
+            expected[i] = (False, registry[i].access_hash, best)
+        elif first_hash is not None:
+            expected[i] = (True, first_hash, dist)
+    result = discovery_stream.run_discovery_stream(spark, sf001, str(tmp_path / "disc"))
+    got = {r.id: (r.is_new, r.access_hash, r.distance_from_core) for r in result.collect()}
+    assert got == expected
