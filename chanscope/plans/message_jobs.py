@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.operators import collection, edges, messages
+from chanscope.operators import collection, messages
 from chanscope.operators.registry import as_registry_rows, upsert
 from chanscope.plans.common import DEFAULT_KEY, DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, current_messages, now_col
 from chanscope.plans.graph_jobs import CURRENT_MESSAGES_SQL
