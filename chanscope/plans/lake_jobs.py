@@ -122,14 +122,11 @@ def lake_sql_preview(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     lake_root = new_output_dir(spark, "lake_sql_preview")
     run_lake_ingestion(spark, root, lake_root, available_now=True)
-    return preview_table(spark, lake_root, COMMENTS_TABLE, ["uuid", "text", "likes", "video_id"])
+    return lake.query_tables(spark, lake_root, PREVIEW_SQL)
 
 
-def preview_table(spark: SparkSession, lake_root: str, table: str, columns: list[str], n: int = 10) -> DataFrame:
-    """Ad hoc SQL over a lake table: ``n`` rows of ``columns``."""
-    lake.read_table(spark, lake_root, table).createOrReplaceTempView(table)
-    cols = ", ".join(f"`{c}`" for c in columns)
-    return spark.sql(f"SELECT {cols} FROM `{table}` LIMIT {int(n)}")
+# The documented preview: ten rows of the routed comments table.
+PREVIEW_SQL = "SELECT uuid, text, likes, video_id FROM collected_comments LIMIT 10"
 
 
 def reshape_records(spark: SparkSession, root: str) -> DataFrame:

@@ -329,3 +329,24 @@ def read_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
     if schema is None:
         raise ValueError(f"no lake table {name} under {root}")
     return spark.read.schema(schema).parquet(f"{root}/tables/{name}").select(*schema.fieldNames())
+
+
+def table_names(spark: SparkSession, lake_root: str) -> list[str]:
+    """Names of the tables in the lake, from the listing of their stored schemas."""
+    from pyspark.errors import AnalysisException
+
+    root = lake_root.rstrip("/")
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/_schemas").select("path")
+    except AnalysisException:
+        return []
+    names = files.select(F.regexp_extract("path", r"/_schemas/([^/]+)/batch=", 1).alias("t")).where(F.col("t") != "").distinct()
+    # One row per lake table.
+    return sorted(r["t"] for r in names.collect())
+
+
+def query_tables(spark: SparkSession, lake_root: str, sql: str) -> DataFrame:
+    """Ad hoc SQL over the lake: every table is registered as a view under its name."""
+    for name in table_names(spark, lake_root):
+        read_table(spark, lake_root, name).createOrReplaceTempView(name)
+    return spark.sql(sql)

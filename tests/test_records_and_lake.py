@@ -115,3 +115,20 @@ def test_reshape_keeps_only_time_and_message(spark):
     )
     got = [(r.timestamp, r.message) for r in lake.reshape_timer_records(recs).orderBy("offset").collect()]
     assert got == [(1704067200000, "Hello World"), (1704067201000, "Hello World")]
+
+
+def test_ad_hoc_sql_over_the_lake(spark, sf0001):
+    from chanscope.streaming.lake_stream import run_lake_ingestion
+
+    import tempfile
+
+    lake_root = tempfile.mkdtemp(prefix="run-")
+    status = run_lake_ingestion(spark, sf0001, lake_root)
+    accepted = {r.table_name: 0 for r in status.where("status = 'accepted'").collect()}
+    for r in status.where("status = 'accepted'").collect():
+        accepted[r.table_name] += 1
+    assert lake.table_names(spark, lake_root) == sorted(accepted)
+    for name, n in accepted.items():
+        assert lake.query_tables(spark, lake_root, f"SELECT count(*) AS n FROM {name}").first().n == n
+    preview = lake.query_tables(spark, lake_root, lake_jobs.PREVIEW_SQL).collect()
+    assert len(preview) == min(10, accepted.get("collected_comments", 0))
