@@ -367,3 +367,18 @@ def rescore_channels(registry: DataFrame, fwd: DataFrame, link: DataFrame, rec:
         "id", *COUNTER_COLUMNS, F.col("distance_from_core").cast("int"), "touched",
         rescored.cast(PRIORITY_TYPE).alias("collection_priority"),
     )
+
+
+def renamed_usernames(registry: DataFrame, directory: DataFrame) -> DataFrame:
+    """Registered channels whose stored username no longer matches the platform's listing.
+
+    Compared ignoring case; channels the listing does not hold, or lists without a
+    public name, are left out.  ``current_username`` is the listing's name as
+    displayed, ready to be written back with :func:`upsert`.
+    """
+    listed = directory.where(F.col("username").isNotNull()).select("id", F.col("username").alias("current_username"))
+    return (
+        registry.select("id", F.col("username").alias("stored_username"))
+        .join(listed, "id")
+        .where(~F.lower("stored_username").eqNullSafe(F.lower("current_username")))
+    )

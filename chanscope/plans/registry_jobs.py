@@ -189,6 +189,13 @@ FROM u GROUP BY id
 """
 
 
+RENAMED_USERNAMES_SQL = """
+SELECT r.id, r.username AS stored_username, d.username AS current_username
+FROM channels_to_query r JOIN channel_directory d ON d.id = r.id
+WHERE d.username IS NOT NULL AND lower(r.username) IS DISTINCT FROM lower(d.username)
+"""
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     ensure_utc(spark)
     return Tables(spark, root)
@@ -369,3 +376,9 @@ def rebuild_registry_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
     snapshot = write_snapshot(registry.as_registry_rows(scored), f"{out}/channels_to_query")
     return snapshot.select("id", *registry.COUNTER_COLUMNS, "distance_from_core", "collection_priority")
+
+
+def renamed_usernames(spark: SparkSession, root: str) -> DataFrame:
+    """Registered channels whose stored username is outdated, with the current name."""
+    t = _t(spark, root)
+    return registry.renamed_usernames(t.registry(), t.directory())

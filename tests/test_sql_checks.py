@@ -44,6 +44,7 @@ CASES = [
     (message_jobs, "advance_cursors"),
     (message_jobs, "running_edge_stats"),
     (channel_jobs, "refresh_channel_metadata"),
+    (registry_jobs, "renamed_usernames"),
 ]
 
 
