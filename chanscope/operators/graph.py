@@ -72,3 +72,31 @@ def snowball(seeds: DataFrame, edge_pairs: DataFrame, work_dir: str, max_hops: i
         if spark.read.parquet(f"{levels_path}/distance={hop}").isEmpty():
             break
     return spark.read.parquet(levels_path).select("id", F.col("distance").cast("int").alias("distance"))
+
+
+def labelled_reach(seeds: DataFrame, edge_pairs: DataFrame, work_dir: str, max_hops: int) -> DataFrame:
+    """Breadth-first search from labelled seed sets, one search per label, all at once.
+
+    ``seeds`` has (label, id).  Returns (label, id, distance) for every channel within
+    ``max_hops`` of a seed of that label, seeds at 0.  Every level is written to the
+    shared folder, and the visited set of each label excludes what it already reached.
+    """
+    spark = seeds.sparkSession
+    edges_path = f"{work_dir}/edges"
+    levels_path = f"{work_dir}/levels"
+    edge_pairs.select(*EDGE_COLUMNS).write.parquet(edges_path)
+    stored_edges = spark.read.parquet(edges_path)
+    seeds.select("label", "id").distinct().write.parquet(f"{levels_path}/distance=0")
+    for hop in range(1, max_hops + 1):
+        frontier = spark.read.parquet(f"{levels_path}/distance={hop - 1}")
+        visited = spark.read.parquet(levels_path).select("label", "id")
+        reached = (
+            frontier.join(stored_edges, frontier["id"] == stored_edges["parent_id"])
+            .select("label", F.col("child_id").alias("id"))
+            .distinct()
+            .join(visited, ["label", "id"], "left_anti")
+        )
+        reached.write.parquet(f"{levels_path}/distance={hop}")
+        if spark.read.parquet(f"{levels_path}/distance={hop}").isEmpty():
+            break
+    return spark.read.parquet(levels_path).select("label", "id", F.col("distance").cast("int").alias("distance"))

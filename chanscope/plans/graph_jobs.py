@@ -246,3 +246,27 @@ def snowball_distances(spark: SparkSession, root: str) -> DataFrame:
     t, pairs = graph_edges(spark, root, "snowball_distances")
     seeds = t.registry().where(F.col("search_keyword").isNotNull()).select("id")
     return graph.snowball(seeds, pairs, new_output_dir(spark, "snowball"))
+
+
+def channel_reach(spark: SparkSession, root: str, max_hops: int = 3) -> DataFrame:
+    """Per search keyword: registered channels its seeds reach within 1, 2 and 3 hops.
+
+    Seeds are registry rows found by the keyword; edges are the forward, link and
+    recommendation edges.  ``reached`` counts distinct registered channels at
+    distance 1 to ``hops`` (the seeds themselves are not counted).  It shows which
+    keywords grow the graph.
+    """
+    t, pairs = graph_edges(spark, root, "channel_reach")
+    reg = t.registry()
+    seeds = reg.where(F.col("search_keyword").isNotNull()).select(F.col("search_keyword").alias("label"), "id")
+    reach = graph.labelled_reach(seeds, pairs, new_output_dir(spark, "channel_reach"), max_hops)
+    registered = reach.where(F.col("distance") > 0).join(reg.select("id"), "id", "left_semi")
+    labels = seeds.select("label").distinct().select(
+        "label", F.explode(F.sequence(F.lit(1), F.lit(max_hops))).alias("hops")
+    )
+    per_hop = registered.groupBy(F.col("label").alias("_label"), "distance").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        labels.join(per_hop, (F.col("_label") == F.col("label")) & (F.col("distance") <= F.col("hops")), "left")
+        .groupBy(F.col("label").alias("search_keyword"), F.col("hops").cast("int").alias("hops"))
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reached"))
+    )

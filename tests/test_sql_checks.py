@@ -112,3 +112,34 @@ def test_snowball_matches_breadth_first_search(spark, sf001):
                 todo.append(child)
     got = {r.id: r.distance for r in graph_jobs.snowball_distances(spark, sf001).collect()}
     assert got == distance
+
+
+def test_channel_reach_matches_breadth_first_search(spark, sf001):
+    from collections import deque
+
+    from oracle import duck
+
+    con = duck(sf001)
+    children = {}
+    for parent, child in con.sql(graph_jobs.GRAPH_EDGES_SQL).fetchall():
+        children.setdefault(parent, []).append(child)
+    registered = {r[0] for r in con.sql("SELECT id FROM channels_to_query").fetchall()}
+    seeds = {}
+    for keyword, i in con.sql("SELECT search_keyword, id FROM channels_to_query WHERE search_keyword IS NOT NULL").fetchall():
+        seeds.setdefault(keyword, set()).add(i)
+    expected = {}
+    for keyword, start in seeds.items():
+        distance = {s: 0 for s in start}
+        todo = deque(start)
+        while todo:
+            node = todo.popleft()
+            if distance[node] == 3:
+                continue
+            for child in children.get(node, []):
+                if child not in distance:
+                    distance[child] = distance[node] + 1
+                    todo.append(child)
+        for hops in (1, 2, 3):
+            expected[(keyword, hops)] = sum(1 for i, d in distance.items() if 0 < d <= hops and i in registered)
+    got = {(r.search_keyword, r.hops): r.reached for r in graph_jobs.channel_reach(spark, sf001).collect()}
+    assert got == expected
