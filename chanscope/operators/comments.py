@@ -93,18 +93,22 @@ def top_video_comments(formatted: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def best_thumbnails(thumbnails: DataFrame) -> DataFrame:
-    """Per video, the latest successful download (ties: smallest url)."""
+    """Per video, the latest successful download (ties: smallest url).
+
+    An aggregation on the video (the minimum of a struct led by the negated fetch
+    time, then the url), so repeated downloads combine before the shuffle.
+    """
     ok = thumbnails.where((F.col("http_status") == 200) & F.col("content").isNotNull())
-    w = Window.partitionBy("video_id").orderBy(F.col("fetched_at").desc(), F.col("url").asc())
+    best = F.min(F.struct((-F.unix_micros("fetched_at")).alias("k"), "url", "content"))
     return (
-        ok.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
+        ok.groupBy("video_id")
+        .agg(best.alias("_b"))
         .select(
             "video_id",
-            F.col("url").alias("thumbnail_url"),
-            F.length("content").cast("bigint").alias("thumbnail_bytes"),
-            F.sha2("content", 256).alias("thumbnail_sha256"),
-            "content",
+            F.col("_b.url").alias("thumbnail_url"),
+            F.length("_b.content").cast("bigint").alias("thumbnail_bytes"),
+            F.sha2("_b.content", 256).alias("thumbnail_sha256"),
+            F.col("_b.content").alias("content"),
         )
     )
 
@@ -116,9 +120,12 @@ def attach_thumbnails(formatted: DataFrame, best: DataFrame) -> DataFrame:
 
 
 def latest_labels(labels: DataFrame) -> DataFrame:
-    """Per comment, the label with the latest ``labelled_at`` (ties: smallest label)."""
-    w = Window.partitionBy("comment_id").orderBy(F.col("labelled_at").desc(), F.col("label").asc())
-    return labels.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select("comment_id", "label")
+    """Per comment, the label with the latest ``labelled_at`` (ties: smallest label).
+
+    An aggregation on the comment, so repeated labels combine before the shuffle.
+    """
+    best = F.min(F.struct((-F.unix_micros("labelled_at")).alias("k"), "label"))
+    return labels.groupBy("comment_id").agg(best.alias("_l")).select("comment_id", F.col("_l.label").alias("label"))
 
 
 def labelled_side(routes: DataFrame, formatted: DataFrame, labels: DataFrame) -> DataFrame:

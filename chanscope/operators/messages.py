@@ -2,17 +2,17 @@
 
 Captured messages repeat: exact copies, and re-collections of the same
 ``(channel_id, id)`` with a later ``captured_at``.  Every job first reduces them to
-one current version per message with :func:`latest_versions`, which ranks the
-captures of each message key.  The shuffle is spread over message keys, not
-channels, so one channel holding a large share of all messages does not make a
-hot partition.
+one current version per message with :func:`latest_versions`, an aggregation on
+the message key that combines captures map-side.  The shuffle is spread over
+message keys, not channels, so one channel holding a large share of all messages
+does not make a hot partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanscope.functions import months
@@ -29,24 +29,24 @@ def latest_versions(messages: DataFrame, columns: Sequence[str] | None = None, w
 
     Only ``columns`` (all by default) are carried through the shuffle.  With
     ``with_copies`` a ``copies`` column counts the captured rows of the message.
-    The rows are hash-partitioned and sorted on the message key once; a window
-    finds each key's newest (capture time, views) pair, and the rows holding it
-    are reduced to one per key on the same sorted partitions, with no further
-    shuffle or sort.  (A ranking window would add a sort of every row on the map
-    side, which removes only the few duplicates that meet in one map task.)
+    The reduction is an aggregation (the maximum of a struct led by the ordering
+    fields), so every map task combines the captures of a message before the
+    shuffle: even a message captured millions of times reaches the shuffle as one
+    row per map task, and the shuffle is spread over message keys, not channels.
     """
     wanted = list(dict.fromkeys(c for c in (columns or messages.columns) if c not in MESSAGE_KEY))
-    needed = list(dict.fromkeys([*MESSAGE_KEY, "captured_at", "views", *wanted]))
-    key = Window.partitionBy(*MESSAGE_KEY)
-    # Struct order puts null views first, so null counts as the fewest views.
-    newest = F.struct("captured_at", "views")
-    marked = messages.select(*needed).withColumn("_best", F.max(newest).over(key))
+    order = ["captured_at", "views"]
+    payload = order + [c for c in wanted if c not in order]
+    # Struct order puts null views first, so null counts as the fewest views.  Rows
+    # equal in both are exact copies or interchangeable captures.
+    aggs = [F.max(F.struct(*[F.col(c) for c in payload])).alias("_v")]
     if with_copies:
-        marked = marked.withColumn("copies", F.count(F.lit(1)).over(key).cast("int"))
-    kept = marked.where(newest.eqNullSafe(F.col("_best")))
-    out = [*wanted] + (["copies"] if with_copies else [])
-    # Rows that tie on both are exact copies or interchangeable captures: keep any one.
-    return kept.groupBy(*MESSAGE_KEY).agg(*[F.first(c).alias(c) for c in out]).select(*MESSAGE_KEY, *out)
+        aggs.append(F.count(F.lit(1)).cast("int").alias("copies"))
+    reduced = messages.groupBy(*MESSAGE_KEY).agg(*aggs)
+    out = [F.col(k) for k in MESSAGE_KEY] + [F.col(f"_v.{c}").alias(c) for c in wanted]
+    if with_copies:
+        out.append(F.col("copies"))
+    return reduced.select(*out)
 
 
 def ordinary(messages: DataFrame) -> DataFrame:

@@ -54,12 +54,29 @@ def test_matches_sql(spark, sf001, module, name):
     assert_same(df, sf001, getattr(module, name.upper() + "_SQL"))
 
 
-# Odd rows include captures that tie on time and views yet differ elsewhere, so only
-# jobs whose result does not depend on which tied capture wins are compared.
-@pytest.mark.parametrize("name", ["forward_edges", "most_forwarded_channels", "new_messages", "content_type_counts"])
-def test_matches_sql_on_odd_rows(spark, data_root, name):
+# Odd rows include captures that tie on time and views yet differ elsewhere, and the
+# SQL picks among such ties arbitrarily, so the odd tables are compared on jobs that
+# do not reduce captures.
+ODD_CASES = [
+    (registry_jobs, "normalise_keywords"),
+    (registry_jobs, "stale_channels"),
+    (registry_jobs, "requery_orchestration"),
+    (registry_jobs, "score_channels"),
+    (registry_jobs, "search_channels"),
+    (registry_jobs, "drop_known_channels"),
+    (registry_jobs, "discover_from_recommendations"),
+    (registry_jobs, "collection_queue_ranking"),
+    (graph_jobs, "recommendation_stats"),
+    (channel_jobs, "attach_participants"),
+    (lake_jobs, "route_records_to_tables"),
+    (lake_jobs, "reshape_records"),
+    (message_jobs, "month_windows"),
+]
+
+
+@pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
+def test_matches_sql_on_odd_rows(spark, data_root, module, name):
     root = f"{data_root}/odd"
-    module = graph_jobs if hasattr(graph_jobs, name) else message_jobs
     assert_same(getattr(module, name)(spark, root), root, getattr(module, name.upper() + "_SQL"))
 
 
