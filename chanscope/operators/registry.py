@@ -30,7 +30,6 @@ LANGUAGE_CODES = {
 }
 
 COUNTER_COLUMNS = ["nr_forwarding_channels", "nr_recommending_channels", "nr_linking_channels"]
-DISCOVERY_COLUMNS = ["id", "access_hash", "username", *COUNTER_COLUMNS, "distance_from_core"]
 
 
 REGISTRY_TYPES = dict(REGISTRY_FIELDS)

@@ -12,9 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-UTC_CONF = {"spark.sql.session.timeZone": "UTC"}
-
-
 def builder(master: str = "local[*]", app_name: str = "chanscope", shuffle_partitions: int = 8):
     """A session builder with the settings the jobs assume.
 

@@ -132,11 +132,6 @@ def field_report(accepted: DataFrame, schema: T.StructType, exclude: tuple[str,
     )
 
 
-def write_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:
-    """Store a table's merged schema as one JSON document next to its data."""
-    spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.text(path)
-
-
 def read_schema(spark: SparkSession, path: str) -> T.StructType:
     text = spark.read.text(path).first()[0]
     return T.StructType.fromJson(json.loads(text))
@@ -273,7 +268,7 @@ def ingest_records(recs: DataFrame, lake_root: str, batch_id: int, key: list[str
     for name in names:
         batch_schema = infer_schema(spark, f"{work}/landing/table_name={name}")
         merged = merge_schemas(latest_schema(spark, root, name, batch_id), batch_schema)
-        write_schema_overwrite(spark, merged, f"{root}/_schemas/{name}/batch={batch_id}")
+        write_schema(spark, merged, f"{root}/_schemas/{name}/batch={batch_id}")
         typed_rows(accepted.where(F.col("table_name") == name), merged).write.mode("overwrite").parquet(
             f"{root}/tables/{name}/batch={batch_id}"
         )
@@ -318,7 +313,8 @@ def latest_schema(spark: SparkSession, root: str, name: str, before_batch: int |
     return read_schema(spark, f"{root}/_schemas/{name}/batch={batches[-1]}")
 
 
-def write_schema_overwrite(spark: SparkSession, schema: T.StructType, path: str) -> None:
+def write_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:
+    """Store a table's merged schema as one JSON document next to its data."""
     spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(path)
 
 

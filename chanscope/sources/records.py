@@ -22,11 +22,6 @@ def parse(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
-def field_schema(doc: Column, name: str) -> Column:
-    """Variant type name of top-level field ``name`` (``VOID`` for JSON null, null when absent)."""
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{_quote(name)}", "variant"))
-
-
 def _quote(name: str) -> str:
     return name if name.isidentifier() else "['" + name.replace("'", "\\'") + "']"
 
