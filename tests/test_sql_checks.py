@@ -160,3 +160,50 @@ def test_channel_reach_matches_breadth_first_search(spark, sf001):
             expected[(keyword, hops)] = sum(1 for i, d in distance.items() if 0 < d <= hops and i in registered)
     got = {(r.search_keyword, r.hops): r.reached for r in graph_jobs.channel_reach(spark, sf001).collect()}
     assert got == expected
+
+
+def test_rebuilt_registry_metrics_follow_the_facts(spark, sf001):
+    from collections import deque
+    from decimal import Decimal
+    import math
+
+    from oracle import duck
+
+    con = duck(sf001)
+    fwd = dict(con.sql(graph_jobs.FORWARDING_IN_DEGREE_SQL).fetchall())
+    lnk = dict(con.sql(graph_jobs.LINKING_IN_DEGREE_SQL).fetchall())
+    rec = {r[0]: r[2] for r in con.sql(graph_jobs.RECOMMENDATION_STATS_SQL).fetchall()}
+    children = {}
+    for parent, child in con.sql(graph_jobs.GRAPH_EDGES_SQL).fetchall():
+        children.setdefault(parent, []).append(child)
+    seeds = [r[0] for r in con.sql("SELECT id FROM channels_to_query WHERE search_keyword IS NOT NULL").fetchall()]
+    distance = {s: 0 for s in seeds}
+    todo = deque(seeds)
+    while todo:
+        node = todo.popleft()
+        for child in children.get(node, []):
+            if child not in distance:
+                distance[child] = distance[node] + 1
+                todo.append(child)
+    registry_rows = con.sql(
+        "SELECT id, channel_last_queried_at, language_code, nr_messages, nr_participants, "
+        "epoch_us(created_at) FROM channels_to_query"
+    ).fetchall()
+    now_us = 1719792000 * 10**6
+    expected = {}
+    for i, queried, lang, msgs, parts, created_us in registry_rows:
+        f, l, r = fwd.get(i, 0), lnk.get(i, 0), rec.get(i, 0)
+        d = distance.get(i)
+        priority = None
+        if queried is not None:
+            weight = 1e-3 if lang in ("EN", "FR", "ES", "DE", "EL", "IT", "PL", "RO") else 1.0
+            dd = float(d or 0)
+            life = 1.0 if created_us is None else max((now_us - created_us) / 1e6 / 86400.0, 1.0)
+            rate = float(msgs or 0) / life
+            x = weight * ((1 + dd) / (2 + dd + f + r + l)) * (1000.0 / (1000.0 + float(parts or 0))) * (5.0 / (5.0 + rate))
+            priority = Decimal(math.floor(x * 1e9 + 0.5)) / Decimal(10**9)
+        expected[i] = (f, r, l, d, priority)
+    got = {row.id: (row.nr_forwarding_channels, row.nr_recommending_channels, row.nr_linking_channels,
+                    row.distance_from_core, row.collection_priority)
+           for row in registry_jobs.rebuild_registry_metrics(spark, sf001).collect()}
+    assert got == expected
