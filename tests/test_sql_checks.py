@@ -207,3 +207,39 @@ def test_rebuilt_registry_metrics_follow_the_facts(spark, sf001):
                     row.distance_from_core, row.collection_priority)
            for row in registry_jobs.rebuild_registry_metrics(spark, sf001).collect()}
     assert got == expected
+
+
+def test_rescored_channels_follow_the_rules(spark, sf001):
+    from decimal import Decimal
+    import math
+
+    from oracle import duck
+
+    con = duck(sf001)
+    fwd = dict(con.sql(graph_jobs.FORWARDING_IN_DEGREE_SQL).fetchall())
+    lnk = dict(con.sql(graph_jobs.LINKING_IN_DEGREE_SQL).fetchall())
+    rec = {r[0]: r[2] for r in con.sql(graph_jobs.RECOMMENDATION_STATS_SQL).fetchall()}
+    relaxed = dict(con.sql(graph_jobs.RELAX_DISTANCE_SQL).fetchall())
+    rows = con.sql(
+        "SELECT id, channel_last_queried_at, language_code, nr_messages, nr_participants, epoch_us(created_at), "
+        "nr_forwarding_channels, nr_recommending_channels, nr_linking_channels, distance_from_core, collection_priority "
+        "FROM channels_to_query"
+    ).fetchall()
+    now_us = 1719792000 * 10**6
+    expected = {}
+    for i, queried, lang, msgs, parts, created_us, of, orr, ol, od, op in rows:
+        f, r, l, d = fwd.get(i, 0), rec.get(i, 0), lnk.get(i, 0), relaxed[i]
+        touched = (f, r, l, d) != (of, orr, ol, od)
+        priority = op
+        if touched and queried is not None:
+            weight = 1e-3 if lang in ("EN", "FR", "ES", "DE", "EL", "IT", "PL", "RO") else 1.0
+            dd = float(d or 0)
+            life = 1.0 if created_us is None else max((now_us - created_us) / 1e6 / 86400.0, 1.0)
+            rate = float(msgs or 0) / life
+            x = weight * ((1 + dd) / (2 + dd + f + r + l)) * (1000.0 / (1000.0 + float(parts or 0))) * (5.0 / (5.0 + rate))
+            priority = Decimal(math.floor(x * 1e9 + 0.5)) / Decimal(10**9)
+        expected[i] = (f, r, l, d, touched, priority)
+    got = {row.id: (row.nr_forwarding_channels, row.nr_recommending_channels, row.nr_linking_channels,
+                    row.distance_from_core, row.touched, row.collection_priority)
+           for row in registry_jobs.rescore_channels(spark, sf001).collect()}
+    assert got == expected
