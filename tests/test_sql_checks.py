@@ -243,3 +243,26 @@ def test_rescored_channels_follow_the_rules(spark, sf001):
                     row.distance_from_core, row.touched, row.collection_priority)
            for row in registry_jobs.rescore_channels(spark, sf001).collect()}
     assert got == expected
+
+
+def test_query_log_rows(spark, sf001):
+    from oracle import duck
+
+    con = duck(sf001)
+    windows = {(c, w): s for c, w, s, _ in con.sql(message_jobs.MONTH_WINDOWS_SQL).fetchall()}
+    offsets = {(c, w): o for c, w, o in con.sql(message_jobs.WINDOW_OFFSETS_SQL).fetchall()}
+    profiled = dict(con.sql(
+        "SELECT id, channel_last_queried_at FROM channels_to_query WHERE channel_last_queried_at IS NOT NULL"
+    ).fetchall())
+    rows = message_jobs.query_log(spark, sf001).collect()
+    assert len({r.query_id for r in rows}) == len(rows)
+    assert all(r.data_owner == "owner_a" for r in rows)
+    profile = {r.channel_id: r for r in rows if r.kind == "profile"}
+    window = {(r.channel_id, r.window_index): r for r in rows if r.kind == "window"}
+    assert set(profile) == set(profiled)
+    assert all(r.result_path and r.message_offset_id is None for r in profile.values())
+    assert {k: r.query_date for k, r in window.items()} == {
+        k: v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None) for k, v in windows.items()
+    }
+    assert {k: r.message_offset_id for k, r in window.items()} == offsets
+    assert all(r.result_path is None for r in window.values())
