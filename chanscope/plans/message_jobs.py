@@ -145,6 +145,14 @@ WINDOW w AS (PARTITION BY linking_channel_id, linked_channel_id ORDER BY window_
 """
 
 
+FLATTEN_MESSAGES_WITHOUT_IDS_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL}
+SELECT channel_id, id, date, from_user_id, content_type, text, fwd_from_channel_id, fwd_from_message_id, fwd_date,
+       reply_to_msg_id, views, forwards, edit_date, web_page.page_id AS web_page_id, web_page.url AS web_page_url
+FROM current_messages WHERE NOT is_service
+"""
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     ensure_utc(spark)
     return Tables(spark, root)

@@ -101,6 +101,7 @@ def test_registry_jobs_match_sql_apart_from_run_ids(spark, sf001, name, sql, dro
         (channel_jobs, "expand_linked_chats", "EXPAND_LINKED_CHATS_WITHOUT_IDS_SQL", ["query_id"]),
         (comment_jobs, "format_comments", "FORMAT_COMMENTS_WITHOUT_IDS_SQL", ["uuid"]),
         (comment_jobs, "attach_thumbnails", "ATTACH_THUMBNAILS_WITHOUT_IDS_SQL", ["uuid"]),
+        (message_jobs, "flatten_messages", "FLATTEN_MESSAGES_WITHOUT_IDS_SQL", ["query_id"]),
     ],
 )
 def test_jobs_match_sql_apart_from_generated_ids(spark, sf001, module, name, sql, dropped):
