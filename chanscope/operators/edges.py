@@ -233,14 +233,14 @@ def most_forwarded(edges: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_forwarder_counts(messages: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Approximate distinct forwarding channels per source, without the message-key shuffle.
+def approx_forwarder_counts(current: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+    """Approximate distinct forwarding channels per source, from the current message versions.
 
     HyperLogLog++ sketches are built map-side per source and merged after one small
-    shuffle.  A distinct count ignores repeated captures, so the raw rows are used.
+    shuffle, instead of shuffling every distinct (source, channel) pair.
     """
     return (
-        ordinary(messages)
+        ordinary(current)
         .where(F.col("fwd_from_channel_id").isNotNull())
         .groupBy(F.col("fwd_from_channel_id").alias("channel_id"))
         .agg(F.approx_count_distinct("channel_id", relative_sd).cast("bigint").alias("estimate"))

@@ -184,8 +184,9 @@ def most_forwarded_channels(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_forwarder_counts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate forwarding in-degree per source channel, for ranking hubs at scale."""
+    t = Tables(spark, root)
     ensure_utc(spark)
-    return edges.approx_forwarder_counts(Tables(spark, root).messages())
+    return edges.approx_forwarder_counts(current_messages(t, ["is_service", "fwd_from_channel_id"]))
 
 
 def extract_channel_links(spark: SparkSession, root: str) -> DataFrame:
