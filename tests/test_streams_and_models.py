@@ -133,3 +133,18 @@ def test_message_stream_over_several_batches(spark, sf0001, tmp_path):
     assert _rows(result.drop("query_id")) == _rows(expected)
     assert result.select("query_id").distinct().count() == 2
     assert spark.read.parquet(f"{out}/updates").count() > 0
+
+
+def test_restarted_streams_commit_nothing_twice(spark, sf0001, tmp_path):
+    from chanscope.streaming import lake_stream
+
+    lake_root = str(tmp_path / "lake")
+    first = _rows(lake_stream.run_lake_ingestion(spark, sf0001, lake_root))
+    again = _rows(lake_stream.run_lake_ingestion(spark, sf0001, lake_root))
+    assert first == again
+    routes_out = str(tmp_path / "routes")
+    routed = _rows(comment_stream.run_routing_stream(spark, sf0001, routes_out))
+    assert _rows(comment_stream.run_routing_stream(spark, sf0001, routes_out)) == routed
+    messages_out = str(tmp_path / "messages")
+    emitted = _rows(message_stream.run_message_stream(spark, sf0001, messages_out, "test-key", "run-1"))
+    assert _rows(message_stream.run_message_stream(spark, sf0001, messages_out, "test-key", "run-1")) == emitted
