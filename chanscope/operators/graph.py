@@ -10,7 +10,9 @@ executor only repeats the current hop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 EDGE_COLUMNS = ["parent_id", "child_id"]
@@ -68,8 +70,10 @@ def snowball(seeds: DataFrame, edge_pairs: DataFrame, work_dir: str, max_hops: i
             .join(visited, "id", "left_anti")
         )
         hop += 1
-        reached.write.parquet(f"{levels_path}/distance={hop}")
-        if spark.read.parquet(f"{levels_path}/distance={hop}").isEmpty():
+        # The row count is observed while the level is written, so no extra job runs.
+        seen = Observation(f"level_{hop}_{uuid.uuid4().hex}")
+        reached.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{levels_path}/distance={hop}")
+        if seen.get["rows"] == 0:
             break
     return spark.read.parquet(levels_path).select("id", F.col("distance").cast("int").alias("distance"))
 
@@ -96,7 +100,8 @@ def labelled_reach(seeds: DataFrame, edge_pairs: DataFrame, work_dir: str, max_h
             .distinct()
             .join(visited, ["label", "id"], "left_anti")
         )
-        reached.write.parquet(f"{levels_path}/distance={hop}")
-        if spark.read.parquet(f"{levels_path}/distance={hop}").isEmpty():
+        seen = Observation(f"labelled_level_{hop}_{uuid.uuid4().hex}")
+        reached.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{levels_path}/distance={hop}")
+        if seen.get["rows"] == 0:
             break
     return spark.read.parquet(levels_path).select("label", "id", F.col("distance").cast("int").alias("distance"))
