@@ -259,3 +259,15 @@ def test_state_table_reader_pushes_the_predicate(spark, sf001):
         df.explain("formatted")
     assert "LessThan(messages_last_queried_at" in buf.getvalue()
     assert df.columns == ["id", "messages_last_queried_at"]
+
+
+def test_comment_routes_agree_with_and_without_broadcast(spark, sf0001, monkeypatch):
+    from chanscope.operators import comments, matching
+    from chanscope.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    formatted = comments.format_comments(t.comments())
+    broadcast = sorted(tuple(r) for r in comments.route_comments(formatted, t.keywords()).collect())
+    monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 0)
+    grams = sorted(tuple(r) for r in comments.route_comments(formatted, t.keywords()).collect())
+    assert broadcast == grams
