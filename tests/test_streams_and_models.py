@@ -148,3 +148,18 @@ def test_restarted_streams_commit_nothing_twice(spark, sf0001, tmp_path):
     messages_out = str(tmp_path / "messages")
     emitted = _rows(message_stream.run_message_stream(spark, sf0001, messages_out, "test-key", "run-1"))
     assert _rows(message_stream.run_message_stream(spark, sf0001, messages_out, "test-key", "run-1")) == emitted
+
+
+def test_unify_stream_pairs_labels_with_thumbnails(spark, sf0001, tmp_path):
+    from chanscope.operators import comments
+
+    unified = comment_stream.run_unify_stream(spark, sf0001, str(tmp_path / "unify"))
+    rows = unified.collect()
+    assert len({r.uuid for r in rows}) == len(rows)
+    t = Tables(spark, sf0001)
+    labels = {(r.comment_id, r.label) for r in t.comment_labels().collect()}
+    assert all((r.comment_id, r.label) in labels for r in rows)
+    best = {r.video_id: r.thumbnail_sha256 for r in comments.best_thumbnails(t.thumbnails()).collect()}
+    assert all(best.get(r.video_id) == r.thumbnail_sha256 for r in rows)
+    formatted = {r.comment_id: r.uuid for r in comments.format_comments(t.comments()).collect()}
+    assert all(formatted[r.comment_id] == r.uuid for r in rows)
