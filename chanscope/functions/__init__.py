@@ -1,0 +1 @@
+"""Column-level helpers: pseudonyms, ids, links, calendar months and scoring."""

@@ -1,0 +1 @@
+"""Runnable jobs over a folder of tables, each ``job(spark, folder) -> DataFrame``."""
