@@ -230,7 +230,9 @@ def _verified(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     inside, then through the members that found most others, and at last every member outside its
     cluster's largest group is compared with all blocks, which leaves no pair in doubt.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(clusters.withColumnRenamed("component", "cluster"), "id")
+    # Clusters grow with the corpus, so their texts are always fetched by a shuffled join.
+    wanted = clusters.withColumnRenamed("component", "cluster").hint("merge")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id")
     texts = stored(texts, "cluster-texts")
     parts = texts.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / CLUSTER_BYTES).alias("parts"))
     texts = texts.join(parts, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("parts")))
