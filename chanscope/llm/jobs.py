@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chanscope.llm import bpe, near_duplicates, packing, token_files
+from chanscope.llm import bpe, languages, licences, line_dedup, near_duplicates, packing, quality, token_files, toxicity
 from chanscope.session import new_output_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
 
@@ -26,6 +28,11 @@ def vocabulary(name: str, vocabularies: str | None = None) -> str:
     return os.path.join(vocabularies or os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(n: int) -> Column:
+    """A document's fold of ``n``, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
 def tokenised_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as flat token files and list its documents from them."""
     target = new_output_dir(spark, "llm/token-files")
@@ -46,3 +53,34 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 4,096 tokens."""
     return packing.pack_documents(documents(spark, folder), vocabulary(WORD_VOCABULARY), END_ID, 4096)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that repeat earlier ones."""
+    return line_dedup.remove_repeated_passages(documents(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's repetition, symbols and tokeniser fertility, and whether to keep it."""
+    return quality.quality_rules(documents(spark, folder), vocabulary(PIECE_MODEL))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity; a quarter of the documents is held out from learning."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    judge = toxicity.learn(docs, labels.where(fold(4) != 2))
+    scored = toxicity.score(docs, judge, keep=["doc_id"])
+    return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted", "evidence")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's languages; a fifth of the documents is held out from learning."""
+    docs = documents(spark, folder)
+    profiles = languages.learn_profiles(docs.where(fold(5) != 0))
+    found = languages.identify(docs, profiles, keep=["doc_id"])
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return licences.scan(documents(spark, folder))

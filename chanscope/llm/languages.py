@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chanscope.llm.tables import annotate
 from chanscope.llm.text import as_large, blocks, raw_bytes
 
 SLOTS = 1 << 16
@@ -104,14 +105,16 @@ def select_languages(likelihood: np.ndarray, penalty: float) -> dict[int, float]
     return dict(zip(chosen, share.tolist(), strict=True))
 
 
-def identify(docs: DataFrame, profiles: Profiles, penalty: float = 0.02) -> DataFrame:
-    """Languages of every text of ``docs`` (doc_id, text).
+def identify(docs: DataFrame, profiles: Profiles, penalty: float = 0.02, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with the languages of every text.
 
     ``lang_pred`` is the language with the largest proportion and ``score`` that proportion;
     ``languages`` has all of them.  Texts that are null or hold no letter are ``und`` with score 0.
-    ``penalty`` is the least gain in log-likelihood for each run of letters.
+    ``penalty`` is the least gain in log-likelihood for each run of letters.  ``keep`` names the
+    columns to carry along.
     """
     names, probability = profiles
+    listed = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
     def languages_of(text: str, slots: np.ndarray) -> dict[int, float]:
         if not names or not any(x.isalpha() for x in text):
@@ -120,24 +123,17 @@ def identify(docs: DataFrame, profiles: Profiles, penalty: float = 0.02) -> Data
             slots, _ = byte_runs(as_large(pa.array([f" {text}  "])))
         return select_languages(probability[slots], penalty)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            slots, at = byte_runs(block.column("text"))
-            found = [
-                languages_of(text, slots[low:high])
-                for text, low, high in zip(block.column("text").to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True)
-            ]
-            top = [max(x, key=x.get) if x else None for x in found]
-            shares = [[{"lang": names[k], "share": v} for k, v in sorted(x.items(), key=lambda y: -y[1])] for x in found]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    block.column("doc_id"),
-                    pa.array([UNDETERMINED if k is None else names[k] for k in top], pa.string()),
-                    pa.array([0.0 if k is None else min(1.0, x[k]) for k, x in zip(top, found, strict=True)], pa.float64()),
-                    pa.array(shares, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))),
-                ],
-                ["doc_id", "lang_pred", "score", "languages"],
-            )
-
-    schema = "doc_id long, lang_pred string, score double, languages array<struct<lang: string, share: double>>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        slots, at = byte_runs(texts)
+        found = [
+            languages_of(text, slots[low:high])
+            for text, low, high in zip(texts.to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True)
+        ]
+        ranked = [sorted(x.items(), key=lambda y: -y[1]) for x in found]
+        return [
+            pa.array([names[x[0][0]] if x else UNDETERMINED for x in ranked], pa.string()),
+            pa.array([min(1.0, x[0][1]) if x else 0.0 for x in ranked], pa.float64()),
+            pa.array([[{"lang": names[k], "share": share} for k, share in x] for x in ranked], listed),
+        ]
+
+    return annotate(docs, "lang_pred string, score double, languages array<struct<lang: string, share: double>>", compute, keep)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanscope.llm.text import blocks
 from chanscope.session import new_output_dir
 
 
@@ -40,3 +44,22 @@ def key_ranges(df: DataFrame, key: str, n: int) -> tuple[Column, int]:
         lambda k, b: k + F.when(F.col(key) >= b, 1).otherwise(0),
     )
     return place, len(bounds) + 1
+
+
+def annotate(docs: DataFrame, added: str, compute: Callable[[pa.Array], list[pa.Array]], keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with columns computed from its texts, a few megabytes at a time.
+
+    ``added`` is the new columns' schema, such as ``"score double"``; a column of ``docs`` with the same
+    name gives way.  ``compute`` gets a block of texts, null ones as empty, and returns the new
+    columns.  ``keep`` names the columns of ``docs`` to carry along, by default all of them.
+    """
+    names = docs.sparkSession.createDataFrame([], added).columns
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
+    source = docs.select(*kept, F.col("text").alias("_text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "_text"):
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in kept), *compute(block.column("_text"))], [*kept, *names])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.select(*kept).schema]
+    return source.mapInArrow(run, ", ".join([*fields, added]))

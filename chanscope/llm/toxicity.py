@@ -16,9 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chanscope.llm.tables import annotate
 from chanscope.llm.text import ASCII_PUNCTUATION, Words, blocks, byte_values, mix, span_hashes
 
 #: Labelled examples of each class that the index may hold.
@@ -176,32 +177,33 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Judge
     return Judge(vocabulary, index, sample["doc_id"].to_numpy(np.int64)[order], toxic[order], stands_for[order])
 
 
-def score(docs: DataFrame, judge: Judge | None, threshold: float = 0.3) -> DataFrame:
-    """Score every text of ``docs`` (doc_id, text) from 0 to 1; ``predicted`` is 1 from ``threshold`` on.
+def score(docs: DataFrame, judge: Judge | None, threshold: float = 0.3, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with a toxicity ``score`` from 0 to 1 for every text.
 
-    ``evidence`` has the ids of the nearest examples on the winning side.  Null and empty texts are
-    scored like any text without telling terms.  Without a judge every score is 0.
+    ``predicted`` is 1 from ``threshold`` on.  ``evidence`` has the ids of the nearest examples on the
+    winning side.  Null and empty texts are scored like any text without telling terms.  Without a
+    judge every score is 0.  ``keep`` names the columns to carry along.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, tuple[float, list[int]]] = {}
-        for block in blocks(batches):
-            found = [(0.0, [])] * len(block)
-            if judge:
-                text, term, weight = judge.vocabulary.vectors(block.column("text"))
-                at = np.searchsorted(text, np.arange(len(block) + 1)).tolist()
-                for i, (low, high) in enumerate(zip(at[:-1], at[1:], strict=True)):
-                    key = term[low:high].tobytes() + weight[low:high].tobytes()
-                    if key not in known:
-                        if len(known) > 50_000:
-                            known.clear()
-                        known[key] = judge.score(term[low:high], weight[low:high])
-                    found[i] = known[key]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array([x for x, _ in found], pa.float64()), pa.array([x for _, x in found], pa.list_(pa.int64()))],
-                ["doc_id", "score", "evidence"],
-            )
-
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double, evidence array<long>")
-    predicted: Column = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", "score", predicted.alias("predicted"), "evidence")
+    known: dict[bytes, tuple[float, list[int]]] = {}
+
+    def judged(term: np.ndarray, weight: np.ndarray) -> tuple[float, list[int]]:
+        key = term.tobytes() + weight.tobytes()
+        if key not in known:
+            if len(known) > 50_000:
+                known.clear()
+            known[key] = judge.score(term, weight)
+        return known[key]
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        found = [(0.0, [])] * len(texts)
+        if judge:
+            text, term, weight = judge.vocabulary.vectors(texts)
+            at = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
+            found = [judged(term[low:high], weight[low:high]) for low, high in zip(at[:-1], at[1:], strict=True)]
+        return [
+            pa.array([x for x, _ in found], pa.float64()),
+            pa.array([int(x >= threshold) for x, _ in found], pa.int32()),
+            pa.array([x for _, x in found], pa.list_(pa.int64())),
+        ]
+
+    return annotate(docs, "score double, predicted int, evidence array<long>", compute, keep)
