@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanscope.llm.tables import annotate
-from chanscope.llm.text import ASCII_PUNCTUATION, Words, blocks, byte_values, mix, span_hashes
+from chanscope.llm.text import ASCII_PUNCTUATION, Words, blocks, byte_values, mix, span_hashes, spread
 
 #: Labelled examples of each class that the index may hold.
 EXAMPLES = 2_500
@@ -87,34 +87,40 @@ class BlockMaxIndex:
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int, size: int = 64):
         self.n = int(example.max()) + 1 if len(example) else 0
-        self.size = size
+        self.size, self.n_blocks = size, -(-self.n // size)
         order = np.lexsort((example, term))
         self.example, self.weight = example[order], weight[order]
-        self.at = np.searchsorted(term[order], np.arange(n_terms + 1))
-        self.most = np.zeros((n_terms, -(-self.n // size)))
+        places = np.arange(n_terms * self.n_blocks + 1)
+        self.at = np.searchsorted(term[order] * self.n_blocks + self.example // size, places)
+        self.most = np.zeros((n_terms, self.n_blocks))
         np.maximum.at(self.most, (term, example // size), weight)
 
+    def cosines(self, term: np.ndarray, weight: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Cosines with the examples of some blocks; 0 for all others."""
+        lists = (term[:, None] * self.n_blocks + inside).ravel()
+        lengths = self.at[lists + 1] - self.at[lists]
+        held = spread(self.at[lists], lengths)
+        return np.bincount(self.example[held], self.weight[held] * np.repeat(np.repeat(weight, len(inside)), lengths), self.n)
+
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine and their cosines; among equals the first ones."""
+        """The ``k`` examples of highest cosine and their cosines; among equals the first ones.
+
+        The blocks with the highest bounds are scored first.  Of the others, only those whose bound
+        reaches the ``k``-th cosine found there can change the result.
+        """
         k = min(k, self.n)
         bound = weight @ self.most[term]
         order = np.argsort(-bound, kind="stable")
-        scores = np.full(self.n, -1.0)
-        done, reach, least = 0, -(-k // self.size), -1.0
-        while done < len(order) and bound[order[done]] >= least:
-            now = order[done:reach]
-            now = now[bound[now] >= least]
-            live = np.zeros(len(bound), bool)
-            live[now] = True
-            inside = np.repeat(live, self.size)[: self.n]
-            sums = np.zeros(self.n)
-            for t, w in zip(term.tolist(), weight.tolist(), strict=True):
-                low, high = self.at[t], self.at[t + 1]
-                sums[self.example[low:high]] += w * self.weight[low:high]
-            scores[inside] = sums[inside]
-            done, reach = reach, 4 * reach
-            least = np.partition(scores, self.n - k)[self.n - k] - 1e-12
-        best = np.argsort(-scores.round(9), kind="stable")[:k]
+        first = -(-2 * k // self.size)
+        scores = self.cosines(term, weight, order[:first])
+        least = np.partition(scores, self.n - k)[self.n - k] - 1e-9
+        rest = order[first:][bound[order[first:]] >= least]
+        if len(rest):
+            scores += self.cosines(term, weight, rest)
+        scores = scores.round(9)
+        reach = np.partition(scores, self.n - k)[self.n - k]
+        near = np.flatnonzero(scores >= reach)
+        best = near[np.argsort(-scores[near], kind="stable")[:k]]
         return best, scores[best]
 
 
