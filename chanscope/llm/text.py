@@ -193,7 +193,7 @@ class KnownWords:
     never changes a result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], dtype=np.uint32, limit: int = 2_000_000):
+    def __init__(self, compute: Callable[[list[str]], list], dtype=np.uint32, limit: int = 1_200_000):
         self.compute, self.dtype, self.limit = compute, dtype, limit
         self._forget()
 

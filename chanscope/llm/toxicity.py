@@ -25,6 +25,8 @@ from chanscope.llm.text import ASCII_PUNCTUATION, Words, blocks, byte_values, mi
 #: Labelled examples of each class that the index may hold.
 EXAMPLES = 2_500
 TERMS = 512
+#: Least share of the labels' variance that a term explains alone; common words of any text explain less.
+TELLING = 0.01
 STEMS = (6, 7)
 
 
@@ -78,7 +80,7 @@ def choose_terms(texts: pa.Array, toxic: np.ndarray, most: int = TERMS) -> np.nd
     a, df = counts["sum"].to_numpy(float), counts["count"].to_numpy(float)
     expected = df * t / n
     chi = (a - expected) ** 2 / np.maximum(expected * (1 - t / n) * (1 - df / n), 1e-9)
-    good = np.flatnonzero((df >= 3) & (chi > 15))
+    good = np.flatnonzero((df >= 3) & (chi > TELLING * n))
     return counts.index.to_numpy(np.uint64)[good[np.argsort(-chi[good], kind="stable")[:most]]]
 
 
