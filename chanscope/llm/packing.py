@@ -26,6 +26,8 @@ from chanscope.llm.tokens import token_ids
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Pieces that one task packs together: each group wastes less than one sequence.
 GROUP_PIECES = 100_000
+#: Items of a sequence that the local search may exchange.
+SWAPPED = 24
 
 
 def pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
@@ -104,44 +106,43 @@ class Bins:
         ``2 d (fill_c - fill_b + d)``, so the largest ``d`` that ``c`` has room for counts.
         """
         best: tuple[int, tuple] = (0, ())
-        own = self.items[b]
-        singles = [((i,), self.lengths[i]) for i in own]
-        pairs = [((i, j), self.lengths[i] + self.lengths[j]) for n, i in enumerate(own) for j in own[n + 1 :]] if len(own) <= 64 else []
+
+        def parts(c: int) -> tuple[list, list]:
+            held = self.items[c][:SWAPPED]
+            pairs = [((i, j), self.lengths[i] + self.lengths[j]) for n, i in enumerate(held) for j in held[n + 1 :]]
+            return [((i,), self.lengths[i]) for i in held], pairs
+
+        singles, pairs = parts(b)
         for c in others:
             if c == b or self.room[c] > self.room[b] or not self.room[c]:
                 continue
             gap, ahead = self.room[c], self.room[b] - self.room[c]
-            theirs = [((), 0), *(((i,), self.lengths[i]) for i in self.items[c])]
-            for out, size in (*singles, *pairs):
-                for back, less in theirs:
-                    if len(out) == 2 and not back:
-                        continue
-                    d = size - less
-                    if 0 < d <= gap and d * (ahead + d) > best[0]:
-                        best = d * (ahead + d), (b, out, c, back)
+            one, two = parts(c)
+            for outs, backs in ((singles, [((), 0), *one, *two]), (pairs, one)):
+                for out, size in outs:
+                    for back, less in backs:
+                        d = size - less
+                        if 0 < d <= gap and d * (ahead + d) > best[0]:
+                            best = d * (ahead + d), (b, out, c, back)
         if best[1]:
             self._shift(*best[1])
         return bool(best[1])
 
-    def local_search(self, wide: int = 64) -> None:
+    def local_search(self, wide: int = 32) -> None:
         """Empty the least filled sequences into the others, as far as exchanges allow.
 
-        Each sequence with room is worked on in turn, least filled first, against the ``wide``
-        roomiest others.  The sum of squared fills rises with every exchange, which ends the search.
-        It also ends once the items fill the fewest sequences that could hold them.
+        Each sequence with room is worked on in turn, least filled first, against the ``wide`` next
+        fuller ones.  The sum of squared fills rises with every exchange, so the rounds end.  They
+        also end once the items fill the fewest sequences that could hold them.
         """
         least = -(-sum(self.lengths) // self.capacity)
-        used = sum(map(bool, self.items))
-        tried: set[int] = set()
-        while used > least:
-            open_ = sorted((b for b, room in enumerate(self.room) if 0 < room < self.capacity and b not in tried), key=lambda b: -self.room[b])
-            if len(open_) < 2:
-                break
-            b, others = open_[0], open_[1 : wide + 1]
-            while self.items[b] and self._improve(b, others):
-                pass
-            used -= not self.items[b]
-            tried.add(b)
+        moved = True
+        while moved and sum(map(bool, self.items)) > least:
+            moved = False
+            open_ = sorted((b for b, room in enumerate(self.room) if 0 < room < self.capacity), key=lambda b: -self.room[b])
+            for n, b in enumerate(open_):
+                while self.items[b] and self._improve(b, open_[n + 1 : n + 1 + wide]):
+                    moved = True
 
 
 def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:

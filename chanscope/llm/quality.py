@@ -136,7 +136,7 @@ def quality_rules(docs: DataFrame, model: str, width: float = 3.0, settled: int
     fits = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]
-        room = width * F.greatest(high - low, F.lit(0.01)) * F.sqrt(1 + settled / F.col("n_words"))
+        room = width * F.greatest(high - low, F.lit(0.01)) * F.sqrt(1 + settled / F.greatest("n_words", F.lit(1)))
         fits = fits & F.coalesce(F.col(m).between(low - room, high + room), F.lit(True))
     judged = measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits)
     return judged.select(
