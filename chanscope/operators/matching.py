@@ -45,6 +45,7 @@ def match_terms(texts: DataFrame, text_cols: list[str], terms: DataFrame, how: s
     """Rows of ``texts`` joined to the ``terms`` (with ``_term``) contained in any text column.
 
     ``how`` is ``inner`` (one row per match) or ``left_semi`` (texts with any match).
+    Both plans also run on streams.  For ``left_semi``, ``texts`` has no row twice.
     """
     lowered = texts
     for c in text_cols:
@@ -63,9 +64,9 @@ def match_terms(texts: DataFrame, text_cols: list[str], terms: DataFrame, how: s
 
     keyed_terms = terms.withColumn("_gram", F.substring("_term", 1, _GRAM))
     text_grams = F.array_distinct(F.flatten(F.array(*[_grams(F.coalesce(F.col(c), F.lit(""))) for c in lc_cols])))
-    exploded = lowered.withColumn("_row", F.monotonically_increasing_id()).withColumn("_gram", F.explode(text_grams))
+    exploded = lowered.withColumn("_gram", F.explode(text_grams))
     candidates = exploded.join(keyed_terms, "_gram").where(contained(F.col("_term"))).drop("_gram")
     if how == "left_semi":
-        return candidates.select(*texts.columns, "_row").dropDuplicates(["_row"]).drop("_row")
+        return candidates.select(*texts.columns).dropDuplicates()
     # Each term has one gram and a text's grams are distinct, so a pair meets once.
-    return candidates.drop("_row", *lc_cols)
+    return candidates.drop(*lc_cols)

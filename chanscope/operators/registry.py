@@ -76,7 +76,10 @@ def seed_rows(keywords: DataFrame, directory: DataFrame, now: Column, owner: str
     kw = _keyword_rows(keywords)
     hits = search_channels(kw.select("keyword_id", "keyword"), directory)
     qid = keyword_query_id(run_id, F.col("keyword_id"), F.col("keyword"))
-    return hits.join(kw, ["keyword_id", "keyword"]).select(
+    # Keyword rows may lack an id, and their hits are seeds all the same.
+    same = F.col("h.keyword_id").eqNullSafe(F.col("k.keyword_id")) & F.col("h.keyword").eqNullSafe(F.col("k.keyword"))
+    rows = hits.alias("h").join(kw.alias("k"), same).select("h.*", "k.language_code", "k.topic")
+    return rows.select(
         "keyword_id",
         "id",
         "access_hash",

@@ -16,7 +16,9 @@ from chanscope.session import ensure_utc, new_output_dir
 from chanscope.sources.state import write_snapshot
 from chanscope.sources.tables import Tables
 
-EDGE_MESSAGE_COLUMNS = ["date", "is_service", "fwd_from_channel_id", "text"]
+# Forwards are known without the text, by far the widest column.
+FORWARD_MESSAGE_COLUMNS = ["date", "is_service", "fwd_from_channel_id"]
+EDGE_MESSAGE_COLUMNS = [*FORWARD_MESSAGE_COLUMNS, "text"]
 
 # The current version of each message: latest capture, then most views.
 CURRENT_MESSAGES_SQL = """
@@ -168,8 +170,8 @@ def edge_tables(spark: SparkSession, root: str, name: str) -> tuple[Tables, Data
 
 def forward_edges(spark: SparkSession, root: str) -> DataFrame:
     """Message count and first and last date per forwarding edge over all messages."""
-    _, cur = _current(spark, root)
-    return edges.forward_edges(cur)
+    ensure_utc(spark)
+    return edges.forward_edges(current_messages(Tables(spark, root), FORWARD_MESSAGE_COLUMNS))
 
 
 def forwarding_in_degree(spark: SparkSession, root: str) -> DataFrame:

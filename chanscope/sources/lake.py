@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from chanscope.sources import records
 
 SINK_TOPICS = ["collected_metadata", "collected_comments", "sync"]
-SAFE_TABLE_NAME = r"^[a-z][a-z0-9_]*$"
+SAFE_TABLE_NAME = r"^[a-z][a-z0-9_]*\z"  # \z: a final line break is no part of a name
 ROUTE_FIELD = "table"
 ORDER = ["ts", "partition", "offset"]
 

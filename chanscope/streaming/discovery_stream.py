@@ -73,8 +73,11 @@ def discovery_batch(batch: DataFrame, batch_id: int, registry: DataFrame, out: s
     write_batch(new_rows, out, "announced", batch_id)
     write_batch(as_registry_rows(new_rows), out, "registry_inserts", batch_id)
     write_batch(new_rows.select(records.lake_value(new_rows).alias("value")), out, "events", batch_id)
-    updates = good.select("id", "distance_from_core").join(known, "id").groupBy("id").agg(
-        F.least(F.min("registry_distance"), F.min("distance_from_core")).alias("distance_from_core")
+    # The state holds the shortest distance of all events so far, so a stored distance never rises again.
+    updates = (
+        state.join(good.select("id").distinct(), "id", "left_semi")
+        .join(known, "id")
+        .select("id", F.least("registry_distance", "event_distance").alias("distance_from_core"))
     )
     write_batch(updates, out, "distance_updates", batch_id)
 

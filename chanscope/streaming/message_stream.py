@@ -41,7 +41,7 @@ def newest_captures(source: DataFrame, cursors: DataFrame, key: str) -> DataFram
     ).select("channel_id", "id", "_v.*", "first_batch", "last_batch")
 
 
-def message_batch(batch: DataFrame, batch_id: int, out: str, run_id: str) -> None:
+def message_batch(batch: DataFrame, batch_id: int, out: str, run_id: str, cursors: DataFrame) -> None:
     """Write one micro-batch of updated messages: new ones once, later captures as updates."""
     spark = batch.sparkSession
     query_id = uuid_text("stream", run_id, F.col("first_batch").cast("string"))
@@ -58,7 +58,21 @@ def message_batch(batch: DataFrame, batch_id: int, out: str, run_id: str) -> Non
         F.count(F.lit(1)).alias("messages"), F.max("id").alias("last_id")
     )
     write_batch(provenance, out, "queries", batch_id)
-    write_batch(provenance.select("channel_id", F.col("last_id").alias("last_queried_message_id")), out, "cursors", batch_id)
+    reached = provenance.select("channel_id", F.col("last_id").alias("last_queried_message_id"))
+    write_batch(advanced_cursors(spark, out, batch_id, reached, cursors), out, "cursors", batch_id)
+
+
+def advanced_cursors(spark: SparkSession, out: str, batch_id: int, reached: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The cursors of this batch's channels: the highest id of the registry, earlier batches and this one.
+
+    Messages may arrive late, so a batch's own highest id can lie below one already reached.
+    """
+    stored = cursors.select("channel_id", F.col("cursor").alias("last_queried_message_id"))
+    earlier = read_batches(spark, out, "cursors", before=batch_id)
+    if earlier is not None:
+        stored = stored.unionByName(earlier.drop("batch"))
+    held = stored.join(reached.select("channel_id"), "channel_id", "left_semi")
+    return held.unionByName(reached).groupBy("channel_id").agg(F.max("last_queried_message_id").alias("last_queried_message_id"))
 
 
 def start_message_stream(source: DataFrame, registry: DataFrame, out: str, key: str, run_id: str, available_now: bool = True):
@@ -67,7 +81,7 @@ def start_message_stream(source: DataFrame, registry: DataFrame, out: str, key:
     )
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        message_batch(batch, batch_id, out, run_id)
+        message_batch(batch, batch_id, out, run_id, cursors)
 
     writer = (
         newest_captures(source, cursors, key)

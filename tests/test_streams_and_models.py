@@ -163,3 +163,8 @@ def test_unify_stream_pairs_labels_with_thumbnails(spark, sf0001, tmp_path):
     assert all(best.get(r.video_id) == r.thumbnail_sha256 for r in rows)
     formatted = {r.comment_id: r.uuid for r in comments.format_comments(t.comments()).collect()}
     assert all(formatted[r.comment_id] == r.uuid for r in rows)
+    # Nothing is missing, however long a label took, and the latest label wins.
+    videos = {r.comment_id: r.video_id for r in comments.format_comments(t.comments()).collect()}
+    latest = {r.comment_id: r.label for r in comments.latest_labels(t.comment_labels().where("label is not null")).collect()}
+    expected = {k: v for k, v in latest.items() if k in videos and best.get(videos[k])}
+    assert {r.comment_id: r.label for r in rows} == expected
