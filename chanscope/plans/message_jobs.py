@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.operators import collection, messages
+from chanscope.operators import collection, messages, privacy
 from chanscope.operators.registry import as_registry_rows, upsert
 from chanscope.plans.common import DEFAULT_KEY, DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, current_messages, now_col
 from chanscope.plans.graph_jobs import CURRENT_MESSAGES_SQL
@@ -179,11 +179,11 @@ def new_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_service_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Destination of every message; writes the raw, raw_service and flat tables."""
+    """Destination of every message; writes the raw, raw_service and flat tables with pseudonymised senders."""
     t = _t(spark, root)
     out = new_output_dir(spark, "split_service_messages")
     cur = current_messages(t)
-    routed = messages.split_service_messages(cur)
+    routed = messages.split_service_messages(privacy.pseudonymise(cur, ["from_user_id"], DEFAULT_KEY))
     stored = write_snapshot(routed, f"{out}/messages", partition_by=["destination"])
     return stored.select("channel_id", "id", "destination")
 

@@ -72,7 +72,12 @@ def graph_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: str = DEFAULT_KEY) -> DataFrame:
-    """Collect the next ``k`` channels; returns one summary row per collected channel."""
+    """Collect the next ``k`` channels; returns one summary row per collected channel.
+
+    Only the chosen channels' messages are read, and the edge tables written are these channels'
+    own, since no other channel's edges change.  Senders are pseudonymised before anything is
+    written; the map that reverses this lies in a folder of its own.  Served channels leave the queue.
+    """
     ensure_utc(spark)
     t = Tables(spark, root)
     out = new_output_dir(spark, "message_collection_run")
@@ -80,29 +85,30 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
     reg = t.registry()
     chosen = write_snapshot(registry.next_channels(reg, t.queue(), k), f"{out}/chosen")
     chosen_reg = reg.join(chosen.select("id"), "id", "left_semi")
-    cur = messages.latest_versions(t.messages())
-    cur = write_snapshot(cur, f"{out}/current_messages")
-    fresh = messages.new_messages(cur.join(chosen.select(F.col("id").alias("channel_id")), "channel_id", "left_semi"), chosen_reg, now)
+    write_snapshot(t.queue().join(chosen.select("id"), "id", "left_anti"), f"{out}/channels_to_requery")
+    own = t.messages().join(chosen.select(F.col("id").alias("channel_id")), "channel_id", "left_semi")
+    clear = messages.latest_versions(own)
+    cur = write_snapshot(privacy.pseudonymise(clear, ["from_user_id"], key), f"{out}/current_messages")
+    fresh = messages.new_messages(cur, chosen_reg, now)
     placed = write_snapshot(messages.assign_month_windows(fresh, chosen_reg, now), f"{out}/placed")
     windows = messages.month_windows(chosen_reg, now)
     offsets = collection.window_offsets(windows, placed, chosen_reg)
 
-    anonymised = privacy.pseudonymise(placed, ["from_user_id"], key)
-    routed = messages.split_service_messages(anonymised)
+    routed = messages.split_service_messages(placed)
     routed.write.partitionBy("destination").parquet(f"{out}/messages")
-    flat = messages.flatten_messages(anonymised, DEFAULT_RUN_ID)
+    flat = messages.flatten_messages(placed, DEFAULT_RUN_ID)
     write_snapshot(flat, f"{out}/flat_messages")
     write_snapshot(
         privacy.update_anonymisation_map(
             spark.createDataFrame([], "original string, anonymised string"),
-            privacy.originals(placed, ["from_user_id"]), key,
+            privacy.originals(messages.new_messages(clear, chosen_reg, now), ["from_user_id"]), key,
         ),
-        f"{out}/anonymisation_map",
+        new_output_dir(spark, "anonymisation_map"),
     )
 
     links = edges.channel_links(placed)
     resolved = edges.resolve_link_targets(links, reg, t.directory())
-    # Fold this run's edges into the edge tables built from the messages collected before.
+    # Fold this run's edges into those of the channels' messages collected before.
     earlier = cur.join(fresh.select("channel_id", "id"), ["channel_id", "id"], "left_anti")
     stored = write_snapshot(edges.edge_stats(earlier), f"{out}/stored_edge_stats")
     delta = write_snapshot(edges.edge_stats(placed), f"{out}/run_edge_stats")
