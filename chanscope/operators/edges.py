@@ -36,6 +36,15 @@ def forwards(current: DataFrame) -> DataFrame:
     )
 
 
+def forward_lag(current: DataFrame) -> DataFrame:
+    """Exact median delay in seconds between an original message and its forward, per forwarding edge."""
+    delay = F.unix_micros("date") - F.unix_micros("fwd_date")
+    forwarded = ordinary(current).where(F.col("fwd_from_channel_id").isNotNull() & F.col("fwd_date").isNotNull())
+    return forwarded.groupBy(
+        F.col("channel_id").alias("linking_channel_id"), F.col("fwd_from_channel_id").alias("linked_channel_id")
+    ).agg(F.count(F.lit(1)).cast("int").alias("nr_messages"), (F.median(delay) / 1e6).alias("median_delay_seconds"))
+
+
 def forward_edges(current: DataFrame) -> DataFrame:
     """Message count and first and last message date per forwarding edge."""
     return _edge_stats(forwards(current), FORWARD_KEY)

@@ -49,6 +49,24 @@ def latest_versions(messages: DataFrame, columns: Sequence[str] | None = None, w
     return reduced.select(*out)
 
 
+def shared_websites(messages: DataFrame) -> DataFrame:
+    """Hosts of web addresses in ordinary messages' texts and embedded pages, and how widely they spread.
+
+    A message counts once for each host it names.  The platform's own ``t.me`` is left out.
+    """
+    addresses = F.concat_ws("\n", F.col("text"), F.col("web_page.url"))
+    hosts = F.regexp_extract_all(addresses, F.lit(r"(?i)https?://([\p{L}\p{Nd}.-]+)"), F.lit(1))
+    named = F.array_distinct(F.transform(hosts, lambda h: F.regexp_replace(F.regexp_replace(F.lower(h), r"\.+$", ""), r"^www\.", "")))
+    rows = ordinary(messages).select("channel_id", "date", "fwd_from_channel_id", F.explode(named).alias("host"))
+    return rows.where(~F.col("host").isin("", "t.me")).groupBy("host").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("channel_id").alias("channels"),
+        F.count("fwd_from_channel_id").alias("forwarded"),
+        F.min("date").alias("first_message_date"),
+        F.max("date").alias("last_message_date"),
+    )
+
+
 def ordinary(messages: DataFrame) -> DataFrame:
     return messages.where(~F.col("is_service"))
 

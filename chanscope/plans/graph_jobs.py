@@ -38,6 +38,16 @@ WHERE NOT is_service AND fwd_from_channel_id IS NOT NULL
 GROUP BY 1, 2
 """
 
+FORWARD_LAG_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL}
+SELECT channel_id AS linking_channel_id, fwd_from_channel_id AS linked_channel_id,
+       CAST(count(*) AS INTEGER) AS nr_messages,
+       median(epoch_us(date) - epoch_us(fwd_date)) / 1e6 AS median_delay_seconds
+FROM current_messages
+WHERE NOT is_service AND fwd_from_channel_id IS NOT NULL AND fwd_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
 FORWARDING_IN_DEGREE_SQL = f"""
 WITH {CURRENT_MESSAGES_SQL}
 SELECT fwd_from_channel_id AS channel_id,
@@ -174,6 +184,12 @@ def forward_edges(spark: SparkSession, root: str) -> DataFrame:
     return edges.forward_edges(current_messages(Tables(spark, root), FORWARD_MESSAGE_COLUMNS))
 
 
+def forward_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Median delay between a message and its forward, per forwarding edge."""
+    ensure_utc(spark)
+    return edges.forward_lag(current_messages(Tables(spark, root), [*FORWARD_MESSAGE_COLUMNS, "fwd_date"]))
+
+
 def forwarding_in_degree(spark: SparkSession, root: str) -> DataFrame:
     """Number of distinct channels forwarding from each channel."""
     return edges.forwarding_in_degree(forward_edges(spark, root))

@@ -39,6 +39,24 @@ UNION ALL SELECT channel_id, id, 'raw' FROM current_messages WHERE NOT is_servic
 UNION ALL SELECT channel_id, id, 'flat' FROM current_messages WHERE NOT is_service
 """
 
+SHARED_WEBSITES_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL},
+found AS (
+  SELECT channel_id, id, date, fwd_from_channel_id,
+         unnest(regexp_extract_all(concat_ws(chr(10), text, web_page.url), '(?i)https?://([\\p{{L}}\\p{{Nd}}.-]+)', 1)) AS address
+  FROM current_messages WHERE NOT is_service
+),
+named AS (
+  SELECT DISTINCT channel_id, id, date, fwd_from_channel_id,
+         regexp_replace(regexp_replace(lower(address), '\\.+$', ''), '^www\\.', '') AS host
+  FROM found
+)
+SELECT host, count(*) AS messages, count(DISTINCT channel_id) AS channels, count(fwd_from_channel_id) AS forwarded,
+       min(date) AS first_message_date, max(date) AS last_message_date
+FROM named WHERE host NOT IN ('', 't.me')
+GROUP BY host
+"""
+
 STAMP_PROVENANCE_SQL = f"""
 WITH {CURRENT_MESSAGES_SQL}
 SELECT channel_id, id, sha256('run-1:' || CAST(channel_id AS VARCHAR)) AS query_id, 'owner_a' AS data_owner
@@ -201,6 +219,12 @@ def stamp_provenance(spark: SparkSession, root: str) -> DataFrame:
     return messages.stamp_provenance(current_messages(t, ["captured_at", "views"]), DEFAULT_RUN_ID, DEFAULT_OWNER)
 
 
+def shared_websites(spark: SparkSession, root: str) -> DataFrame:
+    """Outside websites that the channels spread, how widely and since when."""
+    t = _t(spark, root)
+    return messages.shared_websites(current_messages(t, ["date", "is_service", "text", "web_page", "fwd_from_channel_id"]))
+
+
 def content_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, message counts in total, for service messages and by content type."""
     t = _t(spark, root)

@@ -45,6 +45,8 @@ CASES = [
     (message_jobs, "running_edge_stats"),
     (channel_jobs, "refresh_channel_metadata"),
     (registry_jobs, "renamed_usernames"),
+    (graph_jobs, "forward_lag"),
+    (message_jobs, "shared_websites"),
 ]
 
 
