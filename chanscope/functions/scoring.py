@@ -12,8 +12,7 @@
 
 Null counts and distance count as 0.  The value is computed in doubles in that
 order and rounded to nine decimals as ``floor(x * 1e9 + 0.5) / 1e9``, so it fits
-``DECIMAL(10,9)``.  Popular channels in other languages stay collectable: their
-weight only moves them back.
+``DECIMAL(10,9)``.  Each factor lies between 0 and 1, and so does their product.
 """
 
 from __future__ import annotations

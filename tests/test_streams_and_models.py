@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from chanscope.operators import edges
 from chanscope.operators.messages import latest_versions
 from chanscope.plans import channel_jobs, comment_jobs, graph_jobs
 from chanscope.streaming import comment_stream, discovery_stream, edge_stream, message_stream
