@@ -71,7 +71,7 @@ def route_records_to_tables(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     out = new_output_dir(spark, "route_records_to_tables")
     classified = lake.classify(_sink_records(t))
-    classified.where(F.col("reason").isNull()).select("table_name", "value").write.partitionBy("table_name").text(
+    classified.where(F.col("reason").isNull()).select("table_name", "value").write.partitionBy("table_name").parquet(
         f"{out}/tables"
     )
     classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason").write.parquet(
@@ -81,9 +81,9 @@ def route_records_to_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_sink_topics(spark: SparkSession, root: str, lake_root: str) -> DataFrame:
-    """Route, type-check and evolve all sink records as one batch; returns per-record status."""
+    """Route, type-check (nested values too) and evolve all sink records as one batch; returns per-record status."""
     t = _t(spark, root)
-    return lake.ingest_records(_sink_records(t), lake_root, 0)
+    return lake.ingest_records(_sink_records(t), lake_root, 0, nested_conflicts=True)
 
 
 def append_evolving_table(spark: SparkSession, root: str, table: str = COMMENTS_TABLE) -> DataFrame:
@@ -101,10 +101,13 @@ def append_evolving_table(spark: SparkSession, root: str, table: str = COMMENTS_
 
 
 def lake_compaction_report(spark: SparkSession, lake_tables_root: str, out_root: str, target_bytes: int = 128 << 20) -> DataFrame:
-    """Compact every table folder under ``lake_tables_root`` into ``out_root``; one report row per table."""
+    """Compact every table folder under ``lake_tables_root`` into ``out_root``; one report row per table.
+
+    A table's files lie in its folder or in folders for its batches (``<name>/batch=<id>``).
+    """
     listing = lake.file_sizes(spark, lake_tables_root)
     names = listing.select(
-        F.regexp_extract("path", r"/([^/=]+)/[^/]*\.parquet$", 1).alias("t")
+        F.regexp_extract("path", r"/([^/=]+)(/[^/=]+=[^/]*)*/[^/]*\.parquet$", 1).alias("t")
     ).distinct()
     rows = []
     # One entry per table in the lake: a short list of names.

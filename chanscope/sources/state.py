@@ -18,10 +18,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    reader = df.sparkSession.read
-    if not partition_by:
-        reader = reader.schema(df.schema)
-    return reader.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_json_records(df: DataFrame, path: str, value_col: str = "value") -> None:

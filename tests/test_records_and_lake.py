@@ -71,6 +71,66 @@ def test_type_conflicts_follow_record_order(spark, tmp_path):
     assert got_rows == [(0, "later"), (1, ""), (3, "text")]
 
 
+def _sink_records(spark, values, minute=0):
+    rows = [("sync", minute, o, datetime(2024, 6, 1, 0, minute, o, tzinfo=UTC), v) for o, v in enumerate(values)]
+    return spark.createDataFrame(rows, "topic string, partition int, offset bigint, ts timestamp, value string")
+
+
+# Made-up records: a later nested type, a field that starts null, an empty list, keys differing in
+# case, a field named like the batch folders, and a record on several lines.
+FIRST_BATCH = [
+    '{"table": "t", "o": {"x": 1, "l": [{"k": 1}]}, "later": null, "tags": [], "Text": "A", "text": "a"}',
+    '{"table": "t", "batch": "kept", "o": {"x": 2, "y": true}}',
+]
+SECOND_BATCH = [
+    '{"table": "t", "o": {"x": "two", "y": false}}',
+    '{\n  "table": "t",\n  "later": 5,\n  "tags": [1, 2.5]\n}',
+    '{"table": "t", "o": {"l": [{"k": "one"}]}, "new": 1}',
+    '{"table": "t", "o": {"x": 123456789012345678901234567890}}',
+]
+
+
+def test_lake_tables_keep_every_value_over_batches(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    lake.ingest_records(_sink_records(spark, FIRST_BATCH), root, 0)
+    status = lake.ingest_records(_sink_records(spark, SECOND_BATCH, minute=1), root, 1)
+    assert {r.status for r in status.collect()} == {"accepted"}
+    table = lake.read_table(spark, root, "t")
+    assert dict(table.dtypes) == {
+        "table": "string", "o": "struct<l:array<struct<k:bigint>>,x:bigint,y:boolean>", "Text": "string", "text_2": "string",
+        "batch": "string", "later": "bigint", "tags": "array<double>", "new": "bigint",
+    }
+    rows = table.collect()
+    assert len(rows) == 6
+    assert [(r.Text, r.text_2) for r in rows if r.Text] == [("A", "a")]
+    assert [(r.later, r.tags) for r in rows if r.later] == [(5, [1.0, 2.5])]
+    assert [r.batch for r in rows if r.batch] == ["kept"]
+    unfit = spark.read.parquet(f"{root}/_unfit").collect()
+    assert sorted(r.value for r in unfit) == sorted(SECOND_BATCH[i] for i in (0, 2, 3))
+
+    report = lake_jobs.lake_compaction_report(spark, f"{root}/tables", str(tmp_path / "out")).collect()
+    assert [(r.table_name, r.row_count) for r in report] == [("t", 6)]
+    compacted = spark.read.parquet(str(tmp_path / "out" / "t")).select(*table.columns)
+    assert sorted(map(str, compacted.collect())) == sorted(map(str, rows))
+
+
+def test_nested_type_conflicts_can_reject_the_record(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    lake.ingest_records(_sink_records(spark, FIRST_BATCH), root, 0, nested_conflicts=True)
+    status = lake.ingest_records(_sink_records(spark, SECOND_BATCH, minute=1), root, 1, nested_conflicts=True)
+    assert {r.offset: r.reason for r in status.collect()} == {0: "type_conflict", 1: None, 2: "type_conflict", 3: None}
+    assert "new" not in lake.read_table(spark, root, "t").columns
+    # A replayed batch replaces what it wrote.
+    lake.ingest_records(_sink_records(spark, SECOND_BATCH, minute=1), root, 1, nested_conflicts=True)
+    assert lake.read_table(spark, root, "t").count() == 4
+
+
+def test_batches_without_an_accepted_record(spark, tmp_path):
+    status = lake.ingest_records(_sink_records(spark, ["{", None]), str(tmp_path / "lake"), 0)
+    assert [r.reason for r in status.collect()] == ["malformed", "malformed"]
+    assert lake.ingest_records(_sink_records(spark, ["x"]).limit(0), str(tmp_path / "lake"), 1).count() == 0
+
+
 def test_routing_reasons(spark):
     # Made-up sink records with missing, unsafe and malformed routes.
     values = ['{"table": "ok_1"}', '{"table": "COLLECTED"}', '{"table": null}', '{"x": 1}', '{broken', None, '{"table": 3}']
