@@ -8,8 +8,9 @@ the graph joins on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanscope.functions.hashing import hmac_sha256_hex
 
@@ -17,9 +18,23 @@ from chanscope.functions.hashing import hmac_sha256_hex
 PARTICIPANT_FIELDS = ["user_id", "username", "first_name", "last_name", "phone"]
 
 
+def _hashed(value: Column, kind: T.DataType, path: list[str], key: str) -> Column:
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: _hashed(element, kind.elementType, path, key))
+    if not path:
+        return hmac_sha256_hex(value, key)
+    return value.withField(path[0], _hashed(value[path[0]], kind[path[0]].dataType, path[1:], key))
+
+
 def pseudonymise(df: DataFrame, fields: list[str], key: str) -> DataFrame:
-    """``df`` with each of ``fields`` replaced by its HMAC (integers as decimal text; null stays null)."""
-    return df.withColumns({f: hmac_sha256_hex(F.col(f), key) for f in fields})
+    """``df`` with each of ``fields`` replaced by its HMAC (integers as decimal text; null stays null).
+
+    A dotted name such as ``chat.members.user_id`` reaches into structs and the elements of lists.
+    """
+    for field in fields:
+        column, *path = field.split(".")
+        df = df.withColumn(column, _hashed(F.col(column), df.schema[column].dataType, path, key))
+    return df
 
 
 def originals(df: DataFrame, fields: list[str]) -> DataFrame:

@@ -146,7 +146,11 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
 
 
 def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """Discovery events to profiled, scored registry rows; returns the profiled rows."""
+    """Discovery events to profiled, scored registry rows; returns the profiled rows.
+
+    Only the channels that events name and their linked chats are looked up and exported; all
+    other channels keep their registry rows.
+    """
     ensure_utc(spark)
     t = Tables(spark, root)
     out = new_output_dir(spark, "channel_profiling")
@@ -157,50 +161,60 @@ def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) ->
         F.min(F.struct("partition", "offset", "access_hash", "username", "search_keyword", "search_topic", "language_code")).alias("e"),
         F.min("distance_from_core").alias("distance_from_core"),
     ).select("id", "e.access_hash", "e.username", "e.search_keyword", "e.search_topic", "e.language_code", "distance_from_core")
-    reg = write_snapshot(registry.append_new(t.registry(), firsts), f"{out}/registry_with_events")
-
-    directory = t.directory()
-    cur = messages.latest_versions(t.messages(), ["content_type", "captured_at", "views"])
-    chats = channels.expand_linked_chats(reg.withColumn("channel_last_queried_at", now), directory, DEFAULT_RUN_ID)
-    chat_rows = chats.select(F.col("chat_id").alias("id"), "distance_from_core", *registry.COUNTER_COLUMNS).dropDuplicates(["id"])
-    profiled_reg = registry.append_new(reg, chat_rows.join(directory.select("id", "access_hash"), "id"))
-    refreshed = channels.refresh_channel_metadata(profiled_reg, directory, channels.message_counts(cur), now)
+    discovered = write_snapshot(firsts, f"{out}/discovered")
+    known = registry.append_new(t.registry(), discovered)
+    named = known.join(discovered.select("id"), "id", "left_semi").withColumn("channel_last_queried_at", now)
+    chats = channels.expand_linked_chats(named, t.directory(), DEFAULT_RUN_ID).groupBy(F.col("chat_id").alias("id")).agg(
+        F.min("distance_from_core").alias("distance_from_core"), *[F.max(c).alias(c) for c in registry.COUNTER_COLUMNS]
+    )
+    reg = write_snapshot(
+        registry.append_new(known, chats.join(t.directory().select("id", "access_hash"), "id")), f"{out}/registry_with_events"
+    )
+    ids = write_snapshot(discovered.select("id").union(chats.select("id")).distinct(), f"{out}/profiled")
+    channel_ids = ids.withColumnRenamed("id", "channel_id")
+    own = reg.join(ids, "id", "left_semi")
+    directory = t.directory().join(ids, "id", "left_semi")
+    cur = messages.latest_versions(
+        t.messages().join(channel_ids, "channel_id", "left_semi"), ["content_type", "captured_at", "views"]
+    )
+    recommended = t.recommendations().join(channel_ids, "channel_id", "left_semi")
+
+    refreshed = channels.refresh_channel_metadata(own, directory, channels.message_counts(cur), now)
     model = language.train_language_model(t.documents())
     langs = language.predict_language(model, directory.select("id", "title", "about"), language.channel_text(directory))
-    updated = registry.upsert(profiled_reg, refreshed.drop("lookup_ok")).join(
-        langs.select("id", F.upper("predicted_lang").alias("detected")), "id", "left"
-    ).withColumn("language_code", F.coalesce("detected", "language_code")).drop("detected")
-    rec_found = registry.discover_from_recommendations(t.recommendations(), updated)
-    rec_stats = edges.recommendation_stats(t.recommendations())
-    with_recs = registry.append_new(updated, rec_found).drop("nr_recommending_channels").join(
-        rec_stats.select(F.col("channel_id").alias("id"), "nr_recommending_channels"), "id", "left"
-    ).withColumn("nr_recommending_channels", F.coalesce("nr_recommending_channels", F.lit(0)))
-    scored = with_recs.withColumn(
-        "collection_priority",
-        F.when(F.col("channel_last_queried_at").isNotNull(), registry.score_channels(with_recs, now)).otherwise(
-            F.col("collection_priority")
-        ),
+    rec_stats = edges.recommendation_stats(t.recommendations()).select(F.col("channel_id").alias("id"), "nr_recommending_channels")
+    updated = (
+        registry.upsert(own, refreshed.drop("lookup_ok")).drop("nr_recommending_channels")
+        .join(langs.select("id", F.upper("predicted_lang").alias("detected")), "id", "left")
+        .join(rec_stats, "id", "left")
+        .withColumn("language_code", F.coalesce("detected", "language_code"))
+        .withColumn("nr_recommending_channels", F.coalesce("nr_recommending_channels", F.lit(0)))
+    )
+    scored = registry.as_registry_rows(updated.withColumn("collection_priority", registry.score_channels(updated, now)))
+    profiled = write_snapshot(scored, f"{out}/profiled_channels")
+    merged = registry.upsert(reg, profiled)
+    write_snapshot(
+        registry.append_new(merged, registry.discover_from_recommendations(recommended, merged)), f"{out}/channels_to_query"
     )
-    final = write_snapshot(registry.as_registry_rows(scored), f"{out}/channels_to_query")
 
     counts = cur.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("message_count"),
         F.count_if(F.col("content_type") == "photo").alias("photo_count"),
         F.count_if(F.col("content_type") == "video").alias("video_count"),
     )
-    snaps = channels.channel_snapshots(final, directory, t.participants(), t.recommendations(), counts, key, DEFAULT_RUN_ID)
+    snaps = channels.channel_snapshots(profiled, directory, t.participants(), recommended, counts, key, DEFAULT_RUN_ID)
     snaps.write.json(f"{out}/raw_channel_metadata")
-    flat = channels.flatten_channels(final, directory, t.participants(), t.recommendations(), DEFAULT_RUN_ID)
-    private = channels.private_channel_rows(final, directory, now, DEFAULT_RUN_ID)
+    flat = channels.flatten_channels(profiled, directory, t.participants(), recommended, DEFAULT_RUN_ID)
+    private = channels.private_channel_rows(profiled, directory, now, DEFAULT_RUN_ID)
     flat.unionByName(private, allowMissingColumns=True).write.parquet(f"{out}/channel_metadata")
     log = collection.query_log(
-        final.where(F.col("channel_last_queried_at").isNotNull()),
+        profiled,
         spark.createDataFrame([], "channel_id bigint, window_index int, window_start timestamp, window_end timestamp"),
         spark.createDataFrame([], "channel_id bigint, window_index int, message_offset_id int"),
         DEFAULT_OWNER, DEFAULT_RUN_ID, f"{out}/raw_channel_metadata",
     )
     write_json_records(records.encode_records(log, "query_id"), f"{out}/events/telegram.queries")
-    return final.join(chats.select(F.col("chat_id").alias("id")).distinct(), "id", "left_semi")
+    return profiled
 
 
 def comment_triage_run(spark: SparkSession, root: str, region: str = "IT", k: int = 50, min_likes: int = 1) -> DataFrame:
