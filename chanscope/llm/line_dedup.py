@@ -1,13 +1,14 @@
-"""Removing passages that repeat earlier text, found by winnowing over line hashes.
+"""Removing passages that repeat earlier text, found by winnowing over runs of words.
 
-The unit is a line, or a sentence where a line holds several.  From each document the hashes of
-short runs of units (``NOISE`` words or more) are taken, and of these only the smallest in each
-window that spans ``GUARANTEE`` words.  Equal passages select equal runs, so a passage of
-``GUARANTEE`` words or more is always noticed, and nothing below ``NOISE`` words ever is.
+From each document the hashes of all runs of ``NOISE`` words are taken, and of these only the
+smallest in each stretch of at most ``GUARANTEE`` words.  Equal passages select equal runs wherever
+they start, so a passage of ``GUARANTEE`` words or more is always noticed, and nothing below
+``NOISE`` words ever is.
 
-A noticed run that stood earlier in the corpus (by ``doc_id``, then place) is extended both ways
-for as long as each unit follows the one before it elsewhere, earlier, too.  The extended run is
-deleted; the earliest copy stays.
+Selected runs that stood earlier in the corpus (by ``doc_id``, then place) are deleted.  They follow
+each other without a gap inside a repeated passage, but may miss its first and last words.  So around
+the ends of what they cover every run is compared, and the passage goes from its first word to its
+last.  The earliest copy stays.
 """
 
 from __future__ import annotations
@@ -16,148 +17,128 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanscope.llm.tables import stored
-from chanscope.llm.text import SPACES, Words, blocks, mix
+from chanscope.llm.text import SPACES, Words, blocks, span_hashes
 
 NOISE = 25
 GUARANTEE = 50
-_ENDS = np.isin(np.arange(256), list(b".!?"))
-
-
-class Units:
-    """Lines and sentences of some texts: which words each has and a hash of them."""
-
-    def __init__(self, texts: pa.Array):
-        words = self.words = Words(texts, SPACES)
-        n = len(words)
-        last = np.zeros(n, bool)
-        if n:
-            breaks = np.concatenate(([0], np.cumsum(words.data == 0x0A)))
-            last[:-1] = breaks[words.starts[1:]] > breaks[words.ends[:-1]]
-            last |= _ENDS[words.data[words.ends - 1]]
-            full = words.first[1:] > words.first[:-1]
-            last[words.first[1:][full] - 1] = True
-        ends = np.flatnonzero(last) + 1
-        self.begin = np.concatenate(([0], ends[:-1])).astype(np.int64) if len(ends) else ends
-        self.size = ends - self.begin
-        self.first = np.searchsorted(self.begin, words.first)
-        place = np.arange(n) - np.repeat(self.begin, self.size)
-        parts = mix(words.hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        self.hash = mix(np.add.reduceat(parts, self.begin)) if n else parts
-
-    def fingerprints(self, noise: int, guarantee: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Selected runs of units: their first and last unit (in the block) and their hash."""
-        n = len(self.begin)
-        if not n:
-            return self.begin, self.begin, self.hash
-        total = np.concatenate(([0], np.cumsum(self.size)))
-        doc_end = np.repeat(self.first[1:], np.diff(self.first))
-        run_end = np.searchsorted(total, total[:-1] + noise)  # the first end with enough words
-        window_end = np.searchsorted(total, total[:-1] + guarantee)
-        is_run = run_end <= doc_end
-        joined, up_to = np.zeros(n, np.uint64), np.where(is_run, run_end, 0)
-        for k in range(int((up_to - np.arange(n)).max(initial=0))):
-            more = np.flatnonzero(np.arange(n) + k < up_to)
-            joined[more] = mix(joined[more] + self.hash[more + k])
-        joined[~is_run] = np.uint64(2**64 - 1)
-        starts = np.flatnonzero(window_end <= doc_end)
-        last_run = np.searchsorted(run_end, window_end[starts], "right") - 1
-        best = starts.copy()
-        for k in range(1, int((last_run - starts).max(initial=0)) + 1):
-            more = np.flatnonzero(starts + k <= last_run)
-            better = joined[starts[more] + k] < joined[best[more]]
-            best[more[better]] = starts[more[better]] + k
-        chosen = np.unique(best)
-        return chosen, run_end[chosen] - 1, joined[chosen]
-
-
-def _fingerprinted(docs: DataFrame, noise: int, guarantee: int) -> DataFrame:
-    """Each document's unit hashes and selected runs."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            units = Units(block.column("text"))
-            low, high, hashes = units.fingerprints(noise, guarantee)
-            at = np.searchsorted(low, units.first).astype(np.int32)
-            base = np.repeat(units.first[:-1], np.diff(at))
-            runs = pa.StructArray.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array((low - base).astype(np.int32)), pa.array((high - base).astype(np.int32))],
-                ["run", "low", "high"],
-            )
-            yield pa.RecordBatch.from_arrays(
-                [
-                    block.column("doc_id"),
-                    pa.ListArray.from_arrays(pa.array(units.first.astype(np.int32)), pa.array(units.hash.view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(at), runs),
-                ],
-                ["doc_id", "units", "runs"],
-            )
-
-    schema = "doc_id long, units array<long>, runs array<struct<run: long, low: int, high: int>>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
-
-
-def _repeats(rows: DataFrame, key: str, place: str) -> DataFrame:
-    """Rows whose ``key`` occurs more than once, with whether they are ``later`` than the first."""
-    at = F.struct("doc_id", place)
-    first = rows.groupBy(key).agg(F.min(at).alias("first_at"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(first, key).withColumn("later", at > F.col("first_at")).drop("first_at")
-
-
-def _without(texts: pa.Array, runs: list, follows: list) -> tuple[list[str], list[int]]:
-    """Each text without its noticed runs and their extensions, and the number of words taken out."""
-    units = Units(texts)
-    words, held = units.words, units.words.data.tobytes()
-    out, removed = [], []
-    for i in range(len(texts)):
-        low, high = int(units.first[i]), int(units.first[i + 1])
-        begin, end = int(words.at[i]), int(words.at[i + 1])
-        gone = np.zeros(high - low, bool)
-        if runs[i]:
-            joined = np.zeros(high - low + 1, bool)  # whether a unit belongs to the same run as the one before
-            joined[np.asarray(follows[i] or [], np.int64)] = True
-            for run in runs[i]:
-                joined[run["low"] + 1 : run["high"] + 1] = True
-            group = np.cumsum(~joined[:-1])
-            noticed = np.unique(group[[run["low"] for run in runs[i]]])
-            gone = np.isin(group, noticed)
-        if not gone.any():
-            out.append(held[begin:end].decode())
-            removed.append(0)
-            continue
-        starts = np.append(words.starts[units.begin[low:high]], end)
-        parts = [held[begin : starts[0]], *(held[starts[k] : starts[k + 1]] for k in np.flatnonzero(~gone).tolist())]
-        out.append(b"".join(parts).decode())
-        removed.append(int(units.size[low:high][gone].sum()))
-    return out, removed
+
+
+def _left(words: Words) -> np.ndarray:
+    """For each word, how many words its text has from there on."""
+    return np.repeat(words.first[1:], words.counts) - np.arange(len(words))
+
+
+def selected_runs(words: Words, noise: int, among: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``noise`` words that have the smallest hash of some ``among`` neighbours: first word and hash."""
+    left = _left(words)
+    at = np.flatnonzero(left >= noise)
+    hashes = span_hashes(words.hashes, at, at + noise)
+    best, width = np.arange(len(at)), 1
+    while width < among:  # best[i] is the smallest of the ``width`` runs from i on
+        step = min(width, among - width)
+        here, there = best[:-step], best[step:]
+        best, width = np.where(hashes[there] < hashes[here], there, here), width + step
+    chosen = np.unique(best[left[at[: len(best)]] >= noise + among - 1])
+    return at[chosen], hashes[chosen]
+
+
+def _covered(words: Words, spans: pa.Array) -> np.ndarray:
+    """Which words lie in the spans listed for their text; spans may reach beyond the text."""
+    counts = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
+    begin, end = np.repeat(words.first[:-1], counts), np.repeat(words.first[1:], counts)
+    held = spans.flatten()
+    depth = np.zeros(len(words) + 1, np.int64)
+    np.add.at(depth, np.clip(begin + held.field("low").to_numpy(), begin, end), 1)
+    np.add.at(depth, np.clip(begin + held.field("high").to_numpy(), begin, end), -1)
+    return np.cumsum(depth)[:-1] > 0
+
+
+def _rows(block: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    owner = np.searchsorted(words.first, at, "right") - 1
+    columns = [block.column("doc_id").take(pa.array(owner)), pa.array(hashes.view(np.int64)), pa.array((at - words.first[owner]).astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "run", "low"])
+
+
+RUNS = "doc_id long, run long, low int"
+
+
+def _repeats(runs: DataFrame) -> DataFrame:
+    """Runs that occur more than once, with the place where each stands first."""
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "low")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return runs.join(first, "run")
+
+
+def _without(texts: pa.Array, cuts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each text without the words in its cuts and the white space after them, and how many words went."""
+    words = Words(texts, SPACES)
+    gone = _covered(words, cuts)
+    upto = np.append(words.starts[1:], len(words.data))
+    last = words.first[1:][words.counts > 0]
+    upto[last - 1] = words.at[1:][words.counts > 0]
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    np.add.at(edges, words.starts[gone], 1)
+    np.add.at(edges, upto[gone], -1)
+    kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    at = np.concatenate(([0], np.cumsum(kept)))[words.at]
+    left = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(words.data[kept])])
+    return left.cast(pa.string()), np.diff(np.concatenate(([0], np.cumsum(gone)))[words.first])
 
 
 def remove_repeated_passages(docs: DataFrame, noise: int = NOISE, guarantee: int = GUARANTEE) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without passages that repeat earlier text.
 
-    Adds ``removed_words``.  White space after a deleted line goes with it.  Documents stay in the
-    table even if nothing is left of their text.  Null texts stay null; rows with a null ``doc_id``
-    have no place in the order and stay as they are.
+    Adds ``removed_words``.  White space after a deleted passage goes with it.  Where a text goes on
+    repeating itself without a pause, its first ``noise`` words stay.  Documents stay in the table even
+    if nothing is left of their text.  Null texts stay null; rows with a null ``doc_id`` have no place
+    in the order and stay as they are.
     """
+
+    among = min(noise, guarantee - noise + 1)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words = Words(block.column("text"), SPACES)
+            yield _rows(block, words, *selected_runs(words, noise, among))
+
+    def look_closely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words = Words(block.column("text"), SPACES)
+            at = np.flatnonzero(_covered(words, block.column("_near")) & (_left(words) >= noise))
+            yield _rows(block, words, at, span_hashes(words.hashes, at, at + noise))
+
     keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    units = stored(_fingerprinted(keyed, noise, guarantee), "line-units")
-    runs = stored(_repeats(units.select("doc_id", F.inline("runs")), "run", "low"), "line-runs")
-    involved = runs.select("doc_id").distinct()
-    pairs = (
-        units.join(involved, "doc_id")
-        .select("doc_id", F.posexplode(F.transform("units", lambda u, i: F.when(i > 0, F.xxhash64(u, F.get("units", i - 1))))).alias("place", "pair"))
-        .where("pair is not null")
+    repeated = stored(_repeats(stored(keyed.mapInArrow(select, RUNS), "selected-runs")), "repeated-runs")
+    later = F.struct("doc_id", "low") > F.col("first")
+    order = Window.partitionBy("doc_id").orderBy("low")
+    ends = (
+        repeated.where(later)
+        .select("run", (F.col("low") - F.lag("low").over(order)).alias("before"), (F.lead("low").over(order) - F.col("low")).alias("after"))
+        .groupBy("run")
+        .agg(*(F.max(F.when(F.coalesce(F.col(x) > noise, F.lit(True)), among - 1).otherwise(0)).alias(x) for x in ("before", "after")))
+        .where("before + after > 0")
     )
-    follows = _repeats(pairs, "pair", "place").where("later").groupBy("doc_id").agg(F.collect_list("place").alias("_follows"))
-    cuts = (
-        runs.where("later").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("_runs"))
-        .join(follows, "doc_id", "left")
+    near = (
+        repeated.join(ends, "run")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct((F.col("low") - F.col("before")).alias("low"), (F.col("low") + F.col("after") + 1).alias("high"))).alias("_near"))
         .withColumnRenamed("doc_id", "_doc")
         .hint("merge")
     )
+    close = stored(keyed.join(near, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "_near").mapInArrow(look_closely, RUNS), "close-runs")
+    # A run that overlaps its own first copy only loses what lies beyond that copy.
+    begin = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("low", F.col("first.low") + noise)).otherwise(F.col("low"))
+    cuts = (
+        repeated.unionByName(_repeats(close))
+        .where(later)
+        .groupBy(F.col("doc_id").alias("_doc"))
+        .agg(F.collect_list(F.struct(begin.alias("low"), (F.col("low") + noise).alias("high"))).alias("_cuts"))
+        .hint("merge")
+    )
     columns = docs.columns
     rows = docs.join(cuts, F.col("doc_id").cast("long") == F.col("_doc"), "left").drop("_doc")
 
@@ -166,8 +147,8 @@ def remove_repeated_passages(docs: DataFrame, noise: int = NOISE, guarantee: int
             missing = batch.column("text").is_null()
             done = 0
             for block in blocks([batch]):
-                texts, removed = _without(block.column("text"), block.column("_runs").to_pylist(), block.column("_follows").to_pylist())
-                text = pa.array(texts, pa.string(), mask=missing.slice(done, len(block)).to_numpy(zero_copy_only=False))
+                text, removed = _without(block.column("text"), block.column("_cuts"))
+                text = pc.if_else(missing.slice(done, len(block)), pa.scalar(None, pa.string()), text)
                 done += len(block)
                 held = [text if c == "text" else block.column(c) for c in columns]
                 yield pa.RecordBatch.from_arrays([*held, pa.array(removed, pa.int64())], [*columns, "removed_words"])

@@ -61,7 +61,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of ``values[start:end]`` for each span; spans ascend and don't overlap.
+    """A hash of ``values[start:end]`` for each span; starts and ends both ascend.
 
     It is a polynomial in the values, taken from running sums, so that its cost follows the
     bytes and not the number of spans.  Long inputs are taken in segments of whole spans.

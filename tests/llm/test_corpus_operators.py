@@ -139,6 +139,22 @@ def test_repeated_passages_go_and_clean_text_stays(spark):
     assert found[3].text == ""
 
 
+def test_repeated_passages_inside_sentences_go_whole(spark):
+    # Texts made up for the test: numbered words, in sentences that the passage starts and ends within.
+    def words(name, n):
+        return " ".join(f"{name}{i}" + "." * (i % 17 == 16) for i in range(n))
+
+    passage = words("shared", 120).split(" ")
+    rows, left = [(0, f"{words('first', 30)} {' '.join(passage)} {words('last', 30)}")], {}
+    for k in range(1, 60):
+        rows.append((k, f"{words(f'a{k}x', k)} {' '.join(passage[k : k + 50 + k % 9])} {words(f'b{k}x', 40)}"))
+        left[k] = f"{words(f'a{k}x', k)} {words(f'b{k}x', 40)}"
+    rows.append((60, "on and " * 100))
+    found = by_id(line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {k: found[k].text for k in left} == left and found[0].text == rows[0][1]
+    assert found[60].text.split() == ("on and " * 13).split()[:25] and found[60].removed_words == 175
+
+
 def test_quality_counts_equal_plain_python(odd):
     found = by_id(quality.quality_rules(odd, PIECE))
     for i, text in enumerate(ODD):
