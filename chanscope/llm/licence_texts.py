@@ -31,8 +31,30 @@ NOTICES = {
         "option) any later version.",
         "licensed under the GNU General Public License, version 3",
     ],
-    "lgpl-3": ["licensed under the GNU Lesser General Public License, version 3"],
-    "agpl-3": ["licensed under the GNU Affero General Public License, version 3"],
+    "lgpl-2": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+        "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at "
+        "your option) any later version.",
+        "licensed under the GNU Library General Public License, version 2",
+    ],
+    "lgpl-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version.",
+        "licensed under the GNU Lesser General Public License, version 2.1",
+    ],
+    "lgpl-3": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 3 of the License, or (at "
+        "your option) any later version.",
+        "licensed under the GNU Lesser General Public License, version 3",
+    ],
+    "agpl-3": [
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation; either version 3 of the License, or (at "
+        "your option) any later version.",
+        "licensed under the GNU Affero General Public License, version 3",
+    ],
     "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "

@@ -1,6 +1,6 @@
-"""Finding licences in texts by matching them against licence notices.
+"""Finding licences in texts by matching them against licence notices and paragraphs of full licences.
 
-All notices share one generalised suffix automaton over their words.  Reading a text through it
+All of them, called notices here, share one generalised suffix automaton over their words.  Reading a text through it
 gives, at every word, the longest run up to there that occurs in some notice.  Long runs are chained
 in the order they have in a notice, so an edited notice is still found by the share of it that
 the chain covers.
@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanscope.llm.licence_texts import NOTICES, PHRASES
+from chanscope.llm.licence_wording import FULL_TEXTS
 from chanscope.llm.text import ASCII_PUNCTUATION, Words, blocks
 
 LONG = 4
 COVERED = 0.8
+#: Shorter paragraphs of a full licence, mostly headings, say nothing by themselves.
+PARAGRAPH_WORDS = 12
 
 
 class NoticeAutomaton:
@@ -173,7 +176,10 @@ class Scanner:
 
 @lru_cache(maxsize=1)
 def _scanner() -> Scanner:
-    return Scanner(NOTICES, PHRASES)
+    notices = {label: list(held) for label, held in NOTICES.items()}
+    for label, text in FULL_TEXTS.items():
+        notices[label] += [p for p in text.split("\n\n") if len(p.split()) >= PARAGRAPH_WORDS]
+    return Scanner(notices, PHRASES)
 
 
 def scan(docs: DataFrame) -> DataFrame:

@@ -243,6 +243,33 @@ def test_licences(spark):
     assert found[3].n_words == 0 and found[3].first_word is None
 
 
+def test_licence_headers_and_paragraphs(spark):
+    gnu = (
+        "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+        "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    quoted = [
+        ("agpl-3", gnu.format("program", "Affero ", 3)),
+        ("lgpl-2.1", gnu.format("library", "Lesser ", "2.1")),
+        ("lgpl-3", gnu.format("program", "Lesser ", 3)),
+        ("gpl-3", gnu.format("program", "", 3)),
+        ("gpl-2", gnu.format("program", "", 2)),
+        ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+        ("bsd", "Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote products "
+                "derived from this software without specific prior written permission."),
+        ("isc", 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
+                "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, "
+                "OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+                "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
+        ("mpl-2", "You may not remove or alter the substance of any license notices (including copyright notices, patent notices, disclaimers "
+                  "of warranty, or limitations of liability) contained within the Source Code Form of the Covered Software, except that You may "
+                  "alter any license notices to the extent required to remedy known factual inaccuracies."),
+    ]
+    rows = [(i, f"{STORY}{text} {STORY}") for i, (_, text) in enumerate(quoted)]
+    found = by_id(licences.scan(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].labels for i in range(len(quoted))] == [label for label, _ in quoted]
+
+
 def test_fingerprints(odd):
     found = by_id(fingerprints.compare_texts(odd.withColumnRenamed("lang", "other"), "text", ["other"]))
     assert found[9].fingerprint == found[10].fingerprint and found[0].fingerprint == found[1].fingerprint == ""
