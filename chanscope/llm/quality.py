@@ -3,7 +3,7 @@
 A tokeniser trained on ordinary prose spends few tokens on it.  Lists of codes, markup, shouting
 or broken encodings need more tokens a character or fall back to single bytes; text that repeats
 itself draws on few distinct tokens.  What is ordinary differs by language, so the accepted band of
-each measure is taken from the middle half of the language's own documents.
+each measure is taken from the middle half of the language's own documents, copies counted once.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 SCHEMA = (
-    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "doc_id long, lang string, text_key long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "chars_per_token double, byte_share double, token_entropy double"
 )
 
@@ -102,6 +102,7 @@ def measure(docs: DataFrame, model: str) -> DataFrame:
                 [
                     block.column("doc_id"),
                     block.column("lang"),
+                    block.column("text_key"),
                     pa.array(words.counts),
                     pa.array(chars),
                     pa.array(_sums(table[words.data], words.at)),
@@ -115,7 +116,8 @@ def measure(docs: DataFrame, model: str) -> DataFrame:
             )
 
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), lang.alias("lang"), "text").mapInArrow(run, SCHEMA)
+    key = F.xxhash64("text").alias("text_key")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), lang.alias("lang"), key, "text").mapInArrow(run, SCHEMA)
 
 
 def quality_rules(docs: DataFrame, model: str, width: float = 3.0, settled: int = 100) -> DataFrame:
@@ -123,14 +125,15 @@ def quality_rules(docs: DataFrame, model: str, width: float = 3.0, settled: int
 
     ``base_failed`` marks texts of under 20 words or with over 30 % of their words in repeated runs.
     ``kept`` also needs each fertility measure within ``width`` times the middle half's spread of
-    that half, among the documents of the same ``lang`` (null is a language of its own) that pass the
+    that half, among the distinct texts of the same ``lang`` (null is a language of its own) that pass the
     base rules.  Measures of short texts scatter more, so their bands are wider: twice as wide at
     ``settled / 3`` words.  A language without such documents has no bands.  Null and empty texts fail.
     """
     measured = stored(measure(docs, model), "quality")
     base: Column = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = measured.withColumn("base_failed", base).withColumn("lang", F.coalesce("lang", F.lit("")))
-    bands = measured.where("not base_failed").groupBy("lang").agg(
+    distinct = measured.where("not base_failed").groupBy("lang", "text_key").agg(*(F.min(m).alias(m) for m in MEASURES))
+    bands = distinct.groupBy("lang").agg(
         *(F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias(f"{m}_band") for m in MEASURES)
     )
     fits = F.lit(True)

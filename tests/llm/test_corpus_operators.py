@@ -169,6 +169,14 @@ def test_quality_counts_equal_plain_python(odd):
         assert r.base_failed == (len(words) < 20 or 100 * len(marked) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_copies_leave_the_quality_bands_alone(sample):
+    english = sample.where("lang = 'en'").select("doc_id", "text", "lang")
+    alone = {k: r.kept for k, r in by_id(quality.quality_rules(english, PIECE)).items()}
+    copied = english.where("length(text) > 1000").orderBy("doc_id").limit(1).selectExpr("explode(sequence(-3000, -1)) AS doc_id", "text", "lang")
+    found = by_id(quality.quality_rules(english.unionByName(copied), PIECE))
+    assert sum(alone.values()) > 100 and {k: found[k].kept for k in alone} == alone
+
+
 def test_packing_is_gapless_and_whole(odd):
     pieces = packing.pack_documents(odd, WORD, 1, 64).toPandas()
     placed = pieces.sort_values(["sequence_id", "offset"])
