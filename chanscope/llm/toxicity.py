@@ -24,9 +24,8 @@ from chanscope.llm.text import ASCII_PUNCTUATION, Words, blocks, byte_values, mi
 
 #: Labelled examples of each class that the index may hold.
 EXAMPLES = 2_500
-TERMS = 512
-#: Least share of the labels' variance that a term explains alone; common words of any text explain less.
-TELLING = 0.01
+#: Chi-squared from which a term tells the labels apart; chance alone reaches it once in 10,000 terms.
+SIGNIFICANT = 15
 STEMS = (6, 7)
 
 
@@ -70,8 +69,8 @@ class Vocabulary:
         return text, term, weight / length[text]
 
 
-def choose_terms(texts: pa.Array, toxic: np.ndarray, most: int = TERMS) -> np.ndarray:
-    """The terms whose presence tells the labels apart best, by the chi-squared statistic."""
+def choose_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """All terms whose presence tells the labels apart, by the chi-squared statistic."""
     hashes, owner, _ = terms(texts)
     held = pd.DataFrame({"term": hashes, "text": owner}).drop_duplicates()
     held["toxic"] = toxic[held["text"]]
@@ -80,8 +79,7 @@ def choose_terms(texts: pa.Array, toxic: np.ndarray, most: int = TERMS) -> np.nd
     a, df = counts["sum"].to_numpy(float), counts["count"].to_numpy(float)
     expected = df * t / n
     chi = (a - expected) ** 2 / np.maximum(expected * (1 - t / n) * (1 - df / n), 1e-9)
-    good = np.flatnonzero((df >= 3) & (chi > TELLING * n))
-    return counts.index.to_numpy(np.uint64)[good[np.argsort(-chi[good], kind="stable")[:most]]]
+    return counts.index.to_numpy(np.uint64)[(df >= 3) & (chi > SIGNIFICANT)]
 
 
 class BlockMaxIndex:

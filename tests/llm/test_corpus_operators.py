@@ -210,6 +210,15 @@ def test_toxicity_on_held_out_documents(spark, sf001, sample, odd):
     assert toxicity.learn(sample, labels.where("toxic = 0")) is None
 
 
+def test_every_telling_term_is_chosen():
+    # Made-up words, each in under 2 % of the toxic texts and in no other.
+    toxic = np.arange(5_000) % 2 == 1
+    texts = [" ".join(f"{chr(97 + k)}x{i // 2 % 60}" for k in range(10)) if i % 2 else "plain words" for i in range(5_000)]
+    chosen = toxicity.choose_terms(pa.array(texts, pa.large_string()), toxic)
+    rare = toxicity.terms(pa.array([" ".join(f"{chr(97 + k)}x{n}" for k in range(10) for n in range(60))], pa.large_string()))[0]
+    assert len(rare) == 600 and np.isin(rare, chosen).all()
+
+
 def test_pruned_search_finds_the_nearest_examples():
     random = np.random.default_rng(2)
     weights = np.where(random.random((300, 20)) < 0.2, random.random((300, 20)), 0)
