@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm import bpe, languages, licences, line_dedup, near_duplicates, packing, quality, token_files, toxicity
+from chanscope.llm import bpe, centroids, infilling, languages, licences, line_dedup, near_duplicates, packing, personal_data, quality, token_files, toxicity
 from chanscope.session import new_output_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -84,3 +84,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names or quotes."""
     return licences.scan(documents(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster after ten rounds of k-means with eight centroids."""
+    found = centroids.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    fingerprint = F.sha2(F.array_join("centroid", ","), 256)
+    return found.withColumn("centroid_sha256", fingerprint).drop("centroid")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the documents for infilling, and restore them from what was written."""
+    restored = infilling.restore(infilling.fill_in_middle(documents(spark, folder)))
+    return restored.where("restored_sha256 is not null").select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document."""
+    docs = documents(spark, folder)
+    return personal_data.find(docs, personal_data.learn(docs), keep=["doc_id"])
