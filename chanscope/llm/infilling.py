@@ -26,6 +26,9 @@ PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 FORMS = {"psm": (0, 2, 1), "spm": (2, 0, 1)}
 MARKS = np.array([PREFIX.encode(), MIDDLE.encode(), SUFFIX.encode()], object)
 PIECE_UNITS = 4096
+#: Two passes share a task, so each works on little at a time.
+BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 512
 
 
 def _draws(ids: list, seed: int) -> np.ndarray:
@@ -100,9 +103,7 @@ def _pieces(block: pa.RecordBatch, seed: int, rate: int, spm: int, size: int, fi
 def _digested(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
     """Batches of sorted pieces with a column more: at each document's last piece, its texts' SHA-256."""
     current, seen, state = None, 0, hashlib.sha256()
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in (b.slice(i, BLOCK_ROWS) for b in batches for i in range(0, len(b), BLOCK_ROWS)):
         key = np.stack([batch.column(c).to_numpy() for c in ("task", "row")], axis=1)
         starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(axis=1)))
         data, at = raw_bytes(as_large(batch.column("text")))
@@ -139,7 +140,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 42, rate: int = 50, spm: int = 8
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, task = 0, TaskContext.get().partitionId()
-        for block in blocks(batches):
+        for block in blocks(batches, size=BLOCK_BYTES):
             pieces = _pieces(block, seed, rate, spm, piece_units, done)
             done += len(block)
             yield pieces.append_column("task", pa.array(np.full(len(pieces), task, np.int32)))
