@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from chanscope.functions import months
 from chanscope.functions.hashing import hmac_sha256_hex, sha256_hex, uuid_text
+from chanscope.session import new_output_dir
+from chanscope.sources.state import write_snapshot
 
 MESSAGE_KEY = ["channel_id", "id"]
 
@@ -24,29 +26,65 @@ MESSAGE_KEY = ["channel_id", "id"]
 CONTENT_TYPES = ["text", "photo", "video", "document", "audio", "voice", "sticker", "poll", "geo"]
 
 
+# Up to this many messages with undecided ties, their keys are sent to every task.
+MAX_BROADCAST_TIES = 1_000_000
+
+
 def latest_versions(messages: DataFrame, columns: Sequence[str] | None = None, with_copies: bool = False) -> DataFrame:
     """One row per ``(channel_id, id)``: the row with the latest ``captured_at``, then most views.
 
-    Only ``columns`` (all by default) are carried through the shuffle.  With
-    ``with_copies`` a ``copies`` column counts the captured rows of the message.
-    The reduction is an aggregation (the maximum of a struct led by the ordering
-    fields), so every map task combines the captures of a message before the
-    shuffle: even a message captured millions of times reaches the shuffle as one
-    row per map task, and the shuffle is spread over message keys, not channels.
+    Rows still tied are compared by their other columns in table order; the greater value in the first
+    column that differs wins, and null is least.  So every job sees the same capture of a message, whichever
+    ``columns`` (all by default) it asks for.  With ``with_copies`` a ``copies`` column counts the captured
+    rows of the message.
+
+    The reduction is an aggregation (the maximum of a struct in the order of comparison), so every
+    map task combines the captures of a message before the shuffle: even a message captured millions
+    of times reaches the shuffle as one row per map task, and the shuffle is spread over message keys, not
+    channels.  Columns after the last one asked for cannot matter and stay behind.  Texts that are only
+    needed for comparison are fetched for undecided messages alone.
     """
     wanted = list(dict.fromkeys(c for c in (columns or messages.columns) if c not in MESSAGE_KEY))
-    order = ["captured_at", "views"]
-    payload = order + [c for c in wanted if c not in order]
-    # Struct order puts null views first, so null counts as the fewest views.  Rows
-    # equal in both are exact copies or interchangeable captures.
-    aggs = [F.max(F.struct(*[F.col(c) for c in payload])).alias("_v")]
+    first = ["captured_at", "views"]
+    others = [c for c in messages.columns if c not in (*MESSAGE_KEY, *first)]
+    last = max((others.index(c) for c in wanted if c not in first), default=-1)
+    payload = first + others[: last + 1]
+    if "text" in payload and "text" not in wanted:
+        return _latest_without_texts(messages, wanted, payload, with_copies)
+    aggs = [F.max(F.struct(*payload)).alias("_v")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).cast("int").alias("copies"))
     reduced = messages.groupBy(*MESSAGE_KEY).agg(*aggs)
-    out = [F.col(k) for k in MESSAGE_KEY] + [F.col(f"_v.{c}").alias(c) for c in wanted]
+    return reduced.select(*MESSAGE_KEY, *[F.col(f"_v.{c}").alias(c) for c in wanted], *(["copies"] if with_copies else []))
+
+
+def _latest_without_texts(messages: DataFrame, wanted: list[str], payload: list[str], with_copies: bool) -> DataFrame:
+    """The same rows when texts could break ties but are not asked for.
+
+    Columns before the text decide first.  Among what is left, the greatest and the smallest hash of the
+    columns behind the text differ exactly if the text has a say; only those messages are compared in full.
+    """
+    before = payload[: payload.index("text")]
+    behind = [c for c in wanted if c not in before]
+    mark = F.xxhash64(*behind)
+    aggs = [
+        F.max(F.struct(*before, mark.alias("_mark"), *behind)).alias("_v"),
+        F.max(F.struct(*before, F.bitwise_not(mark).alias("_mark"))).alias("_w"),
+    ]
     if with_copies:
-        out.append(F.col("copies"))
-    return reduced.select(*out)
+        aggs.append(F.count(F.lit(1)).cast("int").alias("copies"))
+    reduced = messages.groupBy(*MESSAGE_KEY).agg(*aggs).select(
+        *MESSAGE_KEY, *[F.col(f"_v.{c}").alias(c) for c in wanted], *(["copies"] if with_copies else []),
+        (F.col("_v._mark") != F.bitwise_not("_w._mark")).alias("_tied"),
+    )
+    reduced = write_snapshot(reduced, new_output_dir(messages.sparkSession, "message_versions"))
+    decided, tied = reduced.where(~F.col("_tied")).drop("_tied"), reduced.where("_tied").select(*MESSAGE_KEY)
+    undecided = tied.count()
+    if not undecided:
+        return decided
+    keys = F.broadcast(tied) if undecided <= MAX_BROADCAST_TIES else tied
+    compared = latest_versions(messages.join(keys, MESSAGE_KEY, "left_semi"), [*wanted, "text"], with_copies)
+    return decided.unionByName(compared.drop("text"))
 
 
 def shared_websites(messages: DataFrame) -> DataFrame:
@@ -55,7 +93,7 @@ def shared_websites(messages: DataFrame) -> DataFrame:
     A message counts once for each host it names.  The platform's own ``t.me`` is left out.
     """
     addresses = F.concat_ws("\n", F.col("text"), F.col("web_page.url"))
-    hosts = F.regexp_extract_all(addresses, F.lit(r"(?i)https?://([\p{L}\p{Nd}.-]+)"), F.lit(1))
+    hosts = F.regexp_extract_all(addresses, F.lit(r"(?i)https?://(?=([\p{L}\p{Nd}.-]+))"), F.lit(1))
     named = F.array_distinct(F.transform(hosts, lambda h: F.regexp_replace(F.regexp_replace(F.lower(h), r"\.+$", ""), r"^www\.", "")))
     rows = ordinary(messages).select("channel_id", "date", "fwd_from_channel_id", F.explode(named).alias("host"))
     return rows.where(~F.col("host").isin("", "t.me")).groupBy("host").agg(

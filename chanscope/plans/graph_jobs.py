@@ -20,12 +20,19 @@ from chanscope.sources.tables import Tables
 FORWARD_MESSAGE_COLUMNS = ["date", "is_service", "fwd_from_channel_id"]
 EDGE_MESSAGE_COLUMNS = [*FORWARD_MESSAGE_COLUMNS, "text"]
 
-# The current version of each message: latest capture, then most views.
+# The current version of each message: latest capture, then most views, then the other columns in table order.
 CURRENT_MESSAGES_SQL = """
 current_messages AS (
   SELECT * FROM channel_messages
   QUALIFY row_number() OVER (PARTITION BY channel_id, id
-                             ORDER BY captured_at DESC, views DESC NULLS LAST) = 1
+                             ORDER BY captured_at DESC, views DESC NULLS LAST, date DESC, is_service DESC,
+                               from_user_id DESC NULLS LAST, content_type DESC NULLS LAST, text DESC NULLS LAST,
+                               fwd_from_channel_id DESC NULLS LAST, fwd_from_message_id DESC NULLS LAST,
+                               fwd_date DESC NULLS LAST, reply_to_msg_id DESC NULLS LAST, forwards DESC NULLS LAST,
+                               edit_date DESC NULLS LAST, service_action DESC NULLS LAST, web_page IS NOT NULL DESC,
+                               web_page.page_id DESC NULLS LAST, web_page.url DESC NULLS LAST,
+                               web_page.site_name DESC NULLS LAST, web_page.title DESC NULLS LAST,
+                               web_page.description DESC NULLS LAST) = 1
 )"""
 
 FORWARD_EDGES_SQL = f"""

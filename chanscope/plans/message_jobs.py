@@ -41,10 +41,15 @@ UNION ALL SELECT channel_id, id, 'flat' FROM current_messages WHERE NOT is_servi
 
 SHARED_WEBSITES_SQL = f"""
 WITH {CURRENT_MESSAGES_SQL},
+parts AS (
+  SELECT channel_id, id, date, fwd_from_channel_id, string_split(concat_ws(chr(10), text, web_page.url), '://') AS p
+  FROM current_messages WHERE NOT is_service
+),
 found AS (
   SELECT channel_id, id, date, fwd_from_channel_id,
-         unnest(regexp_extract_all(concat_ws(chr(10), text, web_page.url), '(?i)https?://([\\p{{L}}\\p{{Nd}}.-]+)', 1)) AS address
-  FROM current_messages WHERE NOT is_service
+         unnest(list_transform(range(2, len(p) + 1), lambda i: CASE WHEN regexp_matches(p[i - 1], '(?i)https?$')
+                                                          THEN regexp_extract(p[i], '^[\\p{{L}}\\p{{Nd}}.-]+') END)) AS address
+  FROM parts
 ),
 named AS (
   SELECT DISTINCT channel_id, id, date, fwd_from_channel_id,
