@@ -74,6 +74,32 @@ def snowball(seeds: DataFrame, edge_pairs: DataFrame, work_dir: str, max_hops: i
     return spark.read.parquet(levels_path).select("id", F.col("distance").cast("int").alias("distance"))
 
 
+def settled_distances(nodes: DataFrame, edge_pairs: DataFrame, work_dir: str) -> DataFrame:
+    """The least of each node's own distance and any parent's settled distance plus one.
+
+    ``nodes`` has (id, distance), null where unknown; only its ids take part.  Each round offers the distances
+    that the last one improved to their children, until nothing improves.  Ids that no distance reaches
+    are left out.
+    """
+    spark = nodes.sparkSession
+    rounds, step = f"{work_dir}/rounds", 0
+    members = nodes.select("id")
+    edge_pairs.select(*EDGE_COLUMNS).join(members.withColumnRenamed("id", "child_id"), "child_id", "left_semi").write.parquet(f"{work_dir}/edges")
+    stored_edges = spark.read.parquet(f"{work_dir}/edges")
+    nodes.where("distance is not null").select("id", F.col("distance").cast("int").alias("distance")).write.parquet(f"{rounds}/step=0")
+    while not (latest := spark.read.parquet(f"{rounds}/step={step}")).isEmpty():
+        best = spark.read.parquet(rounds).groupBy("id").agg(F.min("distance").alias("best"))
+        offered = (
+            latest.join(stored_edges, latest["id"] == stored_edges["parent_id"])
+            .groupBy(F.col("child_id").alias("id"))
+            .agg((F.min("distance") + 1).alias("distance"))
+        )
+        step += 1
+        improved = offered.join(best, "id", "left").where("best is null or distance < best").select("id", "distance")
+        improved.write.parquet(f"{rounds}/step={step}")
+    return spark.read.parquet(rounds).groupBy("id").agg(F.min("distance").alias("distance"))
+
+
 def labelled_reach(seeds: DataFrame, edge_pairs: DataFrame, work_dir: str, max_hops: int) -> DataFrame:
     """Breadth-first search from labelled seed sets, one search per label, all at once.
 

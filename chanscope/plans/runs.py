@@ -5,6 +5,7 @@
 * :func:`message_collection_run` collects the next channels' new messages in
   monthly windows, exports them pseudonymised, folds their edges into the stored
   edge tables, registers discoveries and advances the cursors.
+* :func:`collection_campaign` serves channels and follows every discovery until none is left.
 * :func:`channel_profiling` turns discovery events into profiled, scored registry
   rows with snapshots, flat metadata and an audit log.
 * :func:`comment_triage_run` routes, labels, thumbnails, unifies, archives and
@@ -16,12 +17,14 @@ returns a small summary of what it did.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.operators import channels, collection, comments, edges, graph, language, messages, moderation, privacy, registry
+from chanscope.operators import campaign, channels, collection, comments, edges, graph, language, messages, moderation, privacy, registry
 from chanscope.plans import graph_jobs
-from chanscope.plans.common import DEFAULT_KEY, DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, now_col
+from chanscope.plans.common import DEFAULT_KEY, DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, current_messages, extend_pseudonym_map, now_col
 from chanscope.session import ensure_utc, new_output_dir
 from chanscope.sources import records
 from chanscope.sources.archive import archive_csv, store_files
@@ -98,13 +101,7 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
     routed.write.partitionBy("destination").parquet(f"{out}/messages")
     flat = messages.flatten_messages(placed, DEFAULT_RUN_ID)
     write_snapshot(flat, f"{out}/flat_messages")
-    write_snapshot(
-        privacy.update_anonymisation_map(
-            spark.createDataFrame([], "original string, anonymised string"),
-            privacy.originals(messages.new_messages(clear, chosen_reg, now), ["from_user_id"]), key,
-        ),
-        new_output_dir(spark, "anonymisation_map"),
-    )
+    extend_pseudonym_map(spark, root, privacy.originals(messages.new_messages(clear, chosen_reg, now), ["from_user_id"]), key)
 
     links = edges.channel_links(placed)
     resolved = edges.resolve_link_targets(links, reg, t.directory())
@@ -145,6 +142,74 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
     )
 
 
+def collection_campaign(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, key: str = DEFAULT_KEY) -> DataFrame:
+    """Serve every queued, stale or new channel and all that they lead to, until none is left.
+
+    Writes, in this order: the collected messages with pseudonymous senders, both edge tables over all read
+    messages, one discovery event for each new channel, the registry with new counters, distances, priorities
+    and cursors, and the queue without the served channels.  Returns one row per registered channel.
+    """
+    ensure_utc(spark)
+    t = Tables(spark, root)
+    out = new_output_dir(spark, "collection_campaign")
+    clock = now_col(now)
+    reg, directory, recommended = t.registry(), t.directory(), t.recommendations()
+    states = write_snapshot(campaign.channel_states(reg, t.queue(), directory, clock), f"{out}/channel_states")
+
+    read = campaign.readable(current_messages(t, graph_jobs.EDGE_MESSAGE_COLUMNS), states, clock)
+    stats = write_snapshot(edges.edge_stats(read), f"{out}/possible_edges")
+    forward, link = campaign.resolved_edges(stats, reg, directory)
+    kinds = write_snapshot(campaign.kinds_of_edges(forward, link, recommended), f"{out}/possible_edge_kinds")
+    final = write_snapshot(campaign.registered_in_the_end(states, kinds, f"{out}/discovery"), f"{out}/registered")
+    mine = states.join(final, "id", "left_semi")
+    parents = final.withColumnRenamed("id", "linking_channel_id")
+    kinds = kinds.join(final.withColumnRenamed("id", "parent_id"), "parent_id", "left_semi")
+
+    served = mine.where("serves").select(F.col("id").alias("channel_id"), F.coalesce("cursor", F.lit(0)).alias("_cursor"))
+    collected = latest_of(t, served).where((F.col("date") < clock) & (F.col("id") > F.col("_cursor"))).drop("_cursor")
+    extend_pseudonym_map(spark, root, privacy.originals(collected, ["from_user_id"]), key)
+    stored = write_snapshot(privacy.pseudonymise(collected, ["from_user_id"], key), f"{out}/messages")
+    write_snapshot(forward.join(parents, "linking_channel_id", "left_semi"), f"{out}/message_forward_links")
+    write_snapshot(link.join(parents, "linking_channel_id", "left_semi"), f"{out}/message_url_links")
+
+    found = campaign.discovered_rows(final.join(reg.select("id"), "id", "left_anti"), kinds, directory, recommended)
+    extended = registry.append_new(reg, found)
+    nodes = extended.select("id", F.col("distance_from_core").alias("distance"))
+    distances = graph.settled_distances(nodes, kinds.select(*graph.EDGE_COLUMNS).distinct(), f"{out}/distances")
+    last_read = stored.groupBy(F.col("channel_id").alias("id")).agg(F.max("id").alias("_last"))
+    updated = (
+        extended.drop("distance_from_core", *registry.COUNTER_COLUMNS)
+        .join(distances.withColumnRenamed("distance", "distance_from_core"), "id", "left")
+        .join(campaign.counted_parents(kinds), "id", "left")
+        .join(mine.select("id", "serves", "registered"), "id", "left")
+        .join(last_read, "id", "left")
+        .withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in registry.COUNTER_COLUMNS})
+        .withColumns({
+            "served": F.coalesce("serves", F.lit(False)),
+            "discovered": ~F.coalesce("registered", F.lit(False)),
+            "last_queried_message_id": F.greatest(F.coalesce("last_queried_message_id", F.lit(0)), "_last"),
+        })
+        .withColumn("messages_last_queried_at", F.when(F.col("served"), clock).otherwise(F.col("messages_last_queried_at")))
+    )
+    scored = updated.withColumn(
+        "collection_priority", F.when(F.col("channel_last_queried_at").isNotNull(), registry.score_channels(updated, clock)).cast("decimal(10,9)")
+    )
+    result = write_snapshot(scored.drop("serves", "registered", "_last"), f"{out}/campaign")
+    write_json_records(records.encode_records(result.where("discovered").drop("served", "discovered")), f"{out}/events/telegram.chans_to_query")
+    write_snapshot(registry.as_registry_rows(result), f"{out}/channels_to_query")
+    write_snapshot(registry.update_requery_queue(t.queue(), registry.stale_channels(reg, clock), result.where("served")), f"{out}/channels_to_requery")
+    return result.select(
+        "id", "discovered", "served", "distance_from_core", "nr_forwarding_channels", "nr_linking_channels", "nr_recommending_channels",
+        "collection_priority", "last_queried_message_id", "messages_last_queried_at",
+    )
+
+
+def latest_of(t: Tables, chosen: DataFrame) -> DataFrame:
+    """The current messages of the ``chosen`` channels (channel_id), with their other columns."""
+    own = t.messages().join(chosen.select("channel_id"), "channel_id", "left_semi")
+    return messages.latest_versions(own).join(chosen, "channel_id")
+
+
 def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Discovery events to profiled, scored registry rows; returns the profiled rows.
 

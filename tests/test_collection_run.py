@@ -5,6 +5,7 @@ import os
 from pyspark.errors import AnalysisException
 
 from chanscope.plans import runs
+from chanscope.plans.common import DEFAULT_KEY, pseudonym_map_path
 from chanscope.sources.tables import Tables
 
 
@@ -18,7 +19,7 @@ def test_collection_run_outputs(spark, sf0001, tmp_path, monkeypatch):
     edges = spark.read.parquet(str(out / "message_forward_links"))
     assert {r.linking_channel_id for r in edges.select("linking_channel_id").distinct().collect()} <= served
 
-    originals = {r.original for r in spark.read.parquet(str(tmp_path / "anonymisation_map")).collect()}
+    originals = {r.original for r in spark.read.parquet(pseudonym_map_path(spark, sf0001, DEFAULT_KEY)).collect()}
     checked = 0
     for name in os.listdir(out):
         try:
