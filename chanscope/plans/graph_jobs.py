@@ -7,10 +7,12 @@ the Spark jobs with them.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.operators import edges, graph
+from chanscope.operators import edges, graph, influence, sharing
 from chanscope.plans.common import current_messages
 from chanscope.session import ensure_utc, new_output_dir
 from chanscope.sources.state import write_snapshot
@@ -296,3 +298,31 @@ def channel_reach(spark: SparkSession, root: str, max_hops: int = 3) -> DataFram
         .groupBy(F.col("label").alias("search_keyword"), F.col("hops").cast("int").alias("hops"))
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reached"))
     )
+
+
+def channel_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's influence: being forwarded by influential channels weighs more than by obscure ones."""
+    return influence.channel_influence(forward_edges(spark, root), new_output_dir(spark, "channel_influence"))
+
+
+COORDINATED_SHARING_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL},
+shared AS (
+  SELECT DISTINCT channel_id AS c, date AS d, 'page' AS k, 0 AS s, web_page.page_id AS i
+  FROM current_messages WHERE NOT is_service AND web_page.page_id IS NOT NULL
+  UNION SELECT channel_id, date, 'original', fwd_from_channel_id, fwd_from_message_id
+  FROM current_messages WHERE NOT is_service AND fwd_from_channel_id IS NOT NULL AND fwd_from_message_id IS NOT NULL
+)
+SELECT a.c AS channel_a, b.c AS channel_b, count(DISTINCT (a.k, a.s, a.i)) AS shared_items,
+       min(abs(epoch_us(a.d) - epoch_us(b.d))) / 1e6 AS smallest_gap_seconds
+FROM shared a JOIN shared b ON a.k = b.k AND a.s = b.s AND a.i = b.i AND a.c < b.c
+ AND abs(epoch_us(a.d) - epoch_us(b.d)) <= 86400000000
+GROUP BY 1, 2
+"""
+
+
+def coordinated_sharing(spark: SparkSession, root: str, max_gap: timedelta = timedelta(days=1)) -> DataFrame:
+    """Pairs of channels that spread the same pages or original messages within ``max_gap`` of each other."""
+    ensure_utc(spark)
+    cur = current_messages(Tables(spark, root), ["date", "is_service", "fwd_from_channel_id", "fwd_from_message_id", "web_page"])
+    return sharing.coordinated_sharing(sharing.shared_items(cur), max_gap)
