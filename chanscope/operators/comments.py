@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanscope.functions.hashing import uuid_text
-from chanscope.operators.matching import match_terms, normalised_terms
+from chanscope.operators.matching import listed_terms, mentions_any, normalised_terms
 
 ROUTES = ["keyword", "liked", "thumbnail"]
 LABELLED_ROUTES = ["keyword", "liked"]
@@ -51,20 +51,13 @@ def format_comments(comments: DataFrame) -> DataFrame:
     return format_rows(latest_comments(comments))
 
 
-def route_rows(formatted: DataFrame, keywords: DataFrame, min_likes: int = 1) -> DataFrame:
-    """(comment_id, route) for every route each row matches; rows may repeat comments."""
-    terms = normalised_terms(keywords.select("keyword"), "keyword").select("_term").distinct()
-    keyworded = match_terms(formatted.select("comment_id", "text"), ["text"], terms, "left_semi").select(
-        "comment_id", F.lit("keyword").alias("route")
-    )
-    liked = formatted.where(F.col("likes") >= min_likes).select("comment_id", F.lit("liked").alias("route"))
-    thumb = formatted.select("comment_id", F.lit("thumbnail").alias("route"))
-    return keyworded.unionByName(liked).unionByName(thumb)
-
-
 def route_comments(formatted: DataFrame, keywords: DataFrame, min_likes: int = 1) -> DataFrame:
-    """One row per comment and matched route."""
-    return route_rows(formatted, keywords, min_likes).distinct()
+    """(comment_id, route) for every route each row matches, in one pass; also runs on streams."""
+    keyworded = mentions_any(F.col("text"), listed_terms(normalised_terms(keywords, "keyword")))
+    routes = F.array(
+        F.when(keyworded, F.lit("keyword")), F.when(F.col("likes") >= min_likes, F.lit("liked")), F.lit("thumbnail")
+    )
+    return formatted.select("comment_id", F.explode(F.array_compact(routes)).alias("route"))
 
 
 def top_videos(videos: DataFrame, region: str, k: int) -> DataFrame:

@@ -9,9 +9,13 @@ mostly a shrinking core, and is written to the shared folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+STEPS_A_JOB = 4
+
 
 def channel_influence(edges: DataFrame, work_dir: str, damping: float = 0.85, precision: float = 1e-5) -> DataFrame:
     """Each channel's influence, exact to a relative error of ``precision``; all values sum to 1.
@@ -25,20 +29,22 @@ def channel_influence(edges: DataFrame, work_dir: str, damping: float = 0.85, pr
     """
     spark = edges.sparkSession
     ends = edges.select(F.explode(F.array("linking_channel_id", "linked_channel_id")).alias("id")).distinct()
-    ends.select("id", F.lit(1.0).alias("share")).write.parquet(f"{work_dir}/walks/step=0")
+    ends.select("id", F.lit(1.0).alias("share"), F.lit(0).alias("part")).write.partitionBy("part").parquet(f"{work_dir}/walks/step=0")
     pairs = edges.where("linking_channel_id != linked_channel_id").select(F.col("linking_channel_id").alias("source"), F.col("linked_channel_id").alias("target")).distinct()
     out = pairs.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("passed"))
     pairs.join(out, "source").write.parquet(f"{work_dir}/passes")
     passes = spark.read.parquet(f"{work_dir}/passes")
-    step = 0
-    while True:
-        latest = spark.read.parquet(f"{work_dir}/walks/step={step}")
-        to_come = (latest.agg(F.sum("share").alias("s")).first().s or 0) * damping / (1 - damping)
-        if to_come <= precision / 2:
-            break
-        step += 1
-        arrived = latest.join(passes, latest["id"] == passes["source"]).groupBy(F.col("target").alias("id"))
-        arrived.agg(F.sum(F.col("share") * F.col("passed")).alias("share")).write.parquet(f"{work_dir}/walks/step={step}")
+    step, latest = 0, spark.read.parquet(f"{work_dir}/walks/step=0")
+    while (latest.agg(F.sum("share").alias("s")).first().s or 0) * damping / (1 - damping) > precision / 2:
+        # Several steps make one job; each one's shuffle also serves the next.
+        steps = []
+        for _ in range(STEPS_A_JOB):
+            step += 1
+            arrived = latest.join(passes, latest["id"] == passes["source"]).groupBy(F.col("target").alias("id"))
+            latest = arrived.agg(F.sum(F.col("share") * F.col("passed")).alias("share"))
+            steps.append(latest.withColumn("part", F.lit(step)))
+        reduce(DataFrame.union, steps).write.partitionBy("part").parquet(f"{work_dir}/walks/step={step}")
+        latest = spark.read.parquet(f"{work_dir}/walks/step={step}").where(F.col("part") == step).select("id", "share")
     total = spark.read.parquet(f"{work_dir}/walks").agg(F.sum("share").alias("s")).first().s
     sums = spark.read.parquet(f"{work_dir}/walks").groupBy(F.col("id").alias("channel_id"))
     return sums.agg((F.sum("share") / F.lit(total)).alias("influence"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chanscope.functions import months
 from chanscope.functions.hashing import hmac_sha256_hex, sha256_hex, uuid_text
+from chanscope.operators.matching import listed_terms, mentioned_terms, normalised_terms
 from chanscope.session import new_output_dir
 from chanscope.sources.state import write_snapshot
 
@@ -105,6 +106,26 @@ def shared_websites(messages: DataFrame) -> DataFrame:
     )
 
 
+def topic_mentions(current: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per search topic and calendar month: messages that mention any of its keywords, and how widely.
+
+    A message counts once for a topic, however many of its keywords it holds.  Keywords are compared
+    ignoring case and outer white space, topics exactly; keywords without a topic take no part.
+    """
+    terms = normalised_terms(keywords.where("topic is not null"), "keyword").select("topic", "_term").distinct()
+    found = mentioned_terms(F.col("text"), listed_terms(terms))
+    rows = ordinary(current).select(*MESSAGE_KEY, "date", "fwd_from_channel_id", "views", F.explode(found).alias("_term"))
+    once = rows.join(terms, "_term").groupBy(*MESSAGE_KEY, "topic").agg(
+        *[F.first(c).alias(c) for c in ("date", "fwd_from_channel_id", "views")]
+    )
+    return once.groupBy("topic", F.date_trunc("month", "date").alias("month")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("channel_id").alias("channels"),
+        F.count("fwd_from_channel_id").alias("forwarded"),
+        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"),
+    )
+
+
 def ordinary(messages: DataFrame) -> DataFrame:
     return messages.where(~F.col("is_service"))
 

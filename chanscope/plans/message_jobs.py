@@ -62,6 +62,18 @@ FROM named WHERE host NOT IN ('', 't.me')
 GROUP BY host
 """
 
+TOPIC_MENTIONS_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL},
+terms AS (SELECT DISTINCT topic, lower(trim(keyword)) AS term FROM search_keywords WHERE topic IS NOT NULL AND trim(keyword) != ''),
+found AS (
+  SELECT DISTINCT topic, date_trunc('month', date) AS month, channel_id, id, fwd_from_channel_id, views
+  FROM current_messages JOIN terms ON contains(lower(text), term) WHERE NOT is_service
+)
+SELECT topic, month, count(*) AS messages, count(DISTINCT channel_id) AS channels, count(fwd_from_channel_id) AS forwarded,
+       CAST(coalesce(sum(views), 0) AS BIGINT) AS views
+FROM found GROUP BY topic, month
+"""
+
 STAMP_PROVENANCE_SQL = f"""
 WITH {CURRENT_MESSAGES_SQL}
 SELECT channel_id, id, sha256('run-1:' || CAST(channel_id AS VARCHAR)) AS query_id, 'owner_a' AS data_owner
@@ -331,3 +343,10 @@ def running_edge_stats(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return collection.running_edge_stats(fwd)
+
+
+def topic_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how widely each search topic is mentioned, month by month."""
+    t = _t(spark, root)
+    cur = current_messages(t, ["date", "is_service", "text", "fwd_from_channel_id", "views"])
+    return messages.topic_mentions(cur, t.keywords())

@@ -1,7 +1,7 @@
 """Streaming comment triage: routing as comments arrive, and unification of delayed labels.
 
 Routing formats every arriving comment version, matches it against the search
-keywords (a bounded table read once and broadcast) and publishes each
+keywords (a curated list read once) and publishes each
 (comment, route) pair once through a deduplicating stream into a file sink, which
 commits exactly once per micro-batch.
 
@@ -21,7 +21,7 @@ from chanscope.streaming.lake_stream import table_stream
 
 def start_routing_stream(source: DataFrame, keywords: DataFrame, out: str, min_likes: int = 1, available_now: bool = True):
     formatted = comments.format_rows(source)
-    routed = comments.route_rows(formatted, keywords, min_likes).dropDuplicates(["comment_id", "route"])
+    routed = comments.route_comments(formatted, keywords, min_likes).dropDuplicates(["comment_id", "route"])
     writer = (
         routed.writeStream.format("parquet")
         .option("path", f"{out}/routes")

@@ -52,7 +52,7 @@ def test_long_term_lists_match_on_streams(spark, tmp_path):
     texts.write.parquet(str(tmp_path / "texts"))
     terms = matching.normalised_terms(spark.createDataFrame([("tower",), *((f"word{i}",) for i in range(1_001))], "term string"), "term")
     stream = spark.readStream.schema(texts.schema).parquet(str(tmp_path / "texts"))
-    found = matching.match_terms(stream, ["text"], terms, "left_semi")
+    found = matching.match_terms(stream, ["text"], terms)
     writer = found.writeStream.format("parquet").option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "state"))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert [r.n for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [1]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from chanscope.functions.hashing import hmac_sha256_hex, uuid_text
 from chanscope.functions.links import linked_names
 from chanscope.operators import collection, edges, graph, messages, ranking, registry
-from chanscope.operators.matching import match_terms, normalised_terms
 
 UTC = timezone.utc
 
@@ -143,22 +142,6 @@ def test_link_names(spark):
     assert got == [e for _, e in texts]
 
 
-def test_substring_match_without_broadcast_agrees(spark, monkeypatch):
-    from chanscope.operators import matching
-
-    texts = spark.createDataFrame(
-        [(1, "Climate News", "x"), (2, "ab", None), (3, None, "heatwave_daily"), (4, "ΕΚΛΟΓΈΣ τώρα", None)],
-        "id bigint, title string, username string",
-    )
-    terms = normalised_terms(
-        spark.createDataFrame([("climate",), (" heatwave ",), ("b",), ("εκλογές",), ("",), (None,)], "keyword string"), "keyword"
-    )
-    broadcast = sorted((r.id, r._term) for r in match_terms(texts, ["title", "username"], terms).collect())
-    monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 0)
-    grams = sorted((r.id, r._term) for r in match_terms(texts, ["title", "username"], terms).collect())
-    assert broadcast == grams == [(1, "climate"), (2, "b"), (3, "heatwave"), (4, "εκλογές")]
-
-
 def test_merge_edge_stats_laws(spark):
     cols = "linking_channel_id bigint, linked_channel_id bigint, nr_messages int, first_message_date timestamp, last_message_date timestamp"
     a = spark.createDataFrame([(1, 2, 2, ts(2024, 1, 1), ts(2024, 1, 5))], cols)
@@ -259,15 +242,3 @@ def test_state_table_reader_pushes_the_predicate(spark, sf001):
         df.explain("formatted")
     assert "LessThan(messages_last_queried_at" in buf.getvalue()
     assert df.columns == ["id", "messages_last_queried_at"]
-
-
-def test_comment_routes_agree_with_and_without_broadcast(spark, sf0001, monkeypatch):
-    from chanscope.operators import comments, matching
-    from chanscope.sources.tables import Tables
-
-    t = Tables(spark, sf0001)
-    formatted = comments.format_comments(t.comments())
-    broadcast = sorted(tuple(r) for r in comments.route_comments(formatted, t.keywords()).collect())
-    monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 0)
-    grams = sorted(tuple(r) for r in comments.route_comments(formatted, t.keywords()).collect())
-    assert broadcast == grams
