@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.operators import edges, graph, influence, sharing
+from chanscope.operators import campaign, communities, edges, graph, influence, sharing
 from chanscope.plans.common import current_messages
 from chanscope.session import ensure_utc, new_output_dir
 from chanscope.sources.state import write_snapshot
@@ -326,3 +326,11 @@ def coordinated_sharing(spark: SparkSession, root: str, max_gap: timedelta = tim
     ensure_utc(spark)
     cur = current_messages(Tables(spark, root), ["date", "is_service", "fwd_from_channel_id", "fwd_from_message_id", "web_page"])
     return sharing.coordinated_sharing(sharing.shared_items(cur), max_gap)
+
+
+def channel_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Group the channels that forward, link and recommend each other more than outsiders."""
+    t, forward, link, _ = edge_tables(spark, root, "channel_communities")
+    out = new_output_dir(spark, "channel_communities")
+    ties = write_snapshot(communities.channel_ties(campaign.kinds_of_edges(forward, link, t.recommendations())), f"{out}/ties")
+    return communities.described(communities.communities(ties, f"{out}/search"), ties)
