@@ -282,6 +282,32 @@ def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) ->
     return profiled
 
 
+def snapshot_discovered_channels(
+    spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, owner: str = DEFAULT_OWNER, key: str = DEFAULT_KEY
+) -> DataFrame:
+    """Profile only the channels that discovery events name, and their linked chats.
+
+    Extends the pseudonym map, writes one nested record per chat with pseudonymous members, and marks these
+    chats as queried in a new registry snapshot.  Returns the records.
+    """
+    ensure_utc(spark)
+    t = Tables(spark, root)
+    out = new_output_dir(spark, "snapshot_discovered_channels")
+    directory = t.directory()
+    events, _ = records.decode_discovery_events(t.records().where(F.col("topic") == "telegram.chans_to_query"))
+    chats = write_snapshot(channels.chats_to_profile(events, directory), f"{out}/profiled")
+    viewable = chats.join(directory.where("can_view_participants").select("id"), "id", "left_semi").withColumnRenamed("id", "channel_id")
+    members = channels.latest_members(t.participants().join(viewable, "channel_id", "left_semi"))
+    extend_pseudonym_map(spark, root, privacy.originals(members, privacy.PARTICIPANT_FIELDS), key)
+    profiles = channels.nested_profiles(
+        chats, directory, privacy.pseudonymise(members, privacy.PARTICIPANT_FIELDS, key), t.recommendations(), owner
+    )
+    stored = write_snapshot(profiles, f"{out}/raw_channel_metadata")
+    known = registry.append_new(t.registry(), stored.select(F.col("channel_id").alias("id"), "access_hash", "username", "data_owner"))
+    write_snapshot(registry.upsert(known, chats.withColumn("channel_last_queried_at", now_col(now))), f"{out}/channels_to_query")
+    return stored
+
+
 def comment_triage_run(spark: SparkSession, root: str, region: str = "IT", k: int = 50, min_likes: int = 1) -> DataFrame:
     """Route, label, thumbnail, unify, archive and count the comments of the top videos."""
     ensure_utc(spark)
