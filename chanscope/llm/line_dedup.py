@@ -9,6 +9,9 @@ Selected runs that stood earlier in the corpus (by ``doc_id``, then place) are d
 each other without a gap inside a repeated passage, but may miss its first and last words.  So around
 the ends of what they cover every run is compared, and the passage goes from its first word to its
 last.  The earliest copy stays.
+
+Menus and notices of short lines have fewer words.  They are found by the hashes of every ``LINES`` lines
+that follow each other.
 """
 
 from __future__ import annotations
@@ -22,10 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanscope.llm.tables import stored
-from chanscope.llm.text import SPACES, Words, blocks, span_hashes
+from chanscope.llm.text import SPACES, Words, blocks, mix, span_hashes
 
 NOISE = 25
 GUARANTEE = 50
+LINES = 5
+#: Up to this many documents with passages to look at closely, the others' texts are not shuffled for it.
+MAX_BROADCAST_DOCS = 5_000_000
 
 
 def _left(words: Words) -> np.ndarray:
@@ -47,30 +53,52 @@ def selected_runs(words: Words, noise: int, among: int) -> tuple[np.ndarray, np.
     return at[chosen], hashes[chosen]
 
 
+def line_runs(words: Words, lines: int, below: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every ``lines`` lines in a row that have fewer than ``below`` words: first word, hash and number of words.
+
+    Lines without words don't count.
+    """
+    breaks = np.searchsorted(np.flatnonzero(words.data == 10), words.starts)
+    opens = np.append(True, breaks[1:] != breaks[:-1]) if len(words) else np.zeros(0, bool)
+    opens[words.first[:-1][words.counts > 0]] = True
+    first = np.append(np.flatnonzero(opens), len(words))
+    if len(first) <= lines:
+        return (np.zeros(0, np.int64),) * 3
+    low, high = first[:-lines], first[lines:]
+    text_end = words.first[np.searchsorted(words.first, low, "right")]
+    short = (high <= text_end) & (high - low < below)
+    low, high = low[short], high[short]
+    return low, mix(span_hashes(words.hashes, low, high)), high - low
+
+
 def _covered(words: Words, spans: pa.Array) -> np.ndarray:
     """Which words lie in the spans listed for their text; spans may reach beyond the text."""
     counts = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
     begin, end = np.repeat(words.first[:-1], counts), np.repeat(words.first[1:], counts)
-    held = spans.flatten()
+    low, length = np.divmod(spans.flatten().to_numpy(), SIZES)
     depth = np.zeros(len(words) + 1, np.int64)
-    np.add.at(depth, np.clip(begin + held.field("low").to_numpy(), begin, end), 1)
-    np.add.at(depth, np.clip(begin + held.field("high").to_numpy(), begin, end), -1)
+    np.add.at(depth, np.minimum(begin + low, end), 1)
+    np.add.at(depth, np.minimum(begin + low + length, end), -1)
     return np.cumsum(depth)[:-1] > 0
 
 
-def _rows(block: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _rows(block: pa.RecordBatch, keys: list[str], words: Words, at: np.ndarray, hashes: np.ndarray, size: np.ndarray | int) -> pa.RecordBatch:
+    """Runs as rows; the first word and the number of words share one column, as shuffled rows should be narrow."""
     owner = np.searchsorted(words.first, at, "right") - 1
-    columns = [block.column("doc_id").take(pa.array(owner)), pa.array(hashes.view(np.int64)), pa.array((at - words.first[owner]).astype(np.int32))]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "run", "low"])
+    spot = (at - words.first[owner]) * SIZES + size
+    columns = [*(block.column(c).take(pa.array(owner)) for c in keys), pa.array(hashes.view(np.int64)), pa.array(spot)]
+    return pa.RecordBatch.from_arrays(columns, [*keys, "run", "spot"])
 
 
-RUNS = "doc_id long, run long, low int"
+#: More than the words of any run.
+SIZES = 1024
 
 
-def _repeats(runs: DataFrame) -> DataFrame:
-    """Runs that occur more than once, with the place where each stands first."""
-    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "low")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return runs.join(first, "run")
+def _repeats(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs that occur more than once, with the place where each stands first; one shuffle serves both sides."""
+    dealt = runs.repartition("run")
+    first = dealt.groupBy("run").agg(F.min(F.struct(*keys, "spot")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return dealt.join(first, "run")
 
 
 def _without(texts: pa.Array, cuts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -89,58 +117,72 @@ def _without(texts: pa.Array, cuts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return left.cast(pa.string()), np.diff(np.concatenate(([0], np.cumsum(gone)))[words.first])
 
 
-def remove_repeated_passages(docs: DataFrame, noise: int = NOISE, guarantee: int = GUARANTEE) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, noise: int = NOISE, guarantee: int = GUARANTEE, lines: int = LINES) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without passages that repeat earlier text.
 
-    Adds ``removed_words``.  White space after a deleted passage goes with it.  Where a text goes on
-    repeating itself without a pause, its first ``noise`` words stay.  Documents stay in the table even
-    if nothing is left of their text.  Null texts stay null; rows with a null ``doc_id`` have no place
-    in the order and stay as they are.
+    Adds ``removed_words``; a column of that name gives way.  White space after a deleted passage goes with
+    it.  Where a text goes on repeating itself without a pause, its first ``noise`` words stay.  Documents stay
+    in the table even if nothing is left of their text.  Null texts stay null.  Documents with the same
+    ``doc_id`` follow each other in a fixed order; rows that are equal in both count as one document and
+    keep the same text.  Rows with a null ``doc_id`` have no place in the order and stay as they are.
     """
 
     among = min(noise, guarantee - noise + 1)
+    # Rows that share an id are told apart by their texts.
+    ids_repeat = not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+    keys = ["doc_id", "twin"] if ids_repeat else ["doc_id"]
+    schema = f"doc_id long, {'twin int, ' if ids_repeat else ''}run long, spot long"
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = Words(block.column("text"), SPACES)
-            yield _rows(block, words, *selected_runs(words, noise, among))
+            yield _rows(block, keys, words, *selected_runs(words, noise, among), noise)
+            yield _rows(block, keys, words, *line_runs(words, lines, guarantee))
 
     def look_closely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = Words(block.column("text"), SPACES)
             at = np.flatnonzero(_covered(words, block.column("_near")) & (_left(words) >= noise))
-            yield _rows(block, words, at, span_hashes(words.hashes, at, at + noise))
-
-    keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    repeated = stored(_repeats(stored(keyed.mapInArrow(select, RUNS), "selected-runs")), "repeated-runs")
-    later = F.struct("doc_id", "low") > F.col("first")
-    order = Window.partitionBy("doc_id").orderBy("low")
+            yield _rows(block, keys, words, at, span_hashes(words.hashes, at, at + noise), noise)
+
+    keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("twin"), "text").select(*keys, "text")
+    repeated = stored(_repeats(keyed.mapInArrow(select, schema), keys), "repeated-runs")
+    later = F.struct(*keys, "spot") > F.col("first")
+    low, size = F.expr(f"spot div {SIZES}").cast("int"), F.expr(f"spot % {SIZES}").cast("int")
+    by_words = repeated.where(size == noise).withColumn("low", low)
+    order = Window.partitionBy(*keys).orderBy("low")
     ends = (
-        repeated.where(later)
+        by_words.where(later)
         .select("run", (F.col("low") - F.lag("low").over(order)).alias("before"), (F.lead("low").over(order) - F.col("low")).alias("after"))
         .groupBy("run")
         .agg(*(F.max(F.when(F.coalesce(F.col(x) > noise, F.lit(True)), among - 1).otherwise(0)).alias(x) for x in ("before", "after")))
         .where("before + after > 0")
     )
-    near = (
-        repeated.join(ends, "run")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct((F.col("low") - F.col("before")).alias("low"), (F.col("low") + F.col("after") + 1).alias("high"))).alias("_near"))
-        .withColumnRenamed("doc_id", "_doc")
-        .hint("merge")
-    )
-    close = stored(keyed.join(near, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "_near").mapInArrow(look_closely, RUNS), "close-runs")
+    start = F.greatest(F.col("low") - F.col("before"), F.lit(0)).cast("long")
+    near = by_words.join(ends, "run").groupBy(*keys).agg(F.collect_list(start * SIZES + F.col("low") + F.col("after") + 1 - start).alias("_near"))
+    near = stored(near, "places-to-look-at")
+    candidates = keyed
+    if near.count() <= MAX_BROADCAST_DOCS:
+        candidates = keyed.join(F.broadcast(near.select("doc_id").distinct()), "doc_id", "left_semi")
+    close = candidates.join(near.hint("merge"), keys).select(*keys, "text", "_near").mapInArrow(look_closely, schema)
     # A run that overlaps its own first copy only loses what lies beyond that copy.
-    begin = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("low", F.col("first.low") + noise)).otherwise(F.col("low"))
+    own = F.struct(*[F.col(f"first.{k}") for k in keys]) == F.struct(*keys)
+    first_end = F.expr(f"first.spot div {SIZES} + first.spot % {SIZES}").cast("int")
+    begin = F.when(own, F.greatest(low, first_end)).otherwise(low).cast("long")
     cuts = (
-        repeated.unionByName(_repeats(close))
+        repeated.unionByName(_repeats(close, keys))
         .where(later)
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.collect_list(F.struct(begin.alias("low"), (F.col("low") + noise).alias("high"))).alias("_cuts"))
+        .select(*[F.col(k).alias(f"_{k}") for k in keys], begin.alias("begin"), (low + size).alias("end"))
+        .where("begin < end")
+        .groupBy(*[f"_{k}" for k in keys])
+        .agg(F.collect_list(F.col("begin") * SIZES + F.col("end") - F.col("begin")).alias("_cuts"))
         .hint("merge")
     )
-    columns = docs.columns
-    rows = docs.join(cuts, F.col("doc_id").cast("long") == F.col("_doc"), "left").drop("_doc")
+    same = F.col("_doc_id") == F.col("doc_id").cast("long")
+    if ids_repeat:
+        same &= F.col("_twin") == F.hash("text")
+    columns = [c for c in docs.columns if c != "removed_words"]
+    rows = docs.join(cuts, same, "left").select(*columns, "_cuts")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
