@@ -164,7 +164,7 @@ def remove_repeated_passages(docs: DataFrame, noise: int = NOISE, guarantee: int
     candidates = keyed
     if near.count() <= MAX_BROADCAST_DOCS:
         candidates = keyed.join(F.broadcast(near.select("doc_id").distinct()), "doc_id", "left_semi")
-    close = candidates.join(near.hint("merge"), keys).select(*keys, "text", "_near").mapInArrow(look_closely, schema)
+    close = stored(candidates.join(near.hint("merge"), keys).select(*keys, "text", "_near").mapInArrow(look_closely, schema), "close-runs")
     # A run that overlaps its own first copy only loses what lies beyond that copy.
     own = F.struct(*[F.col(f"first.{k}") for k in keys]) == F.struct(*keys)
     first_end = F.expr(f"first.spot div {SIZES} + first.spot % {SIZES}").cast("int")
