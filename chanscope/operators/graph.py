@@ -10,6 +10,10 @@ executor only repeats the current hop.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +48,28 @@ def relax_distance(registry: DataFrame, edge_pairs: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def edges_by_parent(edge_pairs: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The edges, stored in buckets by parent, so that joining a frontier to them never shuffles them.
+
+    The table is known to the session's catalog while it is in use; its files stay below ``path``.
+    """
+    spark = edge_pairs.sparkSession
+    name = f"edges_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = edge_pairs.select(*EDGE_COLUMNS).repartition(buckets, "parent_id")
+    dealt.write.bucketBy(buckets, "parent_id").sortBy("parent_id").option("path", path).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def next_level(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct children of the frontier's ids."""
+    return frontier.join(edges, frontier["id"] == edges["parent_id"]).select(F.col("child_id").alias("id")).distinct()
+
+
 def snowball(seeds: DataFrame, edge_pairs: DataFrame, work_dir: str, max_hops: int | None = None) -> DataFrame:
     """Every channel reachable from ``seeds`` with its shortest hop count (seeds at 0).
 
@@ -51,26 +77,18 @@ def snowball(seeds: DataFrame, edge_pairs: DataFrame, work_dir: str, max_hops: i
     ``max_hops`` bounds the search when given; by default it runs to the end.
     """
     spark = seeds.sparkSession
-    edges_path = f"{work_dir}/edges"
     levels_path = f"{work_dir}/levels"
-    edge_pairs.select(*EDGE_COLUMNS).write.parquet(edges_path)
-    stored_edges = spark.read.parquet(edges_path)
-
     seeds.select("id").distinct().write.parquet(f"{levels_path}/distance=0")
     hop = 0
-    while max_hops is None or hop < max_hops:
-        frontier = spark.read.parquet(f"{levels_path}/distance={hop}")
-        visited = spark.read.parquet(levels_path).select("id")
-        reached = (
-            frontier.join(stored_edges, frontier["id"] == stored_edges["parent_id"])
-            .select(F.col("child_id").alias("id"))
-            .distinct()
-            .join(visited, "id", "left_anti")
-        )
-        hop += 1
-        reached.write.parquet(f"{levels_path}/distance={hop}")
-        if spark.read.parquet(f"{levels_path}/distance={hop}").isEmpty():
-            break
+    with edges_by_parent(edge_pairs, f"{work_dir}/edges") as stored_edges:
+        while max_hops is None or hop < max_hops:
+            frontier = spark.read.parquet(f"{levels_path}/distance={hop}")
+            visited = spark.read.parquet(levels_path).select("id")
+            reached = next_level(frontier, stored_edges).join(visited, "id", "left_anti")
+            hop += 1
+            reached.write.parquet(f"{levels_path}/distance={hop}")
+            if spark.read.parquet(f"{levels_path}/distance={hop}").isEmpty():
+                break
     return spark.read.parquet(levels_path).select("id", F.col("distance").cast("int").alias("distance"))
 
 

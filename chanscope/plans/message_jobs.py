@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,11 +206,11 @@ def latest_message_versions(spark: SparkSession, root: str) -> DataFrame:
 NEW_MESSAGE_COLUMNS = ["date", "is_service", "captured_at", "views"]
 
 
-def new_messages(spark: SparkSession, root: str) -> DataFrame:
+def new_messages(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Messages of registered channels past their saved time and id cursor."""
     t = _t(spark, root)
     cur = current_messages(t, NEW_MESSAGE_COLUMNS)
-    return messages.new_messages(cur, t.registry(), now_col(DEFAULT_NOW)).select(
+    return messages.new_messages(cur, t.registry(), now_col(now)).select(
         "channel_id", "id", "date", "is_service", "captured_at"
     )
 
@@ -277,61 +279,61 @@ def pseudonymised_message_export(spark: SparkSession, root: str, key: str = DEFA
     return write_snapshot(exported, f"{out}/telegram.messages")
 
 
-def month_windows(spark: SparkSession, root: str) -> DataFrame:
+def month_windows(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Monthly windows per channel from its start to now, the last one partial."""
-    return messages.month_windows(_t(spark, root).registry(), now_col(DEFAULT_NOW))
+    return messages.month_windows(_t(spark, root).registry(), now_col(now))
 
 
-def _placed(t: Tables, columns: list[str]) -> DataFrame:
+def _placed(t: Tables, columns: list[str], now: datetime = DEFAULT_NOW) -> DataFrame:
     cur = current_messages(t, columns)
-    return messages.assign_month_windows(cur, t.registry(), now_col(DEFAULT_NOW))
+    return messages.assign_month_windows(cur, t.registry(), now_col(now))
 
 
-def assign_month_windows(spark: SparkSession, root: str) -> DataFrame:
+def assign_month_windows(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Each message in its channel's monthly window."""
     t = _t(spark, root)
-    return _placed(t, ["date", "captured_at", "views"]).select(
+    return _placed(t, ["date", "captured_at", "views"], now).select(
         "channel_id", "id", "window_index", "window_start", "window_end"
     )
 
 
-def window_offsets(spark: SparkSession, root: str) -> DataFrame:
+def window_offsets(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Each window's starting message offset."""
     t = _t(spark, root)
-    now = now_col(DEFAULT_NOW)
+    clock = now_col(now)
     cur = current_messages(t, NEW_MESSAGE_COLUMNS)
-    fresh = messages.new_messages(cur, t.registry(), now)
-    placed = messages.assign_month_windows(fresh, t.registry(), now)
-    return collection.window_offsets(messages.month_windows(t.registry(), now), placed, t.registry())
+    fresh = messages.new_messages(cur, t.registry(), clock)
+    placed = messages.assign_month_windows(fresh, t.registry(), clock)
+    return collection.window_offsets(messages.month_windows(t.registry(), clock), placed, t.registry())
 
 
-def advance_cursors(spark: SparkSession, root: str) -> DataFrame:
+def advance_cursors(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """New cursor and collection time per registered channel; writes the updated registry."""
     t = _t(spark, root)
     out = new_output_dir(spark, "advance_cursors")
-    now = now_col(DEFAULT_NOW)
-    fresh = messages.new_messages(current_messages(t, NEW_MESSAGE_COLUMNS), t.registry(), now)
-    advanced = collection.advance_cursors(t.registry(), fresh, now)
+    clock = now_col(now)
+    fresh = messages.new_messages(current_messages(t, NEW_MESSAGE_COLUMNS), t.registry(), clock)
+    advanced = collection.advance_cursors(t.registry(), fresh, clock)
     snapshot = write_snapshot(as_registry_rows(upsert(t.registry(), advanced)), f"{out}/channels_to_query")
     return snapshot.select("id", "last_queried_message_id", "messages_last_queried_at")
 
 
-def query_log(spark: SparkSession, root: str) -> DataFrame:
+def query_log(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Audit rows for profiled chats and message windows."""
     t = _t(spark, root)
-    now = now_col(DEFAULT_NOW)
+    clock = now_col(now)
     reg = t.registry()
-    windows = messages.month_windows(reg, now)
-    fresh = messages.new_messages(current_messages(t, NEW_MESSAGE_COLUMNS), reg, now)
-    offsets = collection.window_offsets(windows, messages.assign_month_windows(fresh, reg, now), reg)
+    windows = messages.month_windows(reg, clock)
+    fresh = messages.new_messages(current_messages(t, NEW_MESSAGE_COLUMNS), reg, clock)
+    offsets = collection.window_offsets(windows, messages.assign_month_windows(fresh, reg, clock), reg)
     profiled = reg.where(F.col("channel_last_queried_at").isNotNull())
     return collection.query_log(profiled, windows, offsets, DEFAULT_OWNER, DEFAULT_RUN_ID, "snapshots")
 
 
-def running_edge_stats(spark: SparkSession, root: str) -> DataFrame:
+def running_edge_stats(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Cumulative forward-edge statistics at the end of each monthly window."""
     t = _t(spark, root)
-    placed = _placed(t, ["date", "captured_at", "views", "is_service", "fwd_from_channel_id"])
+    placed = _placed(t, ["date", "captured_at", "views", "is_service", "fwd_from_channel_id"], now)
     fwd = (
         messages.ordinary(placed)
         .where(F.col("fwd_from_channel_id").isNotNull())

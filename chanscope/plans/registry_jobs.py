@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,10 +214,10 @@ def search_channels(spark: SparkSession, root: str) -> DataFrame:
     return registry.search_channels(t.keywords(), t.directory())
 
 
-def seed_rows(spark: SparkSession, root: str) -> DataFrame:
+def seed_rows(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """One registry row per keyword hit at distance 0."""
     t = _t(spark, root)
-    return registry.seed_rows(t.keywords(), t.directory(), now_col(DEFAULT_NOW), DEFAULT_OWNER, DEFAULT_RUN_ID)
+    return registry.seed_rows(t.keywords(), t.directory(), now_col(now), DEFAULT_OWNER, DEFAULT_RUN_ID)
 
 
 def drop_known_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +226,7 @@ def drop_known_channels(spark: SparkSession, root: str) -> DataFrame:
     return registry.drop_known_channels(registry.search_channels(t.keywords(), t.directory()), t.registry())
 
 
-def keyword_seed_discovery(spark: SparkSession, root: str) -> DataFrame:
+def keyword_seed_discovery(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Keywords to new seeds: search, drop registered ids, register, announce.
 
     Writes the registry with the new seeds appended as a new snapshot, one
@@ -233,7 +235,7 @@ def keyword_seed_discovery(spark: SparkSession, root: str) -> DataFrame:
     """
     t = _t(spark, root)
     out = new_output_dir(spark, "keyword_seed_discovery")
-    seeds = registry.seed_rows(t.keywords(), t.directory(), now_col(DEFAULT_NOW), DEFAULT_OWNER, DEFAULT_RUN_ID)
+    seeds = registry.seed_rows(t.keywords(), t.directory(), now_col(now), DEFAULT_OWNER, DEFAULT_RUN_ID)
     new = write_snapshot(registry.new_seed_registry_rows(seeds, t.registry()), f"{out}/new_seeds")
     write_snapshot(registry.append_new(t.registry(), new), f"{out}/channels_to_query")
     events = new.withColumn("producer", F.concat(F.lit("channels_to_query."), F.col("query_id")))
@@ -279,13 +281,13 @@ def discover_from_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return register_and_announce(spark, t, found, "discover_from_recommendations")
 
 
-def merge_discoveries(spark: SparkSession, root: str) -> DataFrame:
+def merge_discoveries(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The four discovery feeds as one new registry row per channel id."""
     t, fwd, lnk, resolved = graph_jobs.edge_tables(spark, root, "merge_discoveries")
     reg = t.registry()
     seeds = registry.first_seed_per_channel(
         registry.drop_known_channels(
-            registry.seed_rows(t.keywords(), t.directory(), now_col(DEFAULT_NOW), DEFAULT_OWNER, DEFAULT_RUN_ID),
+            registry.seed_rows(t.keywords(), t.directory(), now_col(now), DEFAULT_OWNER, DEFAULT_RUN_ID),
             reg, ["id"],
         )
     )
@@ -297,20 +299,20 @@ def merge_discoveries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stale_channels(spark: SparkSession, root: str) -> DataFrame:
+def stale_channels(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Registered channels last collected more than one day before now."""
-    return registry.stale_channels(_t(spark, root).registry(), now_col(DEFAULT_NOW))
+    return registry.stale_channels(_t(spark, root).registry(), now_col(now))
 
 
-def requery_queue(t: Tables) -> DataFrame:
-    return registry.requeue_stale(t.queue(), registry.stale_channels(t.registry(), now_col(DEFAULT_NOW)))
+def requery_queue(t: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+    return registry.requeue_stale(t.queue(), registry.stale_channels(t.registry(), now_col(now)))
 
 
-def requery_orchestration(spark: SparkSession, root: str) -> DataFrame:
+def requery_orchestration(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Queue every stale channel, keeping queued ids; writes the queue as a new snapshot."""
     t = _t(spark, root)
     out = new_output_dir(spark, "requery_orchestration")
-    return write_snapshot(requery_queue(t), f"{out}/channels_to_requery")
+    return write_snapshot(requery_queue(t, now), f"{out}/channels_to_requery")
 
 
 def next_channels(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
@@ -319,20 +321,20 @@ def next_channels(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     return registry.next_channels(t.registry(), t.queue(), k)
 
 
-def collection_queue_ranking(spark: SparkSession, root: str) -> DataFrame:
+def collection_queue_ranking(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Every candidate channel in collection order after queueing stale channels."""
     t = _t(spark, root)
-    candidates = registry.collection_candidates(t.registry(), requery_queue(t)).select(
+    candidates = registry.collection_candidates(t.registry(), requery_queue(t, now)).select(
         "id", "tier", "collection_priority"
     )
     ranked = global_rank(candidates, registry.collection_order(), new_output_dir(spark, "collection_queue_ranking"))
     return ranked.select("rank", "id", "tier", "collection_priority")
 
 
-def score_channels(spark: SparkSession, root: str) -> DataFrame:
+def score_channels(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Collection priority of every profiled registry row from its stored values."""
     reg = _t(spark, root).registry().where(F.col("channel_last_queried_at").isNotNull())
-    return reg.select("id", registry.score_channels(reg, now_col(DEFAULT_NOW)).alias("collection_priority"))
+    return reg.select("id", registry.score_channels(reg, now_col(now)).alias("collection_priority"))
 
 
 def _in_degrees(spark: SparkSession, root: str, name: str):
@@ -342,15 +344,15 @@ def _in_degrees(spark: SparkSession, root: str, name: str):
     return t, edges.forwarding_in_degree(fwd), edges.linking_in_degree(lnk), rec, pairs
 
 
-def rescore_channels(spark: SparkSession, root: str) -> DataFrame:
+def rescore_channels(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """New in-degrees and one-hop distance; priority recomputed only where they changed."""
     t, fwd, lnk, rec, pairs = _in_degrees(spark, root, "rescore_channels")
     reg = t.registry()
     distances = graph.relax_distance(reg, pairs)
-    return registry.rescore_channels(reg, fwd, lnk, rec, distances, now_col(DEFAULT_NOW))
+    return registry.rescore_channels(reg, fwd, lnk, rec, distances, now_col(now))
 
 
-def rebuild_registry_metrics(spark: SparkSession, root: str) -> DataFrame:
+def rebuild_registry_metrics(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """In-degrees, shortest seed distance and priority of every registered channel, from the facts.
 
     Writes the rebuilt registry as a new snapshot and returns the derived metrics.
@@ -372,7 +374,7 @@ def rebuild_registry_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
     scored = joined.withColumn(
         "collection_priority",
-        F.when(F.col("channel_last_queried_at").isNotNull(), registry.score_channels(joined, now_col(DEFAULT_NOW))),
+        F.when(F.col("channel_last_queried_at").isNotNull(), registry.score_channels(joined, now_col(now))),
     )
     snapshot = write_snapshot(registry.as_registry_rows(scored), f"{out}/channels_to_query")
     return snapshot.select("id", *registry.COUNTER_COLUMNS, "distance_from_core", "collection_priority")

@@ -31,7 +31,7 @@ from chanscope.sources.archive import archive_csv, store_files
 from chanscope.sources.state import write_json_records, write_snapshot
 from chanscope.sources.tables import Tables
 
-def graph_refresh(spark: SparkSession, root: str) -> DataFrame:
+def graph_refresh(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Rebuild edges, register discovered channels, recompute in-degrees, distances, priorities.
 
     Returns the refreshed registry (also written as a new snapshot).
@@ -39,7 +39,7 @@ def graph_refresh(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     t = Tables(spark, root)
     out = new_output_dir(spark, "graph_refresh")
-    now = now_col(DEFAULT_NOW)
+    clock = now_col(now)
     _, fwd, lnk, resolved = graph_jobs.edge_tables(spark, root, "graph_refresh")
     fwd = write_snapshot(fwd, f"{out}/message_forward_links")
     lnk = write_snapshot(lnk, f"{out}/message_url_links")
@@ -69,12 +69,12 @@ def graph_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
     scored = joined.withColumn(
         "collection_priority",
-        F.when(F.col("channel_last_queried_at").isNotNull(), registry.score_channels(joined, now)),
+        F.when(F.col("channel_last_queried_at").isNotNull(), registry.score_channels(joined, clock)),
     )
     return write_snapshot(registry.as_registry_rows(scored), f"{out}/channels_to_query")
 
 
-def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: str = DEFAULT_KEY) -> DataFrame:
+def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: str = DEFAULT_KEY, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Collect the next ``k`` channels; returns one summary row per collected channel.
 
     Only the chosen channels' messages are read, and the edge tables written are these channels'
@@ -84,7 +84,7 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
     ensure_utc(spark)
     t = Tables(spark, root)
     out = new_output_dir(spark, "message_collection_run")
-    now = now_col(DEFAULT_NOW)
+    clock = now_col(now)
     reg = t.registry()
     chosen = write_snapshot(registry.next_channels(reg, t.queue(), k), f"{out}/chosen")
     chosen_reg = reg.join(chosen.select("id"), "id", "left_semi")
@@ -92,16 +92,16 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
     own = t.messages().join(chosen.select(F.col("id").alias("channel_id")), "channel_id", "left_semi")
     clear = messages.latest_versions(own)
     cur = write_snapshot(privacy.pseudonymise(clear, ["from_user_id"], key), f"{out}/current_messages")
-    fresh = messages.new_messages(cur, chosen_reg, now)
-    placed = write_snapshot(messages.assign_month_windows(fresh, chosen_reg, now), f"{out}/placed")
-    windows = messages.month_windows(chosen_reg, now)
+    fresh = messages.new_messages(cur, chosen_reg, clock)
+    placed = write_snapshot(messages.assign_month_windows(fresh, chosen_reg, clock), f"{out}/placed")
+    windows = messages.month_windows(chosen_reg, clock)
     offsets = collection.window_offsets(windows, placed, chosen_reg)
 
     routed = messages.split_service_messages(placed)
     routed.write.partitionBy("destination").parquet(f"{out}/messages")
     flat = messages.flatten_messages(placed, DEFAULT_RUN_ID)
     write_snapshot(flat, f"{out}/flat_messages")
-    extend_pseudonym_map(spark, root, privacy.originals(messages.new_messages(clear, chosen_reg, now), ["from_user_id"]), key)
+    extend_pseudonym_map(spark, root, privacy.originals(messages.new_messages(clear, chosen_reg, clock), ["from_user_id"]), key)
 
     links = edges.channel_links(placed)
     resolved = edges.resolve_link_targets(links, reg, t.directory())
@@ -127,7 +127,7 @@ def message_collection_run(spark: SparkSession, root: str, k: int = 100, key: st
     log = collection.query_log(reg.limit(0), windows, offsets, DEFAULT_OWNER, DEFAULT_RUN_ID, f"{out}/snapshots")
     write_json_records(records.encode_records(log, "query_id"), f"{out}/events/telegram.queries")
 
-    cursors = collection.advance_cursors(chosen_reg, fresh, now)
+    cursors = collection.advance_cursors(chosen_reg, fresh, clock)
     advanced = registry.append_new(registry.upsert(reg, cursors), found.drop("source", *registry.SEARCH_COLUMNS))
     write_snapshot(advanced, f"{out}/channels_to_query")
     per_channel = placed.groupBy("channel_id").agg(
@@ -210,7 +210,7 @@ def latest_of(t: Tables, chosen: DataFrame) -> DataFrame:
     return messages.latest_versions(own).join(chosen, "channel_id")
 
 
-def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) -> DataFrame:
+def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Discovery events to profiled, scored registry rows; returns the profiled rows.
 
     Only the channels that events name and their linked chats are looked up and exported; all
@@ -219,7 +219,7 @@ def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) ->
     ensure_utc(spark)
     t = Tables(spark, root)
     out = new_output_dir(spark, "channel_profiling")
-    now = now_col(DEFAULT_NOW)
+    clock = now_col(now)
     events, rejects = records.decode_discovery_events(t.records().where(F.col("topic") == "telegram.chans_to_query"))
     rejects.write.parquet(f"{out}/rejects")
     firsts = events.where(F.col("access_hash").isNotNull()).groupBy("id").agg(
@@ -228,7 +228,7 @@ def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) ->
     ).select("id", "e.access_hash", "e.username", "e.search_keyword", "e.search_topic", "e.language_code", "distance_from_core")
     discovered = write_snapshot(firsts, f"{out}/discovered")
     known = registry.append_new(t.registry(), discovered)
-    named = known.join(discovered.select("id"), "id", "left_semi").withColumn("channel_last_queried_at", now)
+    named = known.join(discovered.select("id"), "id", "left_semi").withColumn("channel_last_queried_at", clock)
     chats = channels.expand_linked_chats(named, t.directory(), DEFAULT_RUN_ID).groupBy(F.col("chat_id").alias("id")).agg(
         F.min("distance_from_core").alias("distance_from_core"), *[F.max(c).alias(c) for c in registry.COUNTER_COLUMNS]
     )
@@ -244,7 +244,7 @@ def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) ->
     )
     recommended = t.recommendations().join(channel_ids, "channel_id", "left_semi")
 
-    refreshed = channels.refresh_channel_metadata(own, directory, channels.message_counts(cur), now)
+    refreshed = channels.refresh_channel_metadata(own, directory, channels.message_counts(cur), clock)
     model = language.train_language_model(t.documents())
     langs = language.predict_language(model, directory.select("id", "title", "about"), language.channel_text(directory))
     rec_stats = edges.recommendation_stats(t.recommendations()).select(F.col("channel_id").alias("id"), "nr_recommending_channels")
@@ -255,7 +255,7 @@ def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) ->
         .withColumn("language_code", F.coalesce("detected", "language_code"))
         .withColumn("nr_recommending_channels", F.coalesce("nr_recommending_channels", F.lit(0)))
     )
-    scored = registry.as_registry_rows(updated.withColumn("collection_priority", registry.score_channels(updated, now)))
+    scored = registry.as_registry_rows(updated.withColumn("collection_priority", registry.score_channels(updated, clock)))
     profiled = write_snapshot(scored, f"{out}/profiled_channels")
     merged = registry.upsert(reg, profiled)
     write_snapshot(
@@ -270,7 +270,7 @@ def channel_profiling(spark: SparkSession, root: str, key: str = DEFAULT_KEY) ->
     snaps = channels.channel_snapshots(profiled, directory, t.participants(), recommended, counts, key, DEFAULT_RUN_ID)
     snaps.write.json(f"{out}/raw_channel_metadata")
     flat = channels.flatten_channels(profiled, directory, t.participants(), recommended, DEFAULT_RUN_ID)
-    private = channels.private_channel_rows(profiled, directory, now, DEFAULT_RUN_ID)
+    private = channels.private_channel_rows(profiled, directory, clock, DEFAULT_RUN_ID)
     flat.unionByName(private, allowMissingColumns=True).write.parquet(f"{out}/channel_metadata")
     log = collection.query_log(
         profiled,

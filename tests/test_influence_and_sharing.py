@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from chanscope.operators import sharing
+from chanscope.operators import graph, sharing
 from chanscope.operators.influence import channel_influence
 from chanscope.plans import graph_jobs
 from oracle import assert_same
@@ -82,3 +82,19 @@ def test_sharing_of_popular_items_equals_plain_loops(spark, gap):
     assert {(r.channel_a, r.channel_b): (r.shared_items, r.smallest_gap_seconds) for r in found.collect()} == {
         p: (len(items[p]), least[p].total_seconds()) for p in items
     }
+
+
+def test_a_hop_of_the_graph_search_does_not_shuffle_the_edges(spark, tmp_path):
+    pairs = spark.range(5000).selectExpr("id % 700 AS parent_id", "id % 900 AS child_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with graph.edges_by_parent(pairs, str(tmp_path / "edges")) as stored:
+            hop = graph.next_level(spark.range(100), stored)
+            plan = hop._jdf.queryExecution().executedPlan().toString()
+            found = {r.id for r in hop.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joined = plan[plan.index("SortMergeJoin") :]
+    assert joined.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in joined
+    assert found == {i % 900 for i in range(5000) if i % 700 < 100}
