@@ -51,8 +51,8 @@ def format_comments(comments: DataFrame) -> DataFrame:
     return format_rows(latest_comments(comments))
 
 
-def route_comments(formatted: DataFrame, keywords: DataFrame, min_likes: int = 1) -> DataFrame:
-    """(comment_id, route) for every route each row matches, in one pass; also runs on streams."""
+def route_rows(formatted: DataFrame, keywords: DataFrame, min_likes: int = 1) -> DataFrame:
+    """(comment_id, route) for every route each row matches, in one pass; rows may repeat comments."""
     keyworded = mentions_any(F.col("text"), listed_terms(normalised_terms(keywords, "keyword")))
     routes = F.array(
         F.when(keyworded, F.lit("keyword")), F.when(F.col("likes") >= min_likes, F.lit("liked")), F.lit("thumbnail")
@@ -60,6 +60,11 @@ def route_comments(formatted: DataFrame, keywords: DataFrame, min_likes: int = 1
     return formatted.select("comment_id", F.explode(F.array_compact(routes)).alias("route"))
 
 
+def route_comments(formatted: DataFrame, keywords: DataFrame, min_likes: int = 1) -> DataFrame:
+    """One row per comment and matched route."""
+    return route_rows(formatted, keywords, min_likes).distinct()
+
+
 def top_videos(videos: DataFrame, region: str, k: int) -> DataFrame:
     """The ``k`` most viewed videos of ``region`` by their latest fetch there, ranked 1..k."""
     latest = (
