@@ -3,11 +3,12 @@
 All of them, called notices here, share one generalised suffix automaton over their words.  Reading a text through it
 gives, at every word, the longest run up to there that occurs in some notice.  Long runs are chained
 in the order they have in a notice, so an edited notice is still found by the share of it that
-the chain covers.
+the chain covers.  Runs of a chain lie close together, so words scattered over a text are no notice.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,8 @@ from chanscope.llm.text import ASCII_PUNCTUATION, Words, blocks
 
 LONG = 4
 COVERED = 0.8
+#: Words of its own that a text may put between two runs of a notice.
+GAP = 20
 #: Shorter paragraphs of a full licence, mostly headings, say nothing by themselves.
 PARAGRAPH_WORDS = 12
 
@@ -87,22 +90,26 @@ class NoticeAutomaton:
                 state, length = self.next[state][word], length + 1
 
 
-def best_chain(runs: list[tuple[int, int, int]]) -> tuple[int, int, int]:
-    """Words covered by the best chain of runs (text start, notice start, length), and its ends in the text.
+def chains(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """For each run (text start, notice start, length), the best chain that ends with it.
 
-    Runs of a chain ascend in both; where two overlap in the notice, the overlap counts once.
+    A chain is given by the words that it covers and its ends in the text.  Its runs ascend in both, with at
+    most ``GAP`` words between neighbours in the text; where two overlap in the notice, the overlap counts once.
     """
     best: list[tuple[int, int, int]] = []
     runs = sorted(runs)
+    reach = GAP + max(length for _, _, length in runs)
     for i, (at, place, length) in enumerate(runs):
         top = (length, at, at + length)
-        for j in range(i):
+        for j in range(i - 1, -1, -1):
+            if runs[j][0] + reach < at:
+                break
             before, start, _ = best[j]
             end = runs[j][1] + runs[j][2]
-            if runs[j][1] < place and end < place + length and runs[j][0] < at:
+            if runs[j][1] < place and end < place + length and at - GAP - runs[j][2] <= runs[j][0] < at:
                 top = max(top, (before + length - max(0, end - place), start, at + length))
         best.append(top)
-    return max(best)
+    return best
 
 
 class Scanner:
@@ -156,21 +163,27 @@ class Scanner:
         return out
 
     def covered(self, runs: list[tuple[int, int, int, int]]) -> list[tuple[str, float, int, int]]:
-        """Notices that a text holds: label, share covered, and first and last word there.
+        """Every place where a text holds a notice: label, share covered, and first and last word there.
 
-        Of notices found in the same words only the one with most words covered counts.
+        At least half of the words there are the notice's.  Of notices found in the same words only the
+        one with most words covered counts.
         """
         by_notice: dict[int, list[tuple[int, int, int]]] = {}
         for n, *run in runs:
             by_notice.setdefault(n, []).append(tuple(run))
-        chains = sorted(((*best_chain(held), n) for n, held in by_notice.items()), key=lambda x: (-x[0], self.sizes[x[3]]))
-        taken: list[tuple[int, int]] = []
+        found = [
+            (-size, self.sizes[n], start, end, n)
+            for n, held in by_notice.items()
+            for size, start, end in chains(held)
+            if size >= COVERED * self.sizes[n] and 2 * size >= end - start
+        ]
+        taken: list[tuple[int, int]] = []  # ascending, without overlaps
         out = []
-        for size, start, end, n in chains:
-            share = size / self.sizes[n]
-            if share >= COVERED and not any(start < b and a < end for a, b in taken):
-                taken.append((start, end))
-                out.append((self.labels[n], min(1.0, share), start, end - 1))
+        for size, whole, start, end, n in sorted(found):
+            k = bisect_left(taken, (end,))
+            if not k or taken[k - 1][1] <= start:
+                taken.insert(k, (start, end))
+                out.append((self.labels[n], min(1.0, -size / whole), start, end - 1))
         return out
 
 
