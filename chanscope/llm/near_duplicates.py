@@ -223,19 +223,24 @@ def _link_groups(rows: DataFrame, group: list[str], percent: int) -> DataFrame:
     return rows.groupBy(*group).applyInPandas(run, LINKS)
 
 
+def _dealt(texts: DataFrame) -> DataFrame:
+    """Texts (cluster, id, text) with the number of ``parts`` their cluster needs, and the ``block`` each is in."""
+    parts = texts.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / CLUSTER_BYTES).alias("parts"))
+    return texts.join(parts, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("parts")))
+
+
 def _verified(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Links between similar classes of each cluster, found on the full sets.
 
     Texts of a cluster beyond ``CLUSTER_BYTES`` are dealt to several blocks.  Those are linked
     inside, then through the members that found most others, and at last every member outside its
-    cluster's largest group is compared with all blocks, which leaves no pair in doubt.
+    cluster's largest group is compared with all blocks, which leaves no pair in doubt.  No task gets
+    more than two blocks, whatever the cluster's size.
     """
     # Clusters grow with the corpus, so their texts are always fetched by a shuffled join.
     wanted = clusters.withColumnRenamed("component", "cluster").hint("merge")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id")
-    texts = stored(texts, "cluster-texts")
-    parts = texts.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / CLUSTER_BYTES).alias("parts"))
-    texts = texts.join(parts, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("parts")))
+    texts = _dealt(stored(texts, "cluster-texts"))
     # Small clusters travel together: a task gets all of a cluster's block at once.
     inside = stored(_link_groups(texts.select("cluster", "block", "id", "text"), ["cluster", "block"], percent), "cluster-links")
     links = inside.where("a <> b").select("a", "b")
@@ -243,15 +248,20 @@ def _verified(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     if split.isEmpty():
         return links
     hubs = inside.where("a = b").select("cluster", F.col("a").alias("id")).distinct()
-    tied = _link_groups(split.join(hubs, ["cluster", "id"]).select("cluster", "id", "text"), ["cluster"], percent)
+    hub_texts = _dealt(split.join(hubs, ["cluster", "id"]).select("cluster", "id", "text"))
+    tied = _link_groups(hub_texts.select("cluster", "block", "id", "text"), ["cluster", "block"], percent)
     links = stored(links.union(tied.where("a <> b").select("a", "b")), "cluster-links")
     groups = split.select("cluster", "id", "parts").join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = groups.groupBy("cluster", "component").count()
     largest = sizes.groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     outside = groups.join(largest, "cluster").where("component <> largest").select("id")
-    asked = split.join(outside, "id").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = split.withColumn("query", F.lit(False)).unionByName(asked.withColumn("query", F.lit(True)))
-    rest = _link_groups(rows.select("cluster", "block", "id", "text", "query"), ["cluster", "block"], percent)
+    asked = stored(split.join(outside, "id").withColumnRenamed("block", "asking"), "cluster-queries")
+    asking = asked.select("cluster", "asking").distinct()
+    every_block = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    rows = split.join(asking, "cluster").withColumn("query", F.lit(False)).unionByName(
+        asked.withColumn("block", every_block).withColumn("query", F.lit(True))
+    )
+    rest = _link_groups(rows.select("cluster", "block", "asking", "id", "text", "query"), ["cluster", "block", "asking"], percent)
     return links.union(rest.where("a <> b").select("a", "b"))
 
 
