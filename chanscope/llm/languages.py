@@ -77,27 +77,30 @@ def learn_profiles(labelled: DataFrame, smoothing: float = 0.5) -> Profiles:
     return Profiles(languages, (counts + smoothing) / (counts + smoothing).sum(axis=0))
 
 
-def mixture(likelihood: np.ndarray, rounds: int = 30, settled: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Proportions that best explain runs with these probabilities (runs by languages), and the log-likelihood."""
+def mixture(likelihood: np.ndarray, times: np.ndarray, rounds: int = 30, settled: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Proportions that best explain distinct runs with these probabilities (runs by languages), and the log-likelihood.
+
+    ``times`` says how often each run occurs.
+    """
     share = np.full(likelihood.shape[1], 1 / likelihood.shape[1])
     for _ in range(rounds):
-        moved = share * (likelihood.T @ (1 / (likelihood @ share))) / len(likelihood)
+        moved = share * (likelihood.T @ (times / (likelihood @ share))) / times.sum()
         done = np.abs(moved - share).max() < settled
         share = moved
         if done:
             break
-    return share, float(np.log(likelihood @ share).sum())
+    return share, float(times @ np.log(likelihood @ share))
 
 
-def select_languages(likelihood: np.ndarray, penalty: float) -> dict[int, float]:
+def select_languages(likelihood: np.ndarray, times: np.ndarray, penalty: float) -> dict[int, float]:
     """The languages of one text and their proportions, added one by one while each pays its penalty."""
-    single = np.log(likelihood).sum(axis=0)
+    single = times @ np.log(likelihood)
     chosen, best = [int(single.argmax())], float(single.max())
     share = np.ones(1)
-    most = float(np.log(likelihood.max(axis=1)).sum())  # no mixture explains the text better
-    price = penalty * len(likelihood)
+    most = float(times @ np.log(likelihood.max(axis=1)))  # no mixture explains the text better
+    price = penalty * times.sum()
     while len(chosen) < likelihood.shape[1] and most - best > price:
-        tries = [(mixture(likelihood[:, [*chosen, k]]), k) for k in range(likelihood.shape[1]) if k not in chosen]
+        tries = [(mixture(likelihood[:, [*chosen, k]], times), k) for k in range(likelihood.shape[1]) if k not in chosen]
         (found, value), k = max(tries, key=lambda x: x[0][1])
         if value - best <= price:
             break
@@ -121,7 +124,9 @@ def identify(docs: DataFrame, profiles: Profiles, penalty: float = 0.02, keep: l
             return {}
         if not len(slots):  # under three bytes: with a space around them
             slots, _ = byte_runs(as_large(pa.array([f" {text}  "])))
-        return select_languages(probability[slots], penalty)
+        # Distinct runs and their numbers say the same as all runs, and are few however long the text.
+        distinct, times = np.unique(slots, return_counts=True)
+        return select_languages(probability[distinct], times, penalty)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         slots, at = byte_runs(texts)

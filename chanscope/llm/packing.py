@@ -13,7 +13,6 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,27 +148,27 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
     """Place every piece (with a ``length`` of at most ``capacity``) in a sequence.
 
     Adds ``sequence_id`` and ``offset``, the piece's place there; a sequence has no gaps.
-    Equal lengths and repeated rows are placed like any others.  An empty table stays empty.
+    Equal lengths, repeated rows and null ids are placed like any others.  An empty table stays empty.
     """
     n = max(1, -(-pieces.count() // group_pieces))
     schema = StructType([*pieces.schema.fields, *(StructField(c, LongType()) for c in ("sequence_id", "offset"))])
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n)).cast("int"))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(n)).cast("int"))
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        lengths = group["length"].tolist()
+    def place(group: pa.Table) -> pa.Table:
+        lengths = group["length"].to_pylist()
         bins = Bins(lengths, capacity)
         bins.best_fit()
         bins.local_search()
         sequence, offset = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
-        first = int(group["_group"].iloc[0]) << 32
+        first = group["_group"][0].as_py() << 32
         for k, items in enumerate(x for x in bins.items if x):
             at = 0
             for i in items:
                 sequence[i], offset[i] = first + k, at
                 at += lengths[i]
-        return group.drop(columns="_group").assign(sequence_id=sequence, offset=offset)
+        return group.drop_columns(["_group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    return dealt.groupBy("_group").applyInPandas(place, schema)
+    return dealt.groupBy("_group").applyInArrow(place, schema)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 4096) -> DataFrame:

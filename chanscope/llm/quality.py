@@ -136,6 +136,8 @@ def quality_rules(docs: DataFrame, model: str, width: float = 3.0, settled: int
     bands = distinct.groupBy("lang").agg(
         *(F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias(f"{m}_band") for m in MEASURES)
     )
+    # As a table of known size, the bands go to every task unless there are too many languages for that.
+    bands = stored(bands, "quality-bands")
     fits = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]

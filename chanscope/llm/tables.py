@@ -38,11 +38,10 @@ def key_ranges(df: DataFrame, key: str, n: int) -> tuple[Column, int]:
     if not probabilities:
         return F.lit(0), 1
     bounds = sorted({int(b) for b in df.approxQuantile(key, probabilities, 1 / (8 * n))})
-    place = F.aggregate(
-        F.array(*[F.lit(b).cast("long") for b in bounds]) if bounds else F.array().cast("array<long>"),
-        F.lit(0),
-        lambda k, b: k + F.when(F.col(key) >= b, 1).otherwise(0),
-    )
+    held = F.array(*[F.lit(b).cast("long") for b in bounds]) if bounds else F.array().cast("array<long>")
+    # A binary search: steps that halve, each taken while the bound it leads to isn't above the key.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))]) if bounds else F.array().cast("array<int>")
+    place = F.aggregate(steps, F.lit(0), lambda k, step: F.when(F.get(held, k + step - 1) <= F.col(key), k + step).otherwise(k))
     return place, len(bounds) + 1
 
 

@@ -144,14 +144,17 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Judge
 
     At most ``examples`` of each class are taken, in an order by hash of their ids; each stands for
     its share of the class.  Document frequencies are counted over all of ``docs``.  Without examples
-    of both classes there is nothing to learn, and the result is None.
+    of both classes there is nothing to learn, and the result is None.  An id that several rows share is
+    one example, with the greatest of their texts; a null id is none.
     """
     marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {r.toxic: r["count"] for r in docs.select("doc_id").join(marked, "doc_id").groupBy("toxic").count().collect()}
+    marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
+    sizes = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    picked = [marked.join(docs.select("doc_id"), "doc_id").where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples) for y in (0, 1)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").toPandas()
+    picked = [marked.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples) for y in (0, 1)]
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    sample = sample.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("text").alias("text")).toPandas()
     sample = sample.sort_values("doc_id", ignore_index=True)
     toxic = sample["toxic"].to_numpy() == 1
     texts = pa.array(sample["text"].fillna(""), pa.large_string())
