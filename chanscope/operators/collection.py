@@ -17,6 +17,9 @@ from chanscope.operators.messages import message_starts
 
 _BEFORE = Window.unboundedPreceding
 
+#: Message ids of a channel that are compared in one task.
+ID_BLOCK = 100_000
+
 
 def window_offsets(windows: DataFrame, placed: DataFrame, registry: DataFrame) -> DataFrame:
     """Each window's starting message offset: the cursor left by the earlier windows.
@@ -57,6 +60,38 @@ def advance_cursors(registry: DataFrame, processed: DataFrame, now: Column) -> D
     )
 
 
+def collection_gaps(current: DataFrame, registry: DataFrame) -> DataFrame:
+    """Runs of message ids up to each channel's cursor that were never captured, with the dates around them.
+
+    ``current`` has one row per message (channel_id, id, date).  A busy channel's messages are compared with
+    their neighbours in blocks of ids, and blocks with the one before, so no task holds a whole channel.
+    """
+    cursors = registry.where("last_queried_message_id > 0").groupBy(F.col("id").alias("channel_id")).agg(
+        F.max("last_queried_message_id").cast("long").alias("cursor")
+    )
+    # A message before the first and one behind the last make every gap one between neighbours.
+    ends = cursors.select("channel_id", F.explode(F.array(F.lit(0), F.lit(1 << 31))).alias("id"), F.lit(None).cast("timestamp").alias("date"))
+    captured = current.where("id > 0").select("channel_id", F.col("id").cast("long").alias("id"), "date")
+    seen = F.struct("id", "date")
+    blocks = captured.unionByName(ends).join(cursors, "channel_id").withColumn("block", F.floor(F.col("id") / ID_BLOCK))
+    in_block = Window.partitionBy("channel_id", "block").orderBy("id")
+    inside = blocks.select("channel_id", "cursor", F.lag(seen).over(in_block).alias("a"), seen.alias("b")).where("a is not null")
+    edges = blocks.groupBy("channel_id", "cursor", "block").agg(F.min(seen).alias("b"), F.max(seen).alias("last"))
+    in_channel = Window.partitionBy("channel_id").orderBy("block")
+    between = edges.select("channel_id", "cursor", F.lag("last").over(in_channel).alias("a"), "b").where("a is not null")
+    return (
+        inside.unionByName(between)
+        .select(
+            "channel_id",
+            (F.col("a.id") + 1).cast("int").alias("first_id"),
+            F.least(F.col("b.id") - 1, "cursor").cast("int").alias("last_id"),
+            F.col("a.date").alias("date_before"),
+            F.col("b.date").alias("date_after"),
+        )
+        .where("first_id <= last_id")
+    )
+
+
 def query_log(profiled: DataFrame, windows: DataFrame, offsets: DataFrame, owner: str, run_id: str, snapshot_root: str) -> DataFrame:
     """One audit row per profiled chat and per message window.
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.operators import collection, messages, privacy
+from chanscope.operators import collection, messages, privacy, suggestions, threads
 from chanscope.operators.registry import as_registry_rows, upsert
 from chanscope.plans.common import DEFAULT_KEY, DEFAULT_NOW, DEFAULT_OWNER, DEFAULT_RUN_ID, current_messages, now_col
 from chanscope.plans.graph_jobs import CURRENT_MESSAGES_SQL
@@ -76,6 +76,77 @@ SELECT topic, month, count(*) AS messages, count(DISTINCT channel_id) AS channel
 FROM found GROUP BY topic, month
 """
 
+COLLECTION_GAPS_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL},
+cursors AS (SELECT id AS channel_id, max(last_queried_message_id) AS cursor FROM channels_to_query WHERE last_queried_message_id > 0 GROUP BY id),
+seen AS (
+  SELECT channel_id, id, date FROM current_messages WHERE id > 0
+  UNION ALL SELECT channel_id, 0, NULL FROM cursors
+),
+pairs AS (
+  SELECT channel_id, id, date, lead(id) OVER w AS next_id, lead(date) OVER w AS next_date
+  FROM seen WINDOW w AS (PARTITION BY channel_id ORDER BY id)
+)
+SELECT channel_id, CAST(id + 1 AS INTEGER) AS first_id, CAST(least(coalesce(next_id - 1, cursor), cursor) AS INTEGER) AS last_id,
+       date AS date_before, next_date AS date_after
+FROM pairs JOIN cursors USING (channel_id)
+WHERE id + 1 <= least(coalesce(next_id - 1, cursor), cursor)
+"""
+
+REPLY_THREADS_SQL = f"""
+WITH RECURSIVE {CURRENT_MESSAGES_SQL},
+up AS (
+  SELECT channel_id, id, from_user_id, date,
+         CASE WHEN reply_to_msg_id > 0 AND reply_to_msg_id < id THEN reply_to_msg_id END AS parent
+  FROM current_messages
+),
+tops AS (
+  SELECT channel_id, id AS root, true AS captured FROM up WHERE parent IS NULL
+  UNION ALL SELECT DISTINCT channel_id, parent, false FROM up a
+  WHERE parent IS NOT NULL AND NOT EXISTS (SELECT 1 FROM up b WHERE b.channel_id = a.channel_id AND b.id = a.parent)
+),
+below AS (
+  SELECT channel_id, root, root AS id, 0 AS depth FROM tops
+  UNION ALL SELECT b.channel_id, b.root, u.id, b.depth + 1 FROM below b JOIN up u ON u.channel_id = b.channel_id AND u.parent = b.id
+)
+SELECT channel_id, root AS root_message_id, any_value(captured) AS root_captured, count(u.id) AS messages,
+       count(DISTINCT from_user_id) AS posters, max(depth) AS depth, min(date) AS first_date, max(date) AS last_date
+FROM below b JOIN tops USING (channel_id, root) LEFT JOIN up u USING (channel_id, id)
+GROUP BY channel_id, root HAVING max(depth) > 0
+"""
+
+KEYWORD_SUGGESTIONS_SQL = f"""
+WITH {CURRENT_MESSAGES_SQL},
+terms AS (SELECT DISTINCT topic, lower(trim(keyword)) AS term FROM search_keywords WHERE topic IS NOT NULL AND trim(keyword) != ''),
+texts AS (SELECT channel_id, id, lower(text) AS text FROM current_messages WHERE NOT is_service AND text IS NOT NULL),
+parts AS (SELECT channel_id, id, unnest(regexp_split_to_array(text, '\\s+')) AS part FROM texts),
+held AS (
+  SELECT DISTINCT channel_id, id, word
+  FROM (SELECT channel_id, id, unnest(regexp_extract_all(part, '[\\p{{L}}\\p{{Nd}}]+')) AS word FROM parts WHERE NOT contains(part, '/'))
+),
+about AS (SELECT DISTINCT channel_id, id, topic FROM texts JOIN terms ON contains(text, term)),
+cells AS (
+  SELECT topic, word, count(*) AS a,
+         (SELECT count(*) FROM about t WHERE t.topic = about.topic) AS t,
+         (SELECT count(*) FROM held w WHERE w.word = held.word) AS w,
+         (SELECT count(*) FROM texts) AS n
+  FROM held JOIN about USING (channel_id, id)
+  WHERE word NOT IN (SELECT unnest(regexp_extract_all(lower(keyword), '[\\p{{L}}\\p{{Nd}}]+')) FROM search_keywords WHERE keyword IS NOT NULL)
+  GROUP BY topic, word
+),
+scored AS (
+  SELECT topic, word, a AS messages,
+         2 * (a * ln(a * n / (t * w))
+              + CASE WHEN t > a THEN (t - a) * ln((t - a) * n / (t * (n - w))) ELSE 0 END
+              + CASE WHEN w > a THEN (w - a) * ln((w - a) * n / ((n - t) * w)) ELSE 0 END
+              + CASE WHEN n - t - w + a > 0 THEN (n - t - w + a) * ln((n - t - w + a) * n / ((n - t) * (n - w))) ELSE 0 END) AS score
+  FROM cells WHERE a * n > t * w
+)
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank,
+       word, round(score, 6) AS score, messages
+FROM scored QUALIFY rank <= 20
+"""
+
 STAMP_PROVENANCE_SQL = f"""
 WITH {CURRENT_MESSAGES_SQL}
 SELECT channel_id, id, sha256('run-1:' || CAST(channel_id AS VARCHAR)) AS query_id, 'owner_a' AS data_owner
@@ -232,6 +303,29 @@ def flatten_messages(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_I
     return messages.flatten_messages(cur, run_id)
 
 
+def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Message ids below each channel's cursor that collection skipped, to be collected again."""
+    ensure_utc(spark)
+    t = Tables(spark, root)
+    return collection.collection_gaps(current_messages(t, ["date"]), t.registry())
+
+
+def reply_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Discussions in the groups by their replies: how many people they draw and how deep they run."""
+    ensure_utc(spark)
+    out = new_output_dir(spark, "reply_threads")
+    cur = write_snapshot(current_messages(Tables(spark, root), ["date", "from_user_id", "reply_to_msg_id"]), f"{out}/messages")
+    return threads.reply_threads(cur, out)
+
+
+def keyword_suggestions(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Per topic, words typical of the messages that mention it but not searched for yet."""
+    ensure_utc(spark)
+    t = Tables(spark, root)
+    cur = current_messages(t, ["is_service", "text"])
+    return suggestions.keyword_suggestions(cur, t.keywords(), new_output_dir(spark, "keyword_suggestions"), k)
+
+
 def stamp_provenance(spark: SparkSession, root: str) -> DataFrame:
     """Channel id, per-run query id and owner on every message."""
     t = _t(spark, root)
