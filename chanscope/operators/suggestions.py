@@ -38,10 +38,12 @@ def _counts(current: DataFrame, keywords: DataFrame) -> DataFrame:
         lookup = F.create_map(*[c for term, held in topics_of.items() for c in (F.lit(term), F.array(*map(F.lit, held)))])
         found = F.transform(mentioned_terms(F.col("text"), list(topics_of)), lambda term: F.element_at(lookup, term))
         topics = F.concat(everything, F.array_distinct(F.flatten(found)))
+    # Both lists are made before either is exploded, so that each text is searched once and not once a word.
     marked = ordinary(current).where("text is not null").select(
-        topics.alias("topics"), F.explode(F.concat(everything, words(F.col("text")))).alias("word")
+        topics.alias("topics"), F.concat(everything, words(F.col("text"))).alias("words")
     )
-    return marked.select(F.explode("topics").alias("topic"), "word").groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"))
+    pairs = marked.select("topics", F.explode("words").alias("word")).select(F.explode("topics").alias("topic"), "word")
+    return pairs.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def keyword_suggestions(current: DataFrame, keywords: DataFrame, work_dir: str, k: int = 20) -> DataFrame:
