@@ -28,11 +28,14 @@ def channel_influence(edges: DataFrame, work_dir: str, damping: float = 0.85, pr
     can change by more.
     """
     spark = edges.sparkSession
-    ends = edges.select(F.explode(F.array("linking_channel_id", "linked_channel_id")).alias("id")).distinct()
-    ends.select("id", F.lit(1.0).alias("share"), F.lit(0).alias("part")).write.partitionBy("part").parquet(f"{work_dir}/walks/step=0")
-    pairs = edges.where("linking_channel_id != linked_channel_id").select(F.col("linking_channel_id").alias("source"), F.col("linked_channel_id").alias("target")).distinct()
-    out = pairs.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("passed"))
-    pairs.join(out, "source").write.parquet(f"{work_dir}/passes")
+    ends = [F.col("linking_channel_id").alias("source"), F.col("linked_channel_id").alias("target")]
+    edges.select(*ends).distinct().write.parquet(f"{work_dir}/pairs")
+    pairs = spark.read.parquet(f"{work_dir}/pairs")
+    channels = pairs.select(F.explode(F.array("source", "target")).alias("id")).distinct()
+    channels.select("id", F.lit(1.0).alias("share"), F.lit(0).alias("part")).write.parquet(f"{work_dir}/walks/step=0")
+    others = pairs.where("source != target")
+    out = others.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("passed"))
+    others.join(out.hint("merge"), "source").write.parquet(f"{work_dir}/passes")
     passes = spark.read.parquet(f"{work_dir}/passes")
     step, latest = 0, spark.read.parquet(f"{work_dir}/walks/step=0")
     while (latest.agg(F.sum("share").alias("s")).first().s or 0) * damping / (1 - damping) > precision / 2:
@@ -40,10 +43,10 @@ def channel_influence(edges: DataFrame, work_dir: str, damping: float = 0.85, pr
         steps = []
         for _ in range(STEPS_A_JOB):
             step += 1
-            arrived = latest.join(passes, latest["id"] == passes["source"]).groupBy(F.col("target").alias("id"))
+            arrived = latest.hint("shuffle_hash").join(passes, latest["id"] == passes["source"]).groupBy(F.col("target").alias("id"))
             latest = arrived.agg(F.sum(F.col("share") * F.col("passed")).alias("share"))
             steps.append(latest.withColumn("part", F.lit(step)))
-        reduce(DataFrame.union, steps).write.partitionBy("part").parquet(f"{work_dir}/walks/step={step}")
+        reduce(DataFrame.union, steps).write.parquet(f"{work_dir}/walks/step={step}")
         latest = spark.read.parquet(f"{work_dir}/walks/step={step}").where(F.col("part") == step).select("id", "share")
     total = spark.read.parquet(f"{work_dir}/walks").agg(F.sum("share").alias("s")).first().s
     sums = spark.read.parquet(f"{work_dir}/walks").groupBy(F.col("id").alias("channel_id"))

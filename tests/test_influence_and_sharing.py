@@ -56,6 +56,17 @@ def test_no_edges_have_no_influence(spark, tmp_path):
     assert channel_influence(spark.createDataFrame([], "linking_channel_id long, linked_channel_id long"), str(tmp_path)).count() == 0
 
 
+def test_influence_sends_no_table_to_all_tasks(spark, tmp_path):
+    """Any broadcast fails here: channels and edges grow with the messages, and every step would gather them again."""
+    df = spark.createDataFrame(GRAPHS["random"], "linking_channel_id long, linked_channel_id long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        found = {r.channel_id: r.influence for r in channel_influence(df, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert close(found, dense_pagerank(GRAPHS["random"]))
+
+
 def test_sharing_matches_sql(spark, sf001):
     df = graph_jobs.coordinated_sharing(spark, sf001)
     assert_same(df, sf001, graph_jobs.COORDINATED_SHARING_SQL)
